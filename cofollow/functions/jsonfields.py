@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 CORRUPT = "_corrupt_record"
 
 # Text of a base-10 integer: digits after an optional minus sign.
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
 
 
 def text_schema(fields: list[str]) -> T.StructType:
