@@ -8,7 +8,7 @@ or non-object line apart from a line whose fields are merely absent.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,6 +34,17 @@ def parse_fields(text: Column, fields: list[str]) -> Column:
     return F.from_json(text, text_schema(fields), {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
 
 
+def with_parsed(df: DataFrame, expr: Column, name: str, *keep: str) -> DataFrame:
+    """``keep`` columns of ``df`` plus ``expr`` as column ``name``, evaluated once per row.
+
+    Readers filter on fields of the parsed value. Pushed below a plain
+    projection, such a filter would repeat the parse once per reference; the
+    value is produced by a generator (an explode of a one-element array), which
+    filters do not cross, so each row is parsed exactly once.
+    """
+    return df.select(*keep, F.explode(F.array(expr)).alias(name))
+
+
 def is_object(parsed: Column) -> Column:
     """True when the parsed value is a complete JSON object."""
     return parsed.isNotNull() & parsed[CORRUPT].isNull()

@@ -48,15 +48,23 @@ def rebuild_follow_graph(spark: SparkSession, root: str, out_dir: str | None = N
     Returns the edges read back; the users are under ``users`` in the output folder.
     """
     wh = Warehouse(spark, root, out_dir=out_dir)
-    messages = wh.table("relation_messages")
-    quarantine(topic.topic_rejects(messages), wh.path("quarantine/follow"))
-    events = topic.follow_events(messages)
+    decoded = stage_topic(wh)
+    quarantine(topic.rejects_of(decoded), wh.path("quarantine/follow"))
+    events = topic.events_of(decoded)
     version = f"{wh.day}-0-graph"
     tables.write_version(users_frame(ensure_op(wh.users(), graph_ops.follow_event_ids(events))), wh.path("users"), version)
     edges = graph_ops.apply_edge_ops(wh.follows(), graph_ops.last_edge_op(events))
     return spark.read.parquet(tables.write_version(edges, wh.path("follows"), version))
 
 
+def stage_topic(wh: Warehouse) -> DataFrame:
+    """Decode the topic once into a narrow staged table that the graph steps and the
+    reject report all read, so the largest table is parsed a single time."""
+    path = wh.path("staged/topic")
+    topic.decode_messages(wh.table("relation_messages")).write.mode("overwrite").parquet(path)
+    return wh.spark.read.parquet(path)
+
+
 def catch_up_follow_graph(wh: Warehouse, compact_every: int = 20) -> tuple[DataFrame, DataFrame]:
     """Run the follow-graph stream over the topic until caught up; returns (edges, users)."""
     messages = stream.read_topic_stream(wh.spark, wh.table_glob("relation_messages"))

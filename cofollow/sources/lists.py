@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cofollow.functions.jsonfields import with_parsed
+
 SOURCE = "list"
 
 
@@ -56,11 +58,12 @@ def read_list_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _split_lists(lines: DataFrame) -> DataFrame:
-    parts = F.split(F.col("line"), "\t", -1)
+    split = with_parsed(lines, F.split(F.col("line"), "\t", -1), "_parts", *lines.columns)
+    parts = F.col("_parts")
     n = F.size(parts)
     reason = F.when(n != 2, F.concat(F.lit("expected 2 tab-separated fields, found "), n.cast("string")))
-    return lines.select(
-        "*",
+    return split.select(
+        *lines.columns,
         F.when(n == 2, F.get(parts, 0)).alias("uid"),
         F.when(n == 2, F.split(F.get(parts, 1), ",", -1)).alias("candidates"),
         reason.alias("reason"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cofollow.functions.jsonfields import integer_value, is_object, parse_fields
+from cofollow.functions.jsonfields import integer_value, is_object, parse_fields, with_parsed
 
 SOURCE = "rating"
 
@@ -22,7 +22,7 @@ UNGRADED = "0"
 def parse_ratings(lines: DataFrame) -> DataFrame:
     """``(day, line, uid, rating, rated_s, reason)``; ``reason`` is NULL for a kept line."""
     j = parse_fields(F.col("line"), ["uid", "rating", "timestamp"])
-    parsed = lines.select("day", "line", j.alias("j"))
+    parsed = with_parsed(lines, j, "j", "day", "line")
     rated_s = integer_value(F.col("j.timestamp"))
     reason = (
         F.when(~is_object(F.col("j")), F.lit("not a JSON object"))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cofollow.functions.jsonfields import is_object, non_empty, parse_fields
+from cofollow.functions.jsonfields import is_object, non_empty, parse_fields, with_parsed
 
 SOURCE = "follow"
 
@@ -42,31 +42,70 @@ POSITION = ["msg_partition", "msg_offset", "msg_ts"]
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
-    """Every record with ``payload`` text, decoded fields and a reject ``reason``.
-
-    Columns: position, ``payload``, ``skip`` (null or empty payload), ``type``,
-    ``follower_uid``, ``followee_uid``, ``reason`` (NULL when decoded).
+    """Every record decoded once, with its routing and its reject reason.
+
+    Columns: position, ``skip`` (null or empty payload), ``parsed`` (one JSON
+    object), ``type``,
+    ``follower_uid``, ``followee_uid``, ``op`` (follow, unfollow or NULL),
+    ``routed`` (a relation event naming both users), ``reject`` (the reason
+    the record is reported, else NULL) and ``payload`` (the text of a reported
+    record only, so the frame stays narrow). The readers below take this frame,
+    so a job that needs several of them can decode once and stage or persist it.
     """
     value = F.col("msg_value")
-    empty = value.isNull() | (F.length(value) == 0)
-    valid_utf8 = F.is_valid_utf8(value)
-    payload = F.when(valid_utf8, value.cast("string"))
-    j = parse_fields(payload, ["type", "followeruid", "followuid"])
-    decoded = messages.select(*POSITION, empty.alias("skip"), valid_utf8.alias("utf8"), payload.alias("payload"),
-                              F.make_valid_utf8(value).alias("payload_text"), j.alias("j"))
-    reason = (
+    flags = messages.select(
+        *POSITION,
+        (value.isNull() | (F.length(value) == 0)).alias("skip"),
+        F.is_valid_utf8(value).alias("utf8"),
+        "msg_value",
+    )
+    payload = F.when(F.col("utf8"), F.col("msg_value").cast("string"))
+    decoded = with_parsed(flags, parse_fields(payload, ["type", "followeruid", "followuid"]), "j",
+                          *POSITION, "skip", "utf8", "msg_value")
+    kind = F.col("j.type")
+    follower, followee = F.col("j.followeruid"), F.col("j.followuid")
+    op = F.when(kind == F.lit(FOLLOW_TYPE), F.lit("follow")).when(kind == F.lit(UNFOLLOW_TYPE), F.lit("unfollow"))
+    named = non_empty(follower) & non_empty(followee)
+    reject = (
         F.when(F.col("skip"), F.lit(None).cast("string"))
         .when(~F.col("utf8"), F.lit("payload is not valid UTF-8"))
         .when(~is_object(F.col("j")), F.lit("payload is not a JSON object"))
+        .when(op.isNotNull() & ~named, F.lit("relation event lacks an id"))
     )
+    text = F.when(F.col("utf8"), F.col("msg_value").cast("string")).otherwise(F.make_valid_utf8("msg_value"))
     return decoded.select(
         *POSITION,
         "skip",
-        F.col("payload_text").alias("payload"),
-        F.col("j.type").alias("type"),
-        F.col("j.followeruid").alias("follower_uid"),
-        F.col("j.followuid").alias("followee_uid"),
-        reason.alias("reason"),
+        (~F.col("skip") & F.col("utf8") & is_object(F.col("j"))).alias("parsed"),
+        kind.alias("type"),
+        follower.alias("follower_uid"),
+        followee.alias("followee_uid"),
+        op.alias("op"),
+        (op.isNotNull() & named).alias("routed"),
+        reject.alias("reject"),
+        F.when(reject.isNotNull(), text).alias("payload"),
+    )
+
+
+def records_of(decoded: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Decoded records of every type: ``(position, type, follower_uid, followee_uid)``."""
+    out = decoded.where(F.col("parsed")).select(*POSITION, "type", "follower_uid", "followee_uid")
+    return out.distinct() if dedupe else out
+
+
+def events_of(decoded: DataFrame, dedupe: bool = False) -> DataFrame:
+    """Routed follow and unfollow events: ``(position, follower_uid, followee_uid, op)``."""
+    out = decoded.where(F.col("routed")).select(*POSITION, "follower_uid", "followee_uid", "op")
+    return out.distinct() if dedupe else out
+
+
+def rejects_of(decoded: DataFrame) -> DataFrame:
+    """Reported records, once per record position, as ``(source, day, line, reason)``."""
+    return (
+        decoded.where(F.col("reject").isNotNull())
+        .select("msg_partition", "msg_offset", F.col("payload").alias("line"), F.col("reject").alias("reason"))
+        .distinct()
+        .select(F.lit(SOURCE).alias("source"), F.lit(None).cast("string").alias("day"), "line", "reason")
     )
 
 
@@ -77,16 +116,7 @@ def ingest_follow_events(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     once; copies are identical, so a distinct over the narrow decoded columns
     (a hash aggregate with map-side combining) removes them.
     """
-    d = decode_messages(messages)
-    out = d.where(~F.col("skip") & F.col("reason").isNull()).select(*POSITION, "type", "follower_uid", "followee_uid")
-    return out.distinct() if dedupe else out
-
-
-def _route(events: DataFrame) -> DataFrame:
-    op = F.when(F.col("type") == F.lit(FOLLOW_TYPE), F.lit("follow")).when(
-        F.col("type") == F.lit(UNFOLLOW_TYPE), F.lit("unfollow")
-    )
-    return events.withColumn("op", op)
+    return records_of(decode_messages(messages), dedupe)
 
 
 def route_follow_events(events: DataFrame) -> DataFrame:
@@ -96,9 +126,10 @@ def route_follow_events(events: DataFrame) -> DataFrame:
     trimmed: an id with a trailing space is another user, and "0" is an id.
     Self-follows are kept.
     """
-    routed = _route(events)
-    keep = F.col("op").isNotNull() & non_empty(F.col("follower_uid")) & non_empty(F.col("followee_uid"))
-    return routed.where(keep).select(*POSITION, "follower_uid", "followee_uid", "op")
+    kind = F.col("type")
+    op = F.when(kind == F.lit(FOLLOW_TYPE), F.lit("follow")).when(kind == F.lit(UNFOLLOW_TYPE), F.lit("unfollow"))
+    keep = op.isNotNull() & non_empty(F.col("follower_uid")) & non_empty(F.col("followee_uid"))
+    return events.where(keep).select(*POSITION, "follower_uid", "followee_uid", op.alias("op"))
 
 
 def follow_events(messages: DataFrame, dedupe: bool = False) -> DataFrame:
@@ -108,19 +139,9 @@ def follow_events(messages: DataFrame, dedupe: bool = False) -> DataFrame:
     ids, set union and difference), so redelivered copies need not be removed
     before them; ``dedupe`` gives one row per record position.
     """
-    return route_follow_events(ingest_follow_events(messages, dedupe=dedupe))
+    return events_of(decode_messages(messages), dedupe)
 
 
 def topic_rejects(messages: DataFrame) -> DataFrame:
     """Undecodable non-empty payloads, and relation events lacking an id, once per record."""
-    d = _route(decode_messages(messages))
-    lacks_id = F.col("op").isNotNull() & ~(non_empty(F.col("follower_uid")) & non_empty(F.col("followee_uid")))
-    reason = F.coalesce(F.col("reason"), F.when(~F.col("skip") & lacks_id, F.lit("relation event lacks an id")))
-    return (
-        d.where(~F.col("skip") & reason.isNotNull())
-        .select("msg_partition", "msg_offset", F.col("payload").alias("line"), reason.alias("reason"))
-        .distinct()
-        .select(
-            F.lit(SOURCE).alias("source"), F.lit(None).cast("string").alias("day"), "line", "reason"
-        )
-    )
+    return rejects_of(decode_messages(messages))

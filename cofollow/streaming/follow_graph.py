@@ -34,7 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cofollow import tables
 from cofollow.operators.graph import apply_edge_ops, follow_event_ids, last_edge_op
 from cofollow.operators.users import USER_COLUMNS, ensure_users
-from cofollow.sources.topic import MESSAGE_SCHEMA, follow_events, topic_rejects
+from cofollow.sources.topic import MESSAGE_SCHEMA, decode_messages, events_of, follow_events, rejects_of
 
 EVENT_COLUMNS = ["msg_partition", "msg_offset", "msg_ts", "follower_uid", "followee_uid", "op"]
 
@@ -95,10 +95,10 @@ def write_follow_events(events_stream: DataFrame, messages_stream: DataFrame | N
     def handle(batch: DataFrame, batch_id: int) -> None:
         tag = _tag(batch_id)
         if messages_stream is not None:
-            batch.persist()
-            follow_stream(batch).distinct().write.mode("overwrite").parquet(f"{out_dir}/events/batch={tag}")
-            topic_rejects(batch).write.mode("overwrite").parquet(f"{out_dir}/rejects/batch={tag}")
-            batch.unpersist()
+            decoded = decode_messages(batch).persist()
+            events_of(decoded, dedupe=True).write.mode("overwrite").parquet(f"{out_dir}/events/batch={tag}")
+            rejects_of(decoded).write.mode("overwrite").parquet(f"{out_dir}/rejects/batch={tag}")
+            decoded.unpersist()
         else:
             batch.distinct().write.mode("overwrite").parquet(f"{out_dir}/events/batch={tag}")
 
@@ -156,18 +156,18 @@ def apply_batch(batch: DataFrame, batch_id: int, state_dir: str, compact_every:
     """Fold one micro-batch of raw records into the graph state (the ``foreachBatch`` body)."""
     spark = batch.sparkSession
     tag = _tag(batch_id)
-    batch.persist()
+    decoded = decode_messages(batch).persist()
     try:
-        events = follow_events(batch)
+        events = events_of(decoded)
         ops = last_edge_op(events)
         ops.write.mode("overwrite").parquet(f"{state_dir}/ops/batch={tag}")
         follow_event_ids(events).write.mode("overwrite").parquet(f"{state_dir}/ids/batch={tag}")
-        topic_rejects(batch).write.mode("overwrite").parquet(f"{state_dir}/rejects/batch={tag}")
+        rejects_of(decoded).write.mode("overwrite").parquet(f"{state_dir}/rejects/batch={tag}")
         if (batch_id + 1) % compact_every == 0:
             folded = _edge_ops(spark, state_dir, below=tag, extra=ops)
             tables.write_version(folded, f"{state_dir}/ops_base", tag)
     finally:
-        batch.unpersist()
+        decoded.unpersist()
 
 
 def maintain_follow_graph(messages: DataFrame, state_dir: str, checkpoint: str, compact_every: int = 20):
