@@ -19,12 +19,13 @@ Plan, and why it holds at scale:
    candidates. Popular hosts are followed from everywhere, so this join's key
    is skewed; adaptive execution either broadcasts the role table after
    measuring it or splits the hot partition of the edge side.
-2. Keep edges of active fans with a semi-join on the fan. Its output is
-   hash-partitioned by fan, so removing repeated edges and the self-join on the
-   fan that follows add no shuffle.
-3. Self-join seed edges with candidate edges on the fan; count paths per
-   (seed, candidate) with map-side partial counts, so the paths themselves are
-   never shuffled.
+2. Keep edges of active fans with a semi-join on the fan (Catalyst runs it
+   before the role join, where it shrinks the edge table earliest) and remove
+   repeated edges, which needs no shuffle of its own after the role join.
+3. Checkpoint those fan edges once, since both sides of the self-join read
+   them; each side shuffles only its own part (seed edges, candidate edges) by
+   fan. Count paths per (seed, candidate) with map-side partial counts, so the
+   paths themselves are never shuffled.
 4. Keep overlap > num, then a ``row_number`` window per seed with limit k,
    which Spark applies per task before the shuffle: a seed sends at most k rows
    per task however many fans it has.
@@ -35,6 +36,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cofollow.session import checkpoint_root
+
 DEFAULT_MIN_LEVEL = 4
 DEFAULT_THRESHOLD = 2
 DEFAULT_TOP_K = 30
@@ -106,13 +109,24 @@ def co_follow_paths(
     since_ms: int,
     min_level: int = DEFAULT_MIN_LEVEL,
     seeds: DataFrame | None = None,
+    materialize: bool = True,
 ) -> DataFrame:
     """Second hop: ``(uid, fan_uid, candidate_uid, shard)``, one row per distinct path.
 
     ``seeds`` (a ``uid`` column, optionally ``shard``) replaces the seed test;
     given seeds are used as they are, without testing them again.
+
+    Both sides of the self-join come from the same fan edges, but each side's
+    role filter is pushed down to the scan, so without ``materialize`` Spark
+    computes the edge pipeline (two shuffles of the edge table) once per side.
+    With ``materialize`` the fan edges are checkpointed to the cluster's
+    checkpoint folder once and both sides read them; that also cuts the
+    lineage, so a lost executor does not recompute the edge joins.
     """
     edges = _fan_edges(users, follows, since_ms, min_level, seeds)
+    if materialize:
+        checkpoint_root(users.sparkSession)
+        edges = edges.checkpoint()
     s = edges.where(F.col("is_seed")).select(
         F.col("follower_uid").alias("fan_uid"), F.col("followee_uid").alias("uid"), "shard"
     )
@@ -165,9 +179,14 @@ def recommend(
     num: int = DEFAULT_THRESHOLD,
     k: int = DEFAULT_TOP_K,
     seeds: DataFrame | None = None,
+    materialize: bool = True,
 ) -> DataFrame:
-    """``(uid, candidate_uid, overlap, rank, shard)``: one row per seed and kept candidate."""
-    pairs = overlap_counts(co_follow_paths(users, follows, since_ms, min_level, seeds))
+    """``(uid, candidate_uid, overlap, rank, shard)``: one row per seed and kept candidate.
+
+    ``materialize`` is passed to ``co_follow_paths``; turn it off for small
+    graphs, where Spark broadcasts the role tables and the second pass is cheap.
+    """
+    pairs = overlap_counts(co_follow_paths(users, follows, since_ms, min_level, seeds, materialize))
     return top_candidates(overlap_threshold(pairs, num), k).select(
         "uid", "candidate_uid", "overlap", F.col("rank").cast("int").alias("rank"), "shard"
     )

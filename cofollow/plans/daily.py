@@ -17,7 +17,7 @@ from cofollow.functions import dates
 from cofollow.operators import users as user_ops
 from cofollow.plans.warehouse import Warehouse
 from cofollow.sources import activity, daily_logs, levels
-from cofollow.sources.rejects import quarantine
+from cofollow.sources.rejects import quarantine_by_day
 
 ACTIVITY_STEP = "1"
 LEVEL_STEP = "2"
@@ -36,20 +36,32 @@ def _write_users(wh: Warehouse, df: DataFrame, version: str) -> DataFrame:
     return wh.spark.read.parquet(path)
 
 
-def apply_activity_day(wh: Warehouse, day: str, keep_latest: bool = False) -> DataFrame:
+def quarantine_activity(wh: Warehouse, days: list[str]) -> None:
+    lines = wh.table("activity_lines").where(F.col("day").isin(days))
+    quarantine_by_day(activity.activity_rejects(lines), wh.path("quarantine/activity"))
+
+
+def quarantine_levels(wh: Warehouse, days: list[str]) -> None:
+    lines = wh.table("level_lines").where(F.col("day").isin(days))
+    quarantine_by_day(levels.level_rejects(lines), wh.path("quarantine/level"))
+
+
+def apply_activity_day(wh: Warehouse, day: str, keep_latest: bool = False, quarantine: bool = True) -> DataFrame:
     """One day's activity applied to the newest users version below this step's own."""
     version = f"{day}-{ACTIVITY_STEP}"
+    if quarantine:
+        quarantine_activity(wh, [day])
     lines = daily_logs.scan_day(wh.table("activity_lines"), day=day)
-    quarantine(activity.activity_rejects(lines), wh.path(f"quarantine/activity/day={day}"))
     new = user_ops.upsert_activity(_users_before(wh, version), activity.ingest_activity(lines), keep_latest)
     return _write_users(wh, new, version)
 
 
-def apply_levels_day(wh: Warehouse, day: str) -> DataFrame:
+def apply_levels_day(wh: Warehouse, day: str, quarantine: bool = True) -> DataFrame:
     """One day's level snapshot: rows updated since that day's midnight, applied to users."""
     version = f"{day}-{LEVEL_STEP}"
+    if quarantine:
+        quarantine_levels(wh, [day])
     lines = daily_logs.scan_day(wh.table("level_lines"), day=day)
-    quarantine(levels.level_rejects(lines), wh.path(f"quarantine/level/day={day}"))
     changed = levels.changed_levels(levels.valid_level_updates(lines), dates.epoch_ms(dates.parse_day(day)))
     new = user_ops.upsert_levels(_users_before(wh, version), changed)
     return _write_users(wh, new, version)
@@ -95,9 +107,10 @@ def backfill_activity(spark: SparkSession, root: str, first_day: str = None, las
     """
     wh = Warehouse(spark, root, out_dir=out_dir)
     days = _backfill_days(wh, "activity_lines", first_day, last_day)
+    quarantine_activity(wh, days)
     result = None
     for day in days:
-        result = apply_activity_day(wh, day)
+        result = apply_activity_day(wh, day, quarantine=False)
     return result if result is not None else wh.users()
 
 
@@ -111,7 +124,7 @@ def backfill_activity_keep_latest(spark: SparkSession, root: str, first_day: str
     wh = Warehouse(spark, root, out_dir=out_dir)
     days = _backfill_days(wh, "activity_lines", first_day, last_day)
     lines = wh.table("activity_lines").where(F.col("day").isin(days))
-    quarantine(activity.activity_rejects(lines), wh.path(f"quarantine/activity/days={days[0]}-{days[-1]}"))
+    quarantine_activity(wh, days)
     new = user_ops.upsert_activity(wh.users(), activity.ingest_activity(lines), keep_latest=True)
     return _write_users(wh, new, f"{days[-1]}-{ACTIVITY_STEP}")
 
@@ -120,9 +133,11 @@ def backfill_levels(spark: SparkSession, root: str, first_day: str = None, last_
                     out_dir: str | None = None) -> DataFrame:
     """Apply level snapshots day by day, each with its own midnight filter."""
     wh = Warehouse(spark, root, out_dir=out_dir)
+    days = _backfill_days(wh, "level_lines", first_day, last_day)
+    quarantine_levels(wh, days)
     result = None
-    for day in _backfill_days(wh, "level_lines", first_day, last_day):
-        result = apply_levels_day(wh, day)
+    for day in days:
+        result = apply_levels_day(wh, day, quarantine=False)
     return result if result is not None else wh.users()
 
 

@@ -45,3 +45,17 @@ def quarantine(rejects: DataFrame, path: str) -> str:
     """Write rejects to a quarantine folder, replacing an earlier run's."""
     rejects.write.mode("overwrite").parquet(path)
     return path
+
+
+def quarantine_by_day(rejects: DataFrame, path: str) -> str:
+    """Write rejects under ``path/day=<day>``; only the days present are replaced.
+
+    Several days go out in one job, and rerunning one day replaces only its folder.
+    """
+    (
+        rejects.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("day")
+        .parquet(path)
+    )
+    return path
