@@ -58,21 +58,30 @@ def parse_datetimes(df: DataFrame, text: str, out: str, fmt: str = DATETIME_FORM
     return df.withColumn(out, strict_epoch_ms(text, fmt, tz))
 
 
-def add_calendar(df: DataFrame, day: str, days: int = 7) -> DataFrame:
+def add_calendar(df: DataFrame, day: str, days: int = 7, sunday_first: bool = False) -> DataFrame:
     """Add calendar neighbours of a ``yyyyMMdd`` column.
 
     ``prev_day``; ``week_start`` and ``week_end`` of the ISO week (Monday to
     Sunday, so a Sunday belongs to the week that began six days earlier);
     ``month_start`` and ``month_end``; ``days_before`` and ``days_after``, the
     dates ``days`` before and after.
+
+    With ``sunday_first`` the week runs Sunday to Saturday but is still named by
+    its Monday and the Sunday after it, so a Sunday gets the next Monday and
+    the next Sunday.
     """
     d = day_date(day)
-    week_start = F.trunc(d, "week")
+    if sunday_first:
+        week_start = F.date_add(d, 2 - F.dayofweek(d))
+        week_end = F.date_add(d, 8 - F.dayofweek(d))
+    else:
+        week_start = F.trunc(d, "week")
+        week_end = F.date_add(week_start, 6)
     return df.select(
         "*",
         F.date_sub(d, 1).alias("prev_day"),
         week_start.alias("week_start"),
-        F.date_add(week_start, 6).alias("week_end"),
+        week_end.alias("week_end"),
         F.trunc(d, "month").alias("month_start"),
         F.last_day(d).alias("month_end"),
         F.date_sub(d, days).alias("days_before"),

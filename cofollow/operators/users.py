@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 USER_COLUMNS = ["uid", "last_active_ms", "level", "flag"]
+USER_SCHEMA = "uid string, last_active_ms bigint, level int, flag int"
 
 
 def users_frame(df: DataFrame) -> DataFrame:

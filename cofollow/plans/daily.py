@@ -28,12 +28,12 @@ def users_dir(wh: Warehouse) -> str:
 
 
 def _users_before(wh: Warehouse, version: str) -> DataFrame:
-    return tables.read_latest(wh.spark, users_dir(wh), base=wh.users(), below=version)
+    return tables.read_latest(wh.spark, users_dir(wh), base=wh.users(), below=version, schema=user_ops.USER_SCHEMA)
 
 
 def _write_users(wh: Warehouse, df: DataFrame, version: str) -> DataFrame:
     path = tables.write_version(user_ops.users_frame(df), users_dir(wh), version)
-    return wh.spark.read.parquet(path)
+    return tables.read_version(wh.spark, path, user_ops.USER_SCHEMA)
 
 
 def quarantine_activity(wh: Warehouse, days: list[str]) -> None:

@@ -83,9 +83,9 @@ class Warehouse:
         return _dt.datetime(d.year, d.month, d.day, PUBLISH_HOUR, tzinfo=_dt.timezone.utc)
 
     def users(self) -> DataFrame:
-        from cofollow.operators.users import users_frame
+        from cofollow.operators.users import USER_SCHEMA
 
-        return users_frame(self.table("graph_users"))
+        return self.spark.read.schema(USER_SCHEMA).parquet(f"{self.root}/graph_users.parquet")
 
     def follows(self) -> DataFrame:
         return self.table("graph_follows").select("follower_uid", "followee_uid")

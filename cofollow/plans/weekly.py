@@ -16,7 +16,7 @@ from cofollow.functions import dates
 from cofollow.operators import ratings as rating_ops
 from cofollow.operators import recommend as rec
 from cofollow.operators import serving
-from cofollow.operators.users import users_frame
+from cofollow.operators.users import USER_SCHEMA, users_frame
 from cofollow.plans.warehouse import Warehouse
 from cofollow.sources import lists, ratings
 from cofollow.sources.rejects import quarantine
@@ -75,7 +75,7 @@ def refresh_flags(wh: Warehouse, users: DataFrame) -> DataFrame:
     refreshed = rating_ops.refresh_flags(users, _history(wh))
     version = f"{dates.day_label(wh.run_date)}-{FLAGS_STEP}"
     path = tables.write_version(users_frame(refreshed), wh.path("users"), version)
-    return wh.spark.read.parquet(path)
+    return tables.read_version(wh.spark, path, USER_SCHEMA)
 
 
 def weekly_flags(spark: SparkSession, root: str, run_date: str | None = None, out_dir: str | None = None) -> DataFrame:

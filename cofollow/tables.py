@@ -58,11 +58,18 @@ def latest_version(spark: SparkSession, table_dir: str, below: str | None = None
     return versions[-1] if versions else None
 
 
+def read_version(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Read one version; with the table's ``schema`` no footer is opened to infer it."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(path)
+
+
 def read_latest(
     spark: SparkSession,
     table_dir: str,
     base: DataFrame | None = None,
     below: str | None = None,
+    schema: str | None = None,
 ) -> DataFrame:
     """The newest finished version below ``below``, else ``base``."""
     version = latest_version(spark, table_dir, below)
@@ -70,4 +77,4 @@ def read_latest(
         if base is None:
             raise FileNotFoundError(f"no finished version in {table_dir}")
         return base
-    return spark.read.parquet(version_path(table_dir, version))
+    return read_version(spark, version_path(table_dir, version), schema)

@@ -40,3 +40,10 @@ def test_calendar(spark):
     assert sunday.week_start == dt.date(2026, 1, 26) and sunday.week_end == dt.date(2026, 2, 1)
     assert sunday.prev_day == dt.date(2026, 1, 31) and sunday.month_end == dt.date(2026, 2, 28)
     assert out["20260126"].days_before == dt.date(2026, 1, 19) and out["20260126"].days_after == dt.date(2026, 2, 2)
+
+
+def test_calendar_sunday_first(spark):
+    df = spark.createDataFrame([("20260201",), ("20260131",)], "day string")
+    out = {r.day: r for r in dates.add_calendar(df, "day", sunday_first=True).collect()}
+    assert out["20260201"].week_start == dt.date(2026, 2, 2) and out["20260201"].week_end == dt.date(2026, 2, 8)
+    assert out["20260131"].week_start == dt.date(2026, 1, 26) and out["20260131"].week_end == dt.date(2026, 2, 1)
