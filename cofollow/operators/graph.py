@@ -64,3 +64,22 @@ def follow_event_ids(events: DataFrame) -> DataFrame:
     """Distinct ids at either end of a follow event; unfollow events name nobody new."""
     ends = events.where(F.col("op") == "follow").select(F.explode(F.array(*PAIR)).alias("uid"))
     return ends.distinct()
+
+
+def edge_changes(follows: DataFrame, last_ops: DataFrame) -> DataFrame:
+    """Per followed user, edges the events add and remove: ``(followee_uid, added, removed, net)``.
+
+    An edge is added when its pair's last event is a follow and the stored set
+    lacks it, removed when the last event is an unfollow and the stored set has
+    it. The count per followed user is a map-side combined aggregate, so a
+    popular host's many changes never meet in one task before the final sum.
+    """
+    stored = follows.select(*PAIR).distinct().withColumn("_stored", F.lit(True))
+    joined = last_ops.select(*PAIR, "op").join(stored, PAIR, "left")
+    stored_now = F.coalesce(F.col("_stored"), F.lit(False))
+    added = F.when((F.col("op") == "follow") & ~stored_now, 1).otherwise(0)
+    removed = F.when((F.col("op") == "unfollow") & stored_now, 1).otherwise(0)
+    per_host = joined.groupBy("followee_uid").agg(F.sum(added).alias("added"), F.sum(removed).alias("removed"))
+    return per_host.where((F.col("added") > 0) | (F.col("removed") > 0)).select(
+        "followee_uid", "added", "removed", (F.col("added") - F.col("removed")).alias("net")
+    )

@@ -132,3 +132,63 @@ class JsonLinesStoreClient:
 
     def close(self) -> None:
         self.flush()
+
+
+def key_prefix(key):
+    """Everything up to and including the last colon of a store key."""
+    return F.regexp_extract(key, r"^(.*:)", 1)
+
+
+def publish_actions(snapshot: DataFrame, entries: DataFrame, publish_at: _dt.datetime) -> DataFrame:
+    """What a publish does to each key: ``(key, action)``.
+
+    Actions: ``written`` (a new key), ``replaced`` (a live key rewritten),
+    ``kept`` (a live key not rewritten) and ``expired`` (gone by ``publish_at``,
+    rewritten or not).
+    """
+    at = F.timestamp_seconds(F.lit(int(publish_at.timestamp())))
+    old = snapshot.select("key", (F.col("expires_at") > at).alias("alive"))
+    new = entries.select("key", F.lit(True).alias("published"))
+    both = old.join(new, "key", "full")
+    published = F.coalesce(F.col("published"), F.lit(False))
+    action = (
+        F.when(published & F.coalesce(F.col("alive"), F.lit(False)), F.lit("replaced"))
+        .when(published, F.lit("written"))
+        .when(F.col("alive"), F.lit("kept"))
+        .otherwise(F.lit("expired"))
+    )
+    return both.select("key", action.alias("action"))
+
+
+def publish_audit(snapshot: DataFrame, entries: DataFrame, publish_at: _dt.datetime) -> DataFrame:
+    """Keys per key prefix and action of one publish: ``(prefix, action, keys)``."""
+    acts = publish_actions(snapshot, entries, publish_at)
+    return acts.groupBy(key_prefix(F.col("key")).alias("prefix"), "action").agg(F.count(F.lit(1)).alias("keys"))
+
+
+def stale_lists(
+    snapshot: DataFrame,
+    entries: DataFrame,
+    publish_at: _dt.datetime,
+    prefix: str = KEY_PREFIX,
+    ttl_seconds: int = LIST_TTL_SECONDS,
+) -> DataFrame:
+    """Lists under ``prefix`` still served after a publish that did not rewrite them.
+
+    ``(key, items, written_at, expires_at, age_days)``: the write time is the
+    expiry minus the list lifetime, and the age is counted in whole days up to
+    ``publish_at``.
+    """
+    at_s = int(publish_at.timestamp())
+    alive = snapshot.where(
+        F.col("key").startswith(prefix) & (F.col("expires_at") > F.timestamp_seconds(F.lit(at_s)))
+    )
+    stale = alive.join(entries.select("key"), "key", "left_anti")
+    written_s = F.unix_seconds(F.col("expires_at")) - F.lit(ttl_seconds)
+    return stale.select(
+        "key",
+        "items",
+        F.timestamp_seconds(written_s).alias("written_at"),
+        "expires_at",
+        F.floor((F.lit(at_s) - written_s) / F.lit(86_400)).cast("int").alias("age_days"),
+    )

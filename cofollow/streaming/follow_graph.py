@@ -49,22 +49,36 @@ def read_topic_stream(
     kafka_servers: str | None = None,
     topic: str | None = None,
     max_files_per_trigger: int | None = None,
+    min_partitions: int | None = None,
+    max_offsets_per_trigger: int | None = None,
 ) -> DataFrame:
     """The topic as a stream of raw records with the ``MESSAGE_SCHEMA`` columns.
 
     With ``kafka_servers`` and ``topic`` it subscribes from the earliest offsets
     (needs the Kafka connector on the classpath); otherwise it reads Parquet
     record files appearing under ``path``.
+
+    Relation records are keyed by the followed user, so the topic partition of
+    a popular host holds far more records than the others. By default Kafka
+    gives each topic partition one task; ``min_partitions`` (default: twice the
+    session's shuffle partitions) makes Spark split large topic partitions into
+    several offset ranges, so no task reads a hot partition alone.
+    ``max_offsets_per_trigger`` bounds the size of one micro-batch.
     """
     if kafka_servers:
-        raw = (
+        if min_partitions is None:
+            min_partitions = 2 * int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+        reader = (
             spark.readStream.format("kafka")
             .option("kafka.bootstrap.servers", kafka_servers)
             .option("subscribe", topic)
             .option("startingOffsets", "earliest")
             .option("failOnDataLoss", "false")
-            .load()
+            .option("minPartitions", str(min_partitions))
         )
+        if max_offsets_per_trigger:
+            reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+        raw = reader.load()
         return raw.select(
             F.col("partition").alias("msg_partition"),
             F.col("offset").alias("msg_offset"),
