@@ -18,6 +18,7 @@ def payload(kind, follower, followee):
 
 
 def hand_messages(spark):
+    """Made-up topic records for the test; the last two are deliberately broken."""
     F_, U_ = topic.FOLLOW_TYPE, topic.UNFOLLOW_TYPE
     values = [
         payload(F_, "a", "b"), payload(F_, "a", "b"), payload(F_, "a", "c"), payload(U_, "a", "c"),
@@ -66,6 +67,7 @@ def test_last_event_uses_arrival_not_payload_time(spark):
 
 
 def test_ids_are_exact_text(spark):
+    # Made-up payloads for the test: numeric ids, a padded id, an upper-case type, empty, null, invalid UTF-8.
     raw = [b'{"followeruid":700000000000000001,"followuid":0,"type":"user_relation_follow"}',
            b'{"followeruid":"a ","followuid":"b","type":"user_relation_follow"}',
            b'{"followeruid":"a","followuid":"b","type":"USER_RELATION_FOLLOW"}', b"", None, b"\xff\xfe"]

@@ -18,6 +18,7 @@ def level_line(uid=" 7 ", level="15", updated="2024-01-30 00:00:00", tail="0\t1"
 
 
 def test_level_lines(spark):
+    # Made-up dump lines for the test, several deliberately malformed.
     raw = [
         level_line(), level_line(updated="2024-01-29 23:59:59"), level_line(uid="8", tail="0\t1\r"),
         "\t".join(["1", "9", "500", "15", "2023-06-01 08:00:00", "2024-01-30 00:00:00", "0"]),
@@ -45,6 +46,7 @@ def test_level_upsert_latest_update_wins(spark):
 
 
 def test_activity_lines(spark):
+    # Made-up activity lines for the test, several deliberately malformed.
     raw = [
         json.dumps({"uid": "u1", "UnixtimeStamp": "100", "mcc": "001"}),
         json.dumps({"UnixtimeStamp": 300, "uid": "u1"}),
@@ -71,6 +73,7 @@ def test_upsert_is_idempotent(spark):
 
 
 def test_list_lines(spark):
+    # Made-up list lines for the test, some deliberately malformed.
     raw = ["h1\tc1,c2", "h2 c1,c2", "h3\tc1\tx", "", "h4\tc1,c2\r", "h5\t", "h6\tc1"]
     lines = spark.createDataFrame([(3, x) for x in raw], "shard int, line string")
     got = {r.uid: list(r.candidates) for r in lists.import_recommendations(lines).collect()}

@@ -67,6 +67,7 @@ def test_history_order_and_ties(spark):
 
 
 def test_grade_zero_and_bad_lines_are_rejected(spark):
+    # Made-up rating lines for the test; the ones in ``bad`` are deliberately malformed.
     good = rating_line("u", "0", 5)
     bad = ['', '{"uid":"u","rating":"A"', rating_line("u", "A", "x"), json.dumps({"uid": "u", "timestamp": 5})]
     lines = spark.createDataFrame([("d", x) for x in [good, rating_line("u", "00", "7")] + bad], "day string, line string")
