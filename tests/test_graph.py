@@ -4,6 +4,8 @@ import datetime as dt
 import json
 from functools import reduce
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import DataFrame
 
 from cofollow.operators import graph as G
@@ -84,3 +86,32 @@ def test_add_and_remove(spark):
     base = spark.createDataFrame([("a", "c"), ("b", "a")], "follower_uid string, followee_uid string")
     assert edges(G.add_follows(base, events)) == [("a", "b"), ("a", "c"), ("b", "a"), ("d", "d")]
     assert edges(G.remove_follows(base, events)) == []
+
+
+def apply_in_order(stored, events):
+    """Apply events one at a time in arrival order, as a sequential consumer would."""
+    edges = set(stored)
+    for _, _, _, follower, followee, op in sorted(events, key=lambda e: (e[2], e[1], e[0])):
+        if op == "follow":
+            edges.add((follower, followee))
+        else:
+            edges.discard((follower, followee))
+    return sorted(edges)
+
+
+users = st.sampled_from(["a", "b", "c", "0", "a "])
+event = st.tuples(st.integers(0, 2), st.integers(0, 30), st.integers(0, 5), users, users, st.sampled_from(["follow", "unfollow"]))
+
+
+@settings(max_examples=15, deadline=None)
+@given(stored=st.lists(st.tuples(users, users), max_size=6), events=st.lists(event, max_size=25,
+       unique_by=lambda e: (e[0], e[1])), cut=st.integers(0, 30))
+def test_fold_equals_sequential_application(spark, stored, events, cut):
+    base = dt.datetime(2026, 1, 20, tzinfo=dt.timezone.utc)
+    rows = [(p, o, base + dt.timedelta(seconds=t), f, e, op) for p, o, t, f, e, op in events]
+    schema = "msg_partition int, msg_offset bigint, msg_ts timestamp, follower_uid string, followee_uid string, op string"
+    ev = spark.createDataFrame(rows, schema)
+    follows = spark.createDataFrame(stored, "follower_uid string, followee_uid string")
+    parts = [ev.where(f"msg_offset < {cut}"), ev.where(f"msg_offset >= {cut}")]
+    folded = G.last_edge_op(reduce(DataFrame.unionByName, [G.last_edge_op(p) for p in parts]))
+    assert edges(G.apply_edge_ops(follows, folded)) == apply_in_order(stored, events)
