@@ -250,13 +250,16 @@ def weekly_publish(spark: SparkSession, root: str, run_date: str | None = None,
     return publish(wh, rec.recommendation_lists(ranked), wh.table("served_lists"), client_factory)
 
 
-def _imported_lists(wh: Warehouse) -> DataFrame:
-    """Exported list files (all shards) as one publishable list per uid; rejects quarantined.
+def _imported_lists(wh: Warehouse, merge: bool = True) -> DataFrame:
+    """Exported list lines as one publishable list per uid; rejects quarantined.
 
-    A uid with several publishable lines takes the highest shard, then the
-    greatest line text.
+    With ``merge`` the lines are the union of the shard files 0 to 19, as the
+    loader reads them. A uid with several publishable lines takes the highest
+    shard, then the greatest line text.
     """
-    lines = lists.merge_shards(wh.table("list_lines"))
+    lines = wh.table("list_lines")
+    if merge:
+        lines = lists.merge_shards(lines)
     quarantine(lists.list_rejects(lines), wh.path("quarantine/list"))
     publishable = rec.publishable_lists(lists.parse_list_lines(lines))
     return serving.newest_list_per_uid(publishable).select("uid", "candidates")
@@ -265,7 +268,7 @@ def _imported_lists(wh: Warehouse) -> DataFrame:
 def publish_lists(spark: SparkSession, root: str, client_factory=None) -> DataFrame:
     """Serving entries ``(key, items, ttl_seconds)`` for the exported lists of two or more."""
     wh = Warehouse(spark, root)
-    entries = serving.serving_entries(_imported_lists(wh))
+    entries = serving.serving_entries(_imported_lists(wh, merge=False))
     if client_factory is not None:
         serving.publish_entries(entries, client_factory, serving.BATCH_SIZE)
     return entries

@@ -1,8 +1,5 @@
 """Recommendation: the hand graph, brute force on random graphs, shards, and the plan."""
 
-import itertools
-
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
