@@ -41,11 +41,13 @@ def apply_edge_ops(follows: DataFrame, last_ops: DataFrame) -> DataFrame:
     """Edges after applying per-pair last events to a stored edge set.
 
     Pairs without events keep their stored state; for the others the last op
-    decides. The two parts are disjoint, so no final distinct is needed.
+    decides. One full outer join on the pair reads the events' result once; both
+    inputs are already grouped by the pair, so the join adds no shuffle of its own.
     """
-    kept = follows.select(*PAIR).distinct().join(last_ops.select(*PAIR), PAIR, "left_anti")
-    added = last_ops.where(F.col("op") == "follow").select(*PAIR)
-    return kept.unionByName(added)
+    stored = follows.select(*PAIR).distinct().withColumn("_stored", F.lit(True))
+    joined = stored.join(last_ops.select(*PAIR, "op"), PAIR, "full")
+    present = F.when(F.col("op").isNull(), F.col("_stored")).otherwise(F.col("op") == "follow")
+    return joined.where(present).select(*PAIR)
 
 
 def add_follows(follows: DataFrame, events: DataFrame) -> DataFrame:
