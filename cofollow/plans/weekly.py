@@ -187,29 +187,37 @@ def shard_seeds(spark: SparkSession, root: str, run_date: str | None = None, out
 
 
 def recommend_for_seeds(spark: SparkSession, root: str, run_date: str | None = None, out_dir: str | None = None,
-                        shards: list[int] | None = None, n: int = 20) -> DataFrame:
+                        shards: list[int] | None = None, n: int = 20, one_job_per_shard: bool = False) -> DataFrame:
     """Two steps: write seed shards, then lists for the shards' seeds, used as given.
 
     ``shards`` limits step 2 to those shards; their output folders are replaced
-    and the others are left alone. All selected shards run as one job: each
-    seed's rows depend only on that seed, so one plan over all seeds gives the
-    same rows as one plan per shard without scanning the edges once per shard.
+    and the others are left alone. By default all selected shards run as one
+    job: each seed's rows depend only on that seed, so one plan over all seeds
+    gives the same rows as one plan per shard without scanning the edges once
+    per shard. ``one_job_per_shard`` runs them one after another instead, for
+    clusters where a long job is likely to lose executors.
     """
     wh = Warehouse(spark, root, out_dir=out_dir, run_date=run_date)
     seeds_path = wh.path("seeds")
     if not tables.path_exists(spark, seeds_path):
         lists.shard_seeds(rec.active_seeds(wh.users(), wh.since_ms), seeds_path, n)
-    seeds = lists.read_seed_shards(spark, seeds_path, shards)
-    ranked = rec.recommend(wh.users(), wh.follows(), wh.since_ms, seeds=seeds)
+    selected = list(range(n)) if shards is None else list(shards)
+    groups = [[s] for s in selected] if one_job_per_shard else [shards]
     ranked_path = wh.path("shard_recommendations")
-    (
-        ranked.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("shard").parquet(ranked_path)
-    )
+    for group in groups:
+        seeds = lists.read_seed_shards(spark, seeds_path, group)
+        ranked = rec.recommend(wh.users(), wh.follows(), wh.since_ms, seeds=seeds)
+        (
+            ranked.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("shard").parquet(ranked_path)
+        )
+        rows = spark.read.parquet(ranked_path)
+        if group is not None:
+            rows = rows.where(F.col("shard").isin(list(group)))
+        lists.export_sharded(rec.recommendation_lists(rows), wh.path("shard_lists"))
     rows = spark.read.parquet(ranked_path)
     if shards is not None:
         rows = rows.where(F.col("shard").isin(list(shards)))
-    lists.export_sharded(rec.recommendation_lists(rows), wh.path("shard_lists"))
     return rows.select("shard", "uid", "candidate_uid", "overlap", "rank")
 
 

@@ -47,3 +47,11 @@ def test_trailing_days_fail_on_a_missing_day(spark):
     with pytest.raises(FileNotFoundError):
         daily_logs.scan_trailing_days(lines, "2026-02-01")
     assert daily_logs.scan_trailing_days(lines, "2026-02-01", allow_missing=True).count() == 29
+
+
+def test_day_filter_reaches_the_scan(spark, sf001):
+    lines = spark.read.parquet(f"{sf001}/activity_lines.parquet")
+    plan = daily_logs.scan_day(lines, run_date="2026-02-01")._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(day,20260131)" in plan
+    window = daily_logs.scan_trailing_days(lines, "2026-01-22", days=2)
+    assert "In(day, [20260120,20260121])" in window._jdf.queryExecution().executedPlan().toString()

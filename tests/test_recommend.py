@@ -132,3 +132,9 @@ def test_rerun_of_one_shard_replaces_only_that_shard(spark, sf001, out_dir):
     assert rows(again.select("shard", "uid", "candidate_uid", "overlap", "rank")) == first
     lines = spark.read.text(f"{out_dir}/shard_lists")
     assert lines.select("shard").distinct().count() == len(shards)
+
+
+def test_one_job_per_shard_gives_the_same_rows(spark, sf001, out_dir):
+    together = rows(weekly.recommend_for_seeds(spark, sf001, out_dir=out_dir + "/a", shards=[0, 1, 2]))
+    apart = rows(weekly.recommend_for_seeds(spark, sf001, out_dir=out_dir + "/b", shards=[0, 1, 2], one_job_per_shard=True))
+    assert together == apart and {r[0] for r in together} <= {0, 1, 2}
