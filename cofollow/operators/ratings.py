@@ -99,3 +99,60 @@ def refresh_flags(users: DataFrame, history: DataFrame) -> DataFrame:
     joined = users.join(flags, "uid", "left")
     flag = F.when(F.coalesce(ok, F.lit(False)), F.lit(1)).when(F.col("flag") == 1, F.lit(0)).otherwise(F.col("flag"))
     return joined.select("uid", "last_active_ms", "level", flag.alias("flag"))
+
+
+# Grades the rating service is known to send; anything else is reported as drift.
+STANDARD_GRADES = ["S", "A", "B", "C", "D"]
+
+# Seconds of 0001-01-01 and 9999-12-31 23:59:59 UTC, the range a timestamp holds.
+_MIN_SECONDS = -62_135_596_800
+_MAX_SECONDS = 253_402_300_799
+
+
+def level_band(level):
+    """The rule gate a level reaches: ``15+``, ``4-14``, ``below 4``, or ``unknown`` for NULL."""
+    return (
+        F.when(level.isNull(), F.lit("unknown"))
+        .when(level >= THREE_B_MIN_LEVEL, F.lit(f"{THREE_B_MIN_LEVEL}+"))
+        .when(level >= TWO_A_MIN_LEVEL, F.lit(f"{TWO_A_MIN_LEVEL}-{THREE_B_MIN_LEVEL - 1}"))
+        .otherwise(F.lit(f"below {TWO_A_MIN_LEVEL}"))
+    )
+
+
+def grade_drift(ratings: DataFrame, users: DataFrame) -> DataFrame:
+    """Weekly counts of each grade text per host level band.
+
+    ``(week_start, level_band, rating, ratings, hosts, standard, avoids_c_d,
+    avoids_b_c_d)``: ``week_start`` is the Monday (UTC) of the rating time, NULL
+    for a time no date can hold; ``hosts`` counts distinct uids; ``standard``
+    says whether the grade is one of the known letters, and the two ``avoids``
+    columns whether the three-B and the two-A rule would accept it. A grade
+    that is not standard but passes a rule (``A+``, ``d``, ``B `` with a
+    space, the empty grade) is one the substring rules let through.
+
+    Hosts missing from ``users`` fall in the ``unknown`` band. Levels are
+    reduced to one row per uid before the join, so the ratings are shuffled
+    once and the users side keeps its partitioning; counting per week, band
+    and grade is a partial aggregate per task, so a hot host sends one row per
+    grade and week from each task.
+    """
+    levels = users.groupBy("uid").agg(F.max("level").alias("level"))
+    in_range = F.col("rated_s").between(_MIN_SECONDS, _MAX_SECONDS)
+    week = F.when(in_range, F.date_trunc("week", F.timestamp_seconds(F.col("rated_s"))).cast("date"))
+    rows = ratings.select("uid", "rating", "rated_s").join(levels, "uid", "left").select(
+        week.alias("week_start"), level_band(F.col("level")).alias("level_band"), "rating", "uid"
+    )
+    counted = rows.groupBy("week_start", "level_band", "rating").agg(
+        F.count(F.lit(1)).alias("ratings"), F.count_distinct("uid").alias("hosts")
+    )
+    grade = F.col("rating")
+    return counted.select(
+        "week_start",
+        "level_band",
+        "rating",
+        "ratings",
+        "hosts",
+        grade.isin(*STANDARD_GRADES).alias("standard"),
+        _avoids(grade, THREE_B_EXCLUDED).alias("avoids_c_d"),
+        _avoids(grade, TWO_A_EXCLUDED).alias("avoids_b_c_d"),
+    )

@@ -190,3 +190,44 @@ def recommend(
     return top_candidates(overlap_threshold(pairs, num), k).select(
         "uid", "candidate_uid", "overlap", F.col("rank").cast("int").alias("rank"), "shard"
     )
+
+
+def coverage(seeds: DataFrame, ranked: DataFrame, min_candidates: int = 2) -> DataFrame:
+    """How many seeds get a list of each length, to see the threshold's effect.
+
+    ``(list_length, seeds, share, publishable, candidates, min_overlap,
+    max_overlap, mean_overlap)``, one row per list length; length 0 counts the
+    seeds that get no list. ``share`` is the fraction of all seeds,
+    ``publishable`` whether lists of that length reach the store, and the
+    overlap columns describe the kept candidates of those seeds (NULL at
+    length 0).
+
+    ``ranked`` is reduced to one row per seed, then joined to the seeds on
+    ``uid``; only the final table of at most k + 1 rows is brought together
+    to compute the shares.
+    """
+    per_seed = ranked.groupBy("uid").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("overlap").alias("lo"),
+        F.max("overlap").alias("hi"),
+        F.sum("overlap").alias("total"),
+    )
+    joined = seeds.select("uid").join(per_seed, "uid", "left")
+    by_length = joined.groupBy(F.coalesce(F.col("n"), F.lit(0)).cast("int").alias("list_length")).agg(
+        F.count(F.lit(1)).alias("seeds"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("candidates"),
+        F.min("lo").alias("min_overlap"),
+        F.max("hi").alias("max_overlap"),
+        F.sum("total").alias("total"),
+    )
+    everything = Window.partitionBy(F.lit(0))
+    return by_length.select(
+        "list_length",
+        "seeds",
+        (F.col("seeds") / F.sum("seeds").over(everything)).alias("share"),
+        (F.col("list_length") >= F.lit(min_candidates)).alias("publishable"),
+        "candidates",
+        "min_overlap",
+        "max_overlap",
+        F.when(F.col("candidates") > 0, F.col("total") / F.col("candidates")).alias("mean_overlap"),
+    )

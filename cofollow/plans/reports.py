@@ -5,17 +5,23 @@
 - ``publish_audit``: what the weekly publish does to the store, per key prefix.
 - ``stale_served_lists``: recommendation lists the store keeps serving although
   this week's publish did not rewrite them, with their age.
+- ``recommendation_coverage``: how many active hosts get a list of each length
+  this week, to see what the overlap threshold and the list minimum cut.
+- ``rating_grade_drift``: weekly counts of each grade text per level band over
+  the rating window, to catch grades the substring rules let through.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cofollow.operators import graph as graph_ops
+from cofollow.operators import ratings as rating_ops
 from cofollow.operators import recommend as rec
 from cofollow.operators import serving
 from cofollow.plans.warehouse import Warehouse
-from cofollow.sources import topic
+from cofollow.sources import ratings, topic
 
 
 def follow_graph_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -37,3 +43,20 @@ def publish_audit(spark: SparkSession, root: str, run_date: str | None = None) -
 def stale_served_lists(spark: SparkSession, root: str, run_date: str | None = None) -> DataFrame:
     wh = Warehouse(spark, root, run_date=run_date)
     return serving.stale_lists(wh.table("served_lists"), _week_entries(wh), wh.publish_at)
+
+
+def recommendation_coverage(spark: SparkSession, root: str, run_date: str | None = None) -> DataFrame:
+    wh = Warehouse(spark, root, run_date=run_date)
+    users = wh.users()
+    ranked = rec.recommend(users, wh.follows(), wh.since_ms).drop("shard")
+    return rec.coverage(rec.active_seeds(users, wh.since_ms), ranked)
+
+
+def rating_grade_drift(spark: SparkSession, root: str, run_date: str | None = None, days: int = 30) -> DataFrame:
+    """Over the same window and the same repeated-line removal as the weekly flags."""
+    from cofollow.plans.ingest import rating_window
+
+    wh = Warehouse(spark, root, run_date=run_date)
+    lines = rating_ops.distinct_lines(rating_window(wh, days)).withColumn("day", F.lit(None).cast("string"))
+    graded = ratings.valid_ratings(ratings.ingest_ratings(lines))
+    return rating_ops.grade_drift(graded, wh.users())
