@@ -13,9 +13,10 @@ folder), in versions named by batch id:
 - ``ops/batch=<id>``: the batch's last event per pair, unfollows included;
 - ``ids/batch=<id>``: ids at either end of the batch's follow events;
 - ``rejects/batch=<id>``: the batch's rejected records;
-- ``ops_base/v=<id>``: every ``compact_every`` batches, the fold of all batch
-  results up to ``<id>``, so readers do not open an ever-growing number of
-  small folders.
+- ``ops_base/v=<id>`` and ``ids_base/v=<id>``: every ``compact_every``
+  batches, the fold of all batch results up to ``<id>`` (last event per pair,
+  distinct ids), so readers do not open an ever-growing number of small
+  folders.
 
 A batch writes only its own folders (overwrite, so a retry replaces a partial
 attempt) and its compaction reads only versions of earlier batches plus its
@@ -166,6 +167,23 @@ def _edge_ops(spark: SparkSession, state_dir: str, below: str | None = None, ext
     return last_edge_op(reduce(DataFrame.unionByName, parts))
 
 
+def _event_ids(spark: SparkSession, state_dir: str, below: str | None = None, extra: DataFrame | None = None) -> DataFrame | None:
+    """Distinct ids of the compacted base and later batches, optionally below a batch."""
+    base = tables.latest_version(spark, f"{state_dir}/ids_base", below)
+    paths = []
+    if base is not None:
+        paths.append(tables.version_path(f"{state_dir}/ids_base", base))
+    for p in _batch_paths(spark, f"{state_dir}/ids", after=base):
+        if below is None or p.rsplit("=", 1)[1] < below:
+            paths.append(p)
+    parts = [spark.read.parquet(*paths)] if paths else []
+    if extra is not None:
+        parts.append(extra)
+    if not parts:
+        return None
+    return reduce(DataFrame.unionByName, parts).distinct()
+
+
 def apply_batch(batch: DataFrame, batch_id: int, state_dir: str, compact_every: int = 20) -> None:
     """Fold one micro-batch of raw records into the graph state (the ``foreachBatch`` body)."""
     spark = batch.sparkSession
@@ -174,12 +192,14 @@ def apply_batch(batch: DataFrame, batch_id: int, state_dir: str, compact_every:
     try:
         events = events_of(decoded)
         ops = last_edge_op(events)
+        ids = follow_event_ids(events)
         ops.write.mode("overwrite").parquet(f"{state_dir}/ops/batch={tag}")
-        follow_event_ids(events).write.mode("overwrite").parquet(f"{state_dir}/ids/batch={tag}")
+        ids.write.mode("overwrite").parquet(f"{state_dir}/ids/batch={tag}")
         rejects_of(decoded).write.mode("overwrite").parquet(f"{state_dir}/rejects/batch={tag}")
         if (batch_id + 1) % compact_every == 0:
             folded = _edge_ops(spark, state_dir, below=tag, extra=ops)
             tables.write_version(folded, f"{state_dir}/ops_base", tag)
+            tables.write_version(_event_ids(spark, state_dir, below=tag, extra=ids), f"{state_dir}/ids_base", tag)
     finally:
         decoded.unpersist()
 
@@ -215,10 +235,10 @@ def current_edges(spark: SparkSession, state_dir: str, base_follows: DataFrame)
 
 def current_users(spark: SparkSession, state_dir: str, base_users: DataFrame) -> DataFrame:
     """Users now: stored users plus both ends of every applied follow event."""
-    paths = _batch_paths(spark, f"{state_dir}/ids")
-    if not paths:
+    ids = _event_ids(spark, state_dir)
+    if ids is None:
         return base_users.select(*USER_COLUMNS)
-    return ensure_users(base_users, spark.read.parquet(*paths))
+    return ensure_users(base_users, ids)
 
 
 def stream_rejects(spark: SparkSession, state_dir: str) -> DataFrame | None:

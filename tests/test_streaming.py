@@ -22,6 +22,7 @@ def test_stream_equals_batch(spark, sf001, tmp_path):
     stream = S.read_topic_stream(spark, source, max_files_per_trigger=2)
     S.run_until_caught_up(S.maintain_follow_graph(stream, state, ckpt, compact_every=2))
     assert len([d for d in os.listdir(f"{state}/ops") if d.startswith("batch=")]) >= 3
+    assert any(d.startswith("v=") for d in os.listdir(f"{state}/ids_base"))
     events = topic.follow_events(msgs)
     expected = G.apply_edge_ops(follows, G.last_edge_op(events))
     assert rows(S.current_edges(spark, state, follows)) == rows(expected)
