@@ -13,10 +13,12 @@ folder), in versions named by batch id:
 - ``ops/batch=<id>``: the batch's last event per pair, unfollows included;
 - ``ids/batch=<id>``: ids at either end of the batch's follow events;
 - ``rejects/batch=<id>``: the batch's rejected records;
-- ``ops_base/v=<id>`` and ``ids_base/v=<id>``: every ``compact_every``
-  batches, the fold of all batch results up to ``<id>`` (last event per pair,
-  distinct ids), so readers do not open an ever-growing number of small
-  folders.
+- ``ops_delta/v=<id>`` and ``ids_delta/v=<id>``: every ``compact_every``
+  batches, the fold of the batches since the previous compaction;
+- ``ops_base/v=<id>`` and ``ids_base/v=<id>``: every ``compact_every *
+  merge_every`` batches, the fold of everything up to ``<id>`` (last event per
+  pair, distinct ids), so readers open a bounded number of folders and the
+  full state is rewritten only now and then.
 
 A batch writes only its own folders (overwrite, so a retry replaces a partial
 attempt) and its compaction reads only versions of earlier batches plus its
@@ -151,15 +153,30 @@ def follow_stream_schema():
     )
 
 
+def _state_paths(spark: SparkSession, state_dir: str, kind: str, below: str | None = None) -> list[str]:
+    """Folders that together cover every batch of ``kind`` (``ops`` or ``ids``) below a batch.
+
+    The newest full fold ``<kind>_base``, the deltas ``<kind>_delta`` after it,
+    and the batch folders after the newest of those. A delta covers the batches
+    after the fold or delta before it; since folding takes a maximum per pair
+    (or a set of ids), a folder covered twice changes nothing.
+    """
+
+    def ok(v: str) -> bool:
+        return below is None or v < below
+
+    base = tables.latest_version(spark, f"{state_dir}/{kind}_base", below)
+    paths = [tables.version_path(f"{state_dir}/{kind}_base", base)] if base is not None else []
+    deltas = [v for v in tables.list_versions(spark, f"{state_dir}/{kind}_delta") if ok(v) and (base is None or v > base)]
+    paths += [tables.version_path(f"{state_dir}/{kind}_delta", v) for v in deltas]
+    mark = max([v for v in [base] + deltas if v is not None], default=None)
+    paths += [p for p in _batch_paths(spark, f"{state_dir}/{kind}", after=mark) if ok(p.rsplit("=", 1)[1])]
+    return paths
+
+
 def _edge_ops(spark: SparkSession, state_dir: str, below: str | None = None, extra: DataFrame | None = None) -> DataFrame | None:
-    """Fold of the compacted base and later batch results, optionally below a batch."""
-    base = tables.latest_version(spark, f"{state_dir}/ops_base", below)
-    parts = []
-    if base is not None:
-        parts.append(spark.read.parquet(tables.version_path(f"{state_dir}/ops_base", base)))
-    for p in _batch_paths(spark, f"{state_dir}/ops", after=base):
-        if below is None or p.rsplit("=", 1)[1] < below:
-            parts.append(spark.read.parquet(p))
+    """Last event per pair over every batch result, optionally below a batch."""
+    parts = [spark.read.parquet(p) for p in _state_paths(spark, state_dir, "ops", below)]
     if extra is not None:
         parts.append(extra)
     if not parts:
@@ -168,14 +185,8 @@ def _edge_ops(spark: SparkSession, state_dir: str, below: str | None = None, ext
 
 
 def _event_ids(spark: SparkSession, state_dir: str, below: str | None = None, extra: DataFrame | None = None) -> DataFrame | None:
-    """Distinct ids of the compacted base and later batches, optionally below a batch."""
-    base = tables.latest_version(spark, f"{state_dir}/ids_base", below)
-    paths = []
-    if base is not None:
-        paths.append(tables.version_path(f"{state_dir}/ids_base", base))
-    for p in _batch_paths(spark, f"{state_dir}/ids", after=base):
-        if below is None or p.rsplit("=", 1)[1] < below:
-            paths.append(p)
+    """Distinct ids of every batch's follow events, optionally below a batch."""
+    paths = _state_paths(spark, state_dir, "ids", below)
     parts = [spark.read.parquet(*paths)] if paths else []
     if extra is not None:
         parts.append(extra)
@@ -184,8 +195,30 @@ def _event_ids(spark: SparkSession, state_dir: str, below: str | None = None, ex
     return reduce(DataFrame.unionByName, parts).distinct()
 
 
-def apply_batch(batch: DataFrame, batch_id: int, state_dir: str, compact_every: int = 20) -> None:
-    """Fold one micro-batch of raw records into the graph state (the ``foreachBatch`` body)."""
+def _delta_ops(spark: SparkSession, state_dir: str, kind: str, below: str, extra: DataFrame) -> DataFrame:
+    """Fold of the batches after the newest base or delta below ``below``, plus ``extra``."""
+    marks = [
+        v
+        for v in tables.list_versions(spark, f"{state_dir}/{kind}_base") + tables.list_versions(spark, f"{state_dir}/{kind}_delta")
+        if v < below
+    ]
+    after = max(marks, default=None)
+    paths = [p for p in _batch_paths(spark, f"{state_dir}/{kind}", after=after) if p.rsplit("=", 1)[1] < below]
+    parts = ([spark.read.parquet(*paths)] if paths else []) + [extra]
+    union = reduce(DataFrame.unionByName, parts)
+    return last_edge_op(union) if kind == "ops" else union.distinct()
+
+
+def apply_batch(batch: DataFrame, batch_id: int, state_dir: str, compact_every: int = 20, merge_every: int = 10) -> None:
+    """Fold one micro-batch of raw records into the graph state (the ``foreachBatch`` body).
+
+    Every ``compact_every`` batches the batches since the last compaction are
+    folded into a delta, which is small; every ``compact_every * merge_every``
+    batches the whole state is folded into a new base. So the full state is
+    rewritten ``merge_every`` times less often than it would be by folding it
+    at every compaction, and a reader opens at most ``merge_every`` deltas and
+    ``compact_every`` batch folders besides the base.
+    """
     spark = batch.sparkSession
     tag = _tag(batch_id)
     decoded = decode_messages(batch).persist()
@@ -196,15 +229,19 @@ def apply_batch(batch: DataFrame, batch_id: int, state_dir: str, compact_every:
         ops.write.mode("overwrite").parquet(f"{state_dir}/ops/batch={tag}")
         ids.write.mode("overwrite").parquet(f"{state_dir}/ids/batch={tag}")
         rejects_of(decoded).write.mode("overwrite").parquet(f"{state_dir}/rejects/batch={tag}")
-        if (batch_id + 1) % compact_every == 0:
-            folded = _edge_ops(spark, state_dir, below=tag, extra=ops)
-            tables.write_version(folded, f"{state_dir}/ops_base", tag)
+        if (batch_id + 1) % (compact_every * merge_every) == 0:
+            tables.write_version(_edge_ops(spark, state_dir, below=tag, extra=ops), f"{state_dir}/ops_base", tag)
             tables.write_version(_event_ids(spark, state_dir, below=tag, extra=ids), f"{state_dir}/ids_base", tag)
+        elif (batch_id + 1) % compact_every == 0:
+            tables.write_version(_delta_ops(spark, state_dir, "ops", tag, ops), f"{state_dir}/ops_delta", tag)
+            tables.write_version(_delta_ops(spark, state_dir, "ids", tag, ids), f"{state_dir}/ids_delta", tag)
     finally:
         decoded.unpersist()
 
 
-def maintain_follow_graph(messages: DataFrame, state_dir: str, checkpoint: str, compact_every: int = 20):
+def maintain_follow_graph(
+    messages: DataFrame, state_dir: str, checkpoint: str, compact_every: int = 20, merge_every: int = 10
+):
     """A ``DataStreamWriter`` that folds each micro-batch into the graph state.
 
     Start it with the trigger of your choice, e.g.
@@ -214,7 +251,7 @@ def maintain_follow_graph(messages: DataFrame, state_dir: str, checkpoint: str,
     and reruns an unfinished batch under its old id.
     """
     return messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda batch, batch_id: apply_batch(batch, batch_id, state_dir, compact_every)
+        lambda batch, batch_id: apply_batch(batch, batch_id, state_dir, compact_every, merge_every)
     )
 
 
