@@ -231,3 +231,31 @@ def coverage(seeds: DataFrame, ranked: DataFrame, min_candidates: int = 2) -> Da
         "max_overlap",
         F.when(F.col("candidates") > 0, F.col("total") / F.col("candidates")).alias("mean_overlap"),
     )
+
+
+def candidate_exposure(ranked: DataFrame, min_candidates: int = 2) -> DataFrame:
+    """How often each candidate is recommended, to see whether a few hosts take most slots.
+
+    ``(candidate_uid, lists, served_lists, rank_one, best_rank, mean_rank,
+    max_overlap)``: ``lists`` counts the seeds whose list holds the candidate,
+    ``served_lists`` those lists long enough to be published, ``rank_one`` the
+    lists it heads. ``ranked`` is one row per seed and candidate with its rank.
+
+    The list length is a window per seed over at most k rows, on data already
+    partitioned by seed. The count per candidate is combined per task before
+    its shuffle, so a candidate in a third of all lists sends one row per task.
+    """
+    length = F.count(F.lit(1)).over(Window.partitionBy("uid"))
+    rows = ranked.select("uid", "candidate_uid", "rank", "overlap", length.alias("n"))
+    served = F.count_if(F.col("n") >= F.lit(min_candidates))
+    return rows.groupBy("candidate_uid").agg(
+        F.count(F.lit(1)).alias("lists"),
+        served.alias("served_lists"),
+        F.count_if(F.col("rank") == 1).alias("rank_one"),
+        F.min("rank").alias("best_rank"),
+        F.sum("rank").alias("rank_sum"),
+        F.max("overlap").alias("max_overlap"),
+    ).select(
+        "candidate_uid", "lists", "served_lists", "rank_one", "best_rank",
+        (F.col("rank_sum") / F.col("lists")).alias("mean_rank"), "max_overlap",
+    )

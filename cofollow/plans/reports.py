@@ -7,6 +7,8 @@
   this week's publish did not rewrite them, with their age.
 - ``recommendation_coverage``: how many active hosts get a list of each length
   this week, to see what the overlap threshold and the list minimum cut.
+- ``candidate_exposure``: how many of this week's lists each candidate is in,
+  and at which ranks, to see whether a few popular hosts fill most lists.
 - ``rating_grade_drift``: weekly counts of each grade text per level band over
   the rating window, to catch grades the substring rules let through.
 """
@@ -52,6 +54,11 @@ def recommendation_coverage(spark: SparkSession, root: str, run_date: str | None
     return rec.coverage(rec.active_seeds(users, wh.since_ms), ranked)
 
 
+def candidate_exposure(spark: SparkSession, root: str, run_date: str | None = None) -> DataFrame:
+    wh = Warehouse(spark, root, run_date=run_date)
+    return rec.candidate_exposure(rec.recommend(wh.users(), wh.follows(), wh.since_ms).drop("shard"))
+
+
 def rating_grade_drift(spark: SparkSession, root: str, run_date: str | None = None, days: int = 30) -> DataFrame:
     """Over the same window and the same repeated-line removal as the weekly flags."""
     from cofollow.plans.ingest import rating_window

@@ -52,3 +52,11 @@ def test_grade_drift_bands_weeks_and_odd_grades(spark):
         (None, "15+", "S", 1, 1, True, True, True),
     ]
     assert got == sorted(expected, key=repr)
+
+
+def test_candidate_exposure_of_the_hand_graph(spark):
+    users, follows = hand_graph(spark)
+    out = rec.candidate_exposure(rec.recommend(users, follows, since_ms=1000))
+    got = sorted(tuple(r) for r in out.collect())
+    # h2 is listed by h1, h3 and h7 (heading the last two); h3 by h1, h2 and h7; h2's and h3's own lists are too short to serve.
+    assert got == [("h2", 3, 2, 2, 1, 4 / 3, 3), ("h3", 3, 2, 2, 1, 4 / 3, 4)]
