@@ -17,6 +17,11 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split a skewed join partition even when a later step then needs a shuffle of its own. The
+    # recommendation removes repeated edges right after joining them with their followed user's
+    # role, on the join's partitioning; without this, the partition of a host followed from
+    # everywhere is never split. The extra shuffle is paid only when skew is measured.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 

@@ -138,3 +138,40 @@ def test_one_job_per_shard_gives_the_same_rows(spark, sf001, out_dir):
     together = rows(weekly.recommend_for_seeds(spark, sf001, out_dir=out_dir + "/a", shards=[0, 1, 2]))
     apart = rows(weekly.recommend_for_seeds(spark, sf001, out_dir=out_dir + "/b", shards=[0, 1, 2], one_job_per_shard=True))
     assert together == apart and {r[0] for r in together} <= {0, 1, 2}
+
+
+def test_popular_host_partition_is_split(spark):
+    from cofollow.session import JOB_SETTINGS
+
+    hosts = [(f"h{i}", 2000, 10, 1) for i in range(10)]
+    fans = [(f"f{i}", 2000, None, None) for i in range(3000)]
+    users = spark.createDataFrame(hosts + fans, USERS)
+    # Every fan follows h0, so h0's partition of the role join holds most edges.
+    follows = spark.createDataFrame(
+        [(f"f{i}", "h0") for i in range(3000)] + [(f"f{i}", f"h{1 + i % 9}") for i in range(0, 3000, 10)], FOLLOWS
+    )
+    settings = dict(JOB_SETTINGS)
+    settings.update({
+        "spark.sql.shuffle.partitions": "16",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    })
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        edges = rec._fan_edges(users, follows, 1000, 4, None)
+        got = edges.collect()
+        plan = edges._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert "SortMergeJoin(skew=true)" in plan
+    assert len(got) == 3300 and len({(r.follower_uid, r.followee_uid) for r in got}) == 3300
