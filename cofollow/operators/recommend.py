@@ -127,6 +127,11 @@ def co_follow_paths(
     if materialize:
         checkpoint_root(users.sparkSession)
         edges = edges.checkpoint()
+    return _paths_of(edges)
+
+
+def _paths_of(edges: DataFrame) -> DataFrame:
+    """The self-join of fan edges on the fan: one row per seed, fan and other candidate."""
     s = edges.where(F.col("is_seed")).select(
         F.col("follower_uid").alias("fan_uid"), F.col("followee_uid").alias("uid"), "shard"
     )
@@ -259,3 +264,43 @@ def candidate_exposure(ranked: DataFrame, min_candidates: int = 2) -> DataFrame:
         "candidate_uid", "lists", "served_lists", "rank_one", "best_rank",
         (F.col("rank_sum") / F.col("lists")).alias("mean_rank"), "max_overlap",
     )
+
+
+def shard_balance(
+    users: DataFrame,
+    follows: DataFrame,
+    since_ms: int,
+    seeds: DataFrame,
+    min_level: int = DEFAULT_MIN_LEVEL,
+    num: int = DEFAULT_THRESHOLD,
+) -> DataFrame:
+    """Work per seed shard: ``(shard, seeds, fan_edges, paths, pairs, pairs_above)``.
+
+    ``seeds`` has ``uid`` and ``shard``. ``fan_edges`` counts the distinct
+    edges from active fans into the shard's seeds, ``paths`` the co-follow
+    paths of those seeds (the rows the self-join produces), ``pairs`` the
+    distinct seed and candidate pairs and ``pairs_above`` those with overlap
+    above ``num``. A shard far above the others holds a popular host's fans.
+
+    The fan edges are checkpointed and read by both the edge count and the
+    self-join; the paths are counted through the per-pair overlaps, which are
+    combined per task, so no path is shuffled. Each count is at most one row
+    per shard before the shards are joined.
+    """
+    edges = _fan_edges(users, follows, since_ms, min_level, seeds)
+    checkpoint_root(users.sparkSession)
+    edges = edges.checkpoint()
+    per_seed = seeds.groupBy(F.col("shard").cast("int").alias("shard")).agg(F.count_distinct("uid").alias("seeds"))
+    per_edge = edges.where(F.col("is_seed")).groupBy("shard").agg(F.count(F.lit(1)).alias("fan_edges"))
+    pairs = overlap_counts(_paths_of(edges))
+    per_pair = pairs.groupBy("shard").agg(
+        F.sum("overlap").alias("paths"),
+        F.count(F.lit(1)).alias("pairs"),
+        F.count_if(F.col("overlap") > F.lit(num)).alias("pairs_above"),
+    )
+    out = per_seed.join(per_edge, "shard", "left").join(per_pair, "shard", "left")
+    return out.select(
+        "shard",
+        "seeds",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("fan_edges", "paths", "pairs", "pairs_above")],
+    )

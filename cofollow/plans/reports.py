@@ -9,6 +9,8 @@
   this week, to see what the overlap threshold and the list minimum cut.
 - ``candidate_exposure``: how many of this week's lists each candidate is in,
   and at which ranks, to see whether a few popular hosts fill most lists.
+- ``seed_shard_balance``: seeds, fan edges, co-follow paths and pairs per seed
+  shard, to see whether one shard carries a popular host's work.
 - ``rating_grade_drift``: weekly counts of each grade text per level band over
   the rating window, to catch grades the substring rules let through.
 """
@@ -23,7 +25,7 @@ from cofollow.operators import ratings as rating_ops
 from cofollow.operators import recommend as rec
 from cofollow.operators import serving
 from cofollow.plans.warehouse import Warehouse
-from cofollow.sources import ratings, topic
+from cofollow.sources import lists, ratings, topic
 
 
 def follow_graph_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -59,6 +61,14 @@ def candidate_exposure(spark: SparkSession, root: str, run_date: str | None = No
     return rec.candidate_exposure(rec.recommend(wh.users(), wh.follows(), wh.since_ms).drop("shard"))
 
 
+def seed_shard_balance(spark: SparkSession, root: str, run_date: str | None = None, n: int = 20) -> DataFrame:
+    """Over the week's seeds split into ``n`` shards the way the sharded recommendation splits them."""
+    wh = Warehouse(spark, root, run_date=run_date)
+    users = wh.users()
+    seeds = rec.active_seeds(users, wh.since_ms).select("uid", lists.shard_of("uid", n).alias("shard"))
+    return rec.shard_balance(users, wh.follows(), wh.since_ms, seeds)
+
+
 def rating_grade_drift(spark: SparkSession, root: str, run_date: str | None = None, days: int = 30) -> DataFrame:
     """Over the same window and the same repeated-line removal as the weekly flags."""
     from cofollow.plans.ingest import rating_window

@@ -60,3 +60,28 @@ def test_candidate_exposure_of_the_hand_graph(spark):
     got = sorted(tuple(r) for r in out.collect())
     # h2 is listed by h1, h3 and h7 (heading the last two); h3 by h1, h2 and h7; h2's and h3's own lists are too short to serve.
     assert got == [("h2", 3, 2, 2, 1, 4 / 3, 3), ("h3", 3, 2, 2, 1, 4 / 3, 4)]
+
+
+def test_seed_shards_add_up_to_the_whole(spark, sf001, out_dir):
+    from cofollow.plans import reports, weekly
+    from cofollow.plans.warehouse import Warehouse
+
+    balance = reports.seed_shard_balance(spark, sf001, n=20).collect()
+    assert len({r.shard for r in balance}) == len(balance) <= 20
+    total = {c: sum(r[c] for r in balance) for c in ("seeds", "fan_edges", "paths", "pairs", "pairs_above")}
+    wh = Warehouse(spark, sf001)
+    users, follows = wh.users(), wh.follows()
+    paths = rec.co_follow_paths(users, follows, wh.since_ms)
+    pairs = rec.overlap_counts(paths)
+    assert total == {
+        "seeds": rec.active_seeds(users, wh.since_ms).count(),
+        "fan_edges": rec._fan_edges(users, follows, wh.since_ms, 4, None).where("is_seed").count(),
+        "paths": paths.count(),
+        "pairs": pairs.count(),
+        "pairs_above": rec.overlap_threshold(pairs).count(),
+    }
+    # One shard on its own gives the same counts as in the whole run.
+    top = max(balance, key=lambda r: r.paths)
+    seeds = weekly.shard_seeds(spark, sf001, out_dir=out_dir)
+    alone = rec.co_follow_paths(users, follows, wh.since_ms, seeds=seeds.where(f"shard = {top.shard}"))
+    assert alone.count() == top.paths
