@@ -41,10 +41,24 @@ def upsert_activity(users: DataFrame, activity: DataFrame, keep_latest: bool = F
     return joined.select("uid", last.alias("last_active_ms"), "level", "flag")
 
 
+# Orders (updated_at, level) as one number: microseconds * 10^10 + (level + 2^31). The level
+# term lies in [0, 2^32), below 10^10, and any timestamp's microseconds fit in a long, so the
+# value fits decimal(30, 0) and orders exactly as the pair does.
+_LEVEL_SPAN = 10**10
+_LEVEL_SHIFT = 2**31
+
+
 def latest_level_updates(updates: DataFrame) -> DataFrame:
-    """One update per uid: the latest ``updated_at``, ties to the higher level."""
-    best = F.max(F.struct(F.col("updated_at"), F.col("level")))
-    return updates.groupBy("uid").agg(best.alias("best")).select("uid", F.col("best.level").alias("new_level"))
+    """One update per uid: the latest ``updated_at``, ties to the higher level.
+
+    The maximum is taken over one decimal rather than a struct, which Spark
+    can combine in a hash aggregate instead of sorting every update by uid.
+    """
+    micros = F.unix_micros(F.col("updated_at")).cast("decimal(30,0)")
+    packed = micros * F.lit(_LEVEL_SPAN).cast("decimal(11,0)") + (F.col("level").cast("bigint") + F.lit(_LEVEL_SHIFT))
+    best = updates.groupBy("uid").agg(F.max(packed.cast("decimal(30,0)")).alias("best"))
+    level = F.pmod(F.col("best"), F.lit(_LEVEL_SPAN).cast("decimal(11,0)")) - F.lit(_LEVEL_SHIFT)
+    return best.select("uid", level.cast("int").alias("new_level"))
 
 
 def upsert_levels(users: DataFrame, updates: DataFrame) -> DataFrame:

@@ -102,3 +102,22 @@ def test_every_row_accepted_or_rejected(spark, data_root, folder):
     relation = decoded.where(F.col("type").isin(topic.FOLLOW_TYPE, topic.UNFOLLOW_TYPE)).count()
     undecodable = records - skipped - decoded.count()
     assert counts.get("follow", 0) == undecodable + (relation - routed)
+
+
+def test_latest_level_update_at_the_edges_of_time_and_level(spark):
+    import datetime as dt
+
+    from cofollow.operators.users import latest_level_updates
+
+    rows = [
+        ("a", 5, dt.datetime(2026, 1, 1, 10)), ("a", 7, dt.datetime(2026, 1, 1, 9)),
+        ("b", -3, dt.datetime(1960, 1, 1)), ("b", 2147483647, dt.datetime(1960, 1, 1)),
+        ("c", -2147483648, dt.datetime(9999, 12, 31, 23, 59, 59)), ("c", 0, dt.datetime(1, 1, 1)),
+        ("d", 1, dt.datetime(2026, 1, 1)), ("d", -1, dt.datetime(2026, 1, 1)),
+        ("e", 3, dt.datetime(2026, 1, 1, 0, 0, 0, 1)), ("e", 9, dt.datetime(2026, 1, 1)),
+    ]
+    out = latest_level_updates(spark.createDataFrame(rows, "uid string, level int, updated_at timestamp"))
+    assert sorted(tuple(r) for r in out.collect()) == [
+        ("a", 5), ("b", 2147483647), ("c", -2147483648), ("d", 1), ("e", 3),
+    ]
+    assert "SortAggregate" not in out._jdf.queryExecution().executedPlan().toString()
