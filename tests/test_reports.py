@@ -1,10 +1,13 @@
-"""Coverage of the weekly lists and grade drift, on hand-made rows."""
+"""Reports: coverage, exposure, shard balance and grade drift on hand-made rows, random graphs and the test tables."""
 
 import datetime as dt
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from cofollow.operators import ratings as R
 from cofollow.operators import recommend as rec
-from test_recommend import hand_graph
+from test_recommend import FOLLOWS, USERS, brute_force, hand_graph, ids
 
 # 2026-01-05 00:00:00 UTC, a Monday.
 MONDAY = 1767571200
@@ -85,3 +88,55 @@ def test_seed_shards_add_up_to_the_whole(spark, sf001, out_dir):
     seeds = weekly.shard_seeds(spark, sf001, out_dir=out_dir)
     alone = rec.co_follow_paths(users, follows, wh.since_ms, seeds=seeds.where(f"shard = {top.shard}"))
     assert alone.count() == top.paths
+
+
+def expected_coverage(user_rows, ranked, since, level):
+    seeds = {u for u, t, lv, _ in user_rows if t is not None and t >= since and lv is not None and lv >= level}
+    per_seed = {}
+    for a, _, overlap, _ in ranked:
+        per_seed.setdefault(a, []).append(overlap)
+    groups = {}
+    for a in seeds:
+        groups.setdefault(len(per_seed.get(a, [])), []).append(per_seed.get(a, []))
+    out = []
+    for n, lists in groups.items():
+        flat = [o for lst in lists for o in lst]
+        out.append((n, len(lists), len(lists) / len(seeds), n >= 2, len(flat),
+                    min(flat) if flat else None, max(flat) if flat else None,
+                    sum(flat) / len(flat) if flat else None))
+    return sorted(out)
+
+
+def expected_exposure(ranked):
+    length = {}
+    for a, *_ in ranked:
+        length[a] = length.get(a, 0) + 1
+    by_cand = {}
+    for a, c, overlap, rank in ranked:
+        by_cand.setdefault(c, []).append((a, overlap, rank))
+    return sorted(
+        (c, len(v), sum(length[a] >= 2 for a, _, _ in v), sum(r == 1 for _, _, r in v),
+         min(r for _, _, r in v), sum(r for _, _, r in v) / len(v), max(o for _, o, _ in v))
+        for c, v in by_cand.items()
+    )
+
+
+@settings(max_examples=8, deadline=None)
+@given(
+    users=st.dictionaries(ids, st.tuples(st.one_of(st.none(), st.integers(0, 3)),
+                                         st.one_of(st.none(), st.integers(2, 6)),
+                                         st.one_of(st.none(), st.integers(0, 1))), max_size=10),
+    follows=st.lists(st.tuples(ids, ids), max_size=45),
+    num=st.integers(0, 1),
+    k=st.integers(1, 3),
+)
+def test_reports_match_brute_force(spark, users, follows, num, k):
+    user_rows = [(u, t, lv, fl) for u, (t, lv, fl) in users.items()]
+    u = spark.createDataFrame(user_rows, USERS)
+    f = spark.createDataFrame(follows, FOLLOWS)
+    ranked = rec.recommend(u, f, since_ms=2, min_level=4, num=num, k=k, materialize=False)
+    expected = brute_force(user_rows, follows, 2, 4, num, k)
+    coverage = sorted(tuple(r) for r in rec.coverage(rec.active_seeds(u, 2), ranked).collect())
+    assert coverage == expected_coverage(user_rows, expected, 2, 4)
+    exposure = sorted(tuple(r) for r in rec.candidate_exposure(ranked).collect())
+    assert exposure == expected_exposure(expected)
