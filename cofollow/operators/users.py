@@ -69,6 +69,24 @@ def upsert_levels(users: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def upsert_day(users: DataFrame, activity: DataFrame, updates: DataFrame) -> DataFrame:
+    """A day's activity and level updates applied in one join; same result as one after the other.
+
+    Each batch is reduced to one row per uid and the two are joined with each
+    other first, which is cheap; the users table is then joined, shuffled and
+    written once instead of once per step.
+    """
+    act = activity.groupBy("uid").agg(F.max("active_ms").alias("new_ms"))
+    batch = act.join(latest_level_updates(updates), "uid", "full")
+    joined = users.join(batch, "uid", "full")
+    return joined.select(
+        "uid",
+        F.coalesce(F.col("new_ms"), F.col("last_active_ms")).alias("last_active_ms"),
+        F.coalesce(F.col("new_level"), F.col("level")).alias("level"),
+        "flag",
+    )
+
+
 def reset_flags(users: DataFrame) -> DataFrame:
     """Flag 1 becomes 0; any other flag, NULL included, stays."""
     return users.withColumn("flag", F.when(F.col("flag") == 1, F.lit(0)).otherwise(F.col("flag")))

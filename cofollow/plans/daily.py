@@ -81,8 +81,19 @@ def daily_levels(spark: SparkSession, root: str, run_date: str | None = None, da
 
 
 def refresh_day(wh: Warehouse, day: str) -> DataFrame:
-    apply_activity_day(wh, day)
-    return apply_levels_day(wh, day)
+    """Activity then levels of one day, applied in one join and written as the level step's version.
+
+    Keyed updates of different columns commute, so one pass over the users
+    gives what the two steps give one after the other, with one shuffle and one
+    write of the users table instead of two.
+    """
+    version = f"{day}-{LEVEL_STEP}"
+    quarantine_activity(wh, [day])
+    quarantine_levels(wh, [day])
+    act = activity.ingest_activity(daily_logs.scan_day(wh.table("activity_lines"), day=day))
+    lines = daily_logs.scan_day(wh.table("level_lines"), day=day)
+    changed = levels.changed_levels(levels.valid_level_updates(lines), dates.epoch_ms(dates.parse_day(day)))
+    return _write_users(wh, user_ops.upsert_day(_users_before(wh, version), act, changed), version)
 
 
 def daily_refresh(spark: SparkSession, root: str, run_date: str | None = None, out_dir: str | None = None) -> DataFrame:

@@ -121,3 +121,33 @@ def test_latest_level_update_at_the_edges_of_time_and_level(spark):
         ("a", 5), ("b", 2147483647), ("c", -2147483648), ("d", 1), ("e", 3),
     ]
     assert "SortAggregate" not in out._jdf.queryExecution().executedPlan().toString()
+
+
+def test_one_pass_day_equals_activity_then_levels(spark, sf001):
+    import datetime as dt
+
+    from cofollow.operators.users import upsert_day
+
+    users = spark.createDataFrame(
+        [("a", 1, 3, 1), ("b", None, None, 0), ("c", 5, 7, None)], "uid string, last_active_ms bigint, level int, flag int"
+    )
+    act = spark.createDataFrame([("a", 9), ("a", 4), ("n1", 2), ("both", 3)], "uid string, active_ms bigint")
+    lev = spark.createDataFrame(
+        [("c", 2, dt.datetime(2026, 1, 1)), ("n2", 5, dt.datetime(2026, 1, 1)), ("both", 8, dt.datetime(2026, 1, 2)),
+         ("both", 9, dt.datetime(2026, 1, 1))],
+        "uid string, level int, updated_at timestamp",
+    )
+
+    def rows(df):
+        return sorted(tuple(r) for r in df.collect())
+
+    assert rows(upsert_day(users, act, lev)) == rows(upsert_levels(upsert_activity(users, act), lev)) == [
+        ("a", 9, 3, 1), ("b", None, None, 0), ("both", 3, 8, None), ("c", 5, 2, None),
+        ("n1", 2, None, None), ("n2", None, 5, None),
+    ]
+    # The same on the whole test tables, every day at once.
+    t = lambda name: spark.read.parquet(f"{sf001}/{name}.parquet")
+    stored = t("graph_users").select("uid", "last_active_ms", "level", "flag")
+    a = activity.ingest_activity(t("activity_lines"))
+    v = levels.valid_level_updates(t("level_lines"))
+    assert rows(upsert_day(stored, a, v)) == rows(upsert_levels(upsert_activity(stored, a), v))
