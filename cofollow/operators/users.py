@@ -51,8 +51,10 @@ _LEVEL_SHIFT = 2**31
 def latest_level_updates(updates: DataFrame) -> DataFrame:
     """One update per uid: the latest ``updated_at``, ties to the higher level.
 
-    The maximum is taken over one decimal rather than a struct, which Spark
-    can combine in a hash aggregate instead of sorting every update by uid.
+    Every update has a time and a level (the level reader rejects lines
+    lacking either). The maximum is taken over one decimal rather than a
+    struct, which Spark can combine in a hash aggregate instead of sorting
+    every update by uid.
     """
     micros = F.unix_micros(F.col("updated_at")).cast("decimal(30,0)")
     packed = micros * F.lit(_LEVEL_SPAN).cast("decimal(11,0)") + (F.col("level").cast("bigint") + F.lit(_LEVEL_SHIFT))
