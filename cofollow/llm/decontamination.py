@@ -24,12 +24,11 @@ GRAM_WORDS = 6
 BROADCAST_FINGERPRINTS = 1_000_000
 
 _BREAKS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def _words(lowered: Column) -> Column:
-    return F.filter(F.split(lowered, _BREAKS), lambda w: w != "")
+    return F.array_remove(F.split(lowered, _BREAKS), "")
 
 
 def _exact_words(text: str) -> Column:
@@ -130,7 +129,7 @@ def contamination_report(spark: SparkSession, root: str) -> DataFrame:
     items = F.array_sort(F.coalesce("items", F.array().cast("array<string>")))
     n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
     return (
-        docs.select("doc_id", F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long").alias("n_words"))
+        docs.select("doc_id", F.size(_loose_words("text")).cast("long").alias("n_words"))
         .join(matches, "doc_id", "left")
         .select(
             "doc_id", "n_words", n_hit.alias("n_hit"), F.size(items).cast("long").alias("n_items"),

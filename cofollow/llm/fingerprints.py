@@ -23,7 +23,7 @@ def fingerprint_texts(df: DataFrame, text: str, out: str = "fingerprint") -> Dat
     equal fingerprints. Columns that already have one of the two names are replaced.
     """
     words = f"{out}_split"
-    split = df.withColumn(words, F.filter(F.split(F.coalesce(text, F.lit("")), r"\s+"), lambda w: w != ""))
+    split = df.withColumn(words, F.array_remove(F.split(F.coalesce(text, F.lit("")), r"\s+"), ""))
     marked = with_fingerprint(split, words, GRAM_WORDS, WINDOW_GRAMS, out)
     short = F.size(words).between(1, GRAM_WORDS - 1)
     return (
