@@ -48,6 +48,8 @@ def arc_records(name: str, content: bytes) -> Iterator[dict]:
         else:
             record = dict(zip(fields, parts))
             head, _, payload = block.partition(b"\r\n\r\n") if block.startswith(b"HTTP/") else (b"", b"", block)
+            if not head:
+                head = f"HTTP/1.1 200 OK\r\nContent-Type: {record['type']}\r\nContent-Length: {len(payload)}".encode()
             when = datetime.strptime(record["date"][:14].ljust(14, "0"), "%Y%m%d%H%M%S").replace(tzinfo=timezone.utc)
             yield {
                 "record_id": f"<urn:uuid:{uuid5(NAMESPACE_URL, f'{name}#{at}')}>",
@@ -130,7 +132,7 @@ def read_warc(spark, path: str, http_header: str) -> DataFrame:
     """Read WARC files back: ``record_id, record_type, refers_to, payload_bytes, payload_digest, header``.
 
     ``header`` is the HTTP header named. The digest of a response is computed from its payload; a
-    revisit's length and digest are the ones its headers declare.
+    revisit's length and digest are the ones its headers declare, so the length is null without one.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,10 +140,10 @@ def read_warc(spark, path: str, http_header: str) -> DataFrame:
             for content in batch.column(0).to_pylist():
                 rows = []
                 for warc, http, payload in warc_records(gzip.decompress(content)):
-                    revisit = warc["warc-type"] == "revisit"
+                    revisit, declared = warc["warc-type"] == "revisit", http.get("content-length")
                     rows.append((
                         warc["warc-record-id"], warc["warc-type"], warc.get("warc-refers-to"),
-                        int(http["content-length"]) if revisit else len(payload),
+                        (int(declared) if declared else None) if revisit else len(payload),
                         warc["warc-payload-digest"].removeprefix("sha1:") if revisit else b32encode(sha1(payload).digest()).decode(),
                         http.get(http_header.lower()),
                     ))
