@@ -45,11 +45,15 @@ def day_start_ms(day: str | Column) -> Column:
 def normalize_epochs(df: DataFrame, raw: str, out: str, fmt: str = DATETIME_FORMAT) -> DataFrame:
     """Format a column of epoch text: more than 11 characters is milliseconds, else seconds.
 
-    Fractions of a second are dropped, not rounded.
+    Fractions of a second are dropped, not rounded. A time outside the years 1 to 9999 gives NULL.
     """
     text = _col(raw).cast("string")
     number = text.try_cast("bigint")
-    instant = F.when(F.length(text) > 11, F.timestamp_millis(number)).otherwise(F.timestamp_seconds(number))
+    millis = F.length(text) > 11
+    first, last = -62_135_596_800, 253_402_300_799
+    instant = F.when(millis & number.between(first * 1000, last * 1000 + 999), F.timestamp_millis(number)).when(
+        ~millis & number.between(first, last), F.timestamp_seconds(number)
+    )
     return df.withColumn(out, F.date_format(instant, fmt))
 
 

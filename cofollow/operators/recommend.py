@@ -42,6 +42,9 @@ DEFAULT_MIN_LEVEL = 4
 DEFAULT_THRESHOLD = 2
 DEFAULT_TOP_K = 30
 
+# Co-follow paths of one fan that one part of the self-join makes.
+PATHS_PER_PART = 1_000_000
+
 
 def _active(since_ms: int):
     return F.col("last_active_ms") >= F.lit(since_ms)
@@ -130,15 +133,34 @@ def co_follow_paths(
     return _paths_of(edges)
 
 
+def _busy_fans(edges: DataFrame) -> DataFrame:
+    """``(fan_uid, parts)`` of fans with more than ``PATHS_PER_PART`` paths.
+
+    Such a fan has few edges but one path per seed and candidate it follows, so Spark, which splits
+    partitions by their bytes, would leave all of its paths to one task.
+    """
+    paths = F.sum(F.col("is_seed").cast("long")) * F.sum(F.col("is_cand").cast("long"))
+    return edges.groupBy(F.col("follower_uid").alias("fan_uid")).agg(
+        F.ceil(paths / PATHS_PER_PART).alias("parts")
+    ).where("parts > 1")
+
+
 def _paths_of(edges: DataFrame) -> DataFrame:
-    """The self-join of fan edges on the fan: one row per seed, fan and other candidate."""
+    """The self-join of fan edges on the fan: one row per seed, fan and other candidate.
+
+    A busy fan's seeds are dealt to several parts, and its candidates are copied to each.
+    """
     s = edges.where(F.col("is_seed")).select(
         F.col("follower_uid").alias("fan_uid"), F.col("followee_uid").alias("uid"), "shard"
     )
     c = edges.where(F.col("is_cand")).select(
         F.col("follower_uid").alias("fan_uid"), F.col("followee_uid").alias("candidate_uid")
     )
-    return s.join(c, "fan_uid").where(F.col("candidate_uid") != F.col("uid")).select(
+    busy = _busy_fans(edges)
+    parts = F.coalesce("parts", F.lit(1))
+    s = s.join(busy, "fan_uid", "left").withColumn("part", F.pmod(F.xxhash64("uid"), parts)).drop("parts")
+    c = c.join(busy, "fan_uid", "left").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))).drop("parts")
+    return s.join(c, ["fan_uid", "part"]).where(F.col("candidate_uid") != F.col("uid")).select(
         "uid", "fan_uid", "candidate_uid", "shard"
     )
 

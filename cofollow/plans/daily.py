@@ -21,29 +21,35 @@ from cofollow.sources.rejects import quarantine_by_day
 
 ACTIVITY_STEP = "1"
 LEVEL_STEP = "2"
+RESET_STEP = "2-reset"
 
 
 def users_dir(wh: Warehouse) -> str:
     return wh.path("users")
 
 
-def _users_before(wh: Warehouse, version: str) -> DataFrame:
-    return tables.read_latest(wh.spark, users_dir(wh), base=wh.users(), below=version, schema=user_ops.USER_SCHEMA)
-
-
 def _write_users(wh: Warehouse, df: DataFrame, version: str) -> DataFrame:
     path = tables.write_version(user_ops.users_frame(df), users_dir(wh), version)
     return tables.read_version(wh.spark, path, user_ops.USER_SCHEMA)
 
 
+def _require_days(wh: Warehouse, table: str, days: list[str], allow_missing: bool) -> list[str]:
+    """The days that have a folder; fails if one has none, unless ``allow_missing``."""
+    present = {r[0] for r in wh.table(table).where(F.col("day").isin(days)).select("day").distinct().collect()}
+    missing = [d for d in days if d not in present]
+    if missing and not allow_missing:
+        raise FileNotFoundError(f"{table} has no lines for {', '.join(missing)}; pass allow_missing=True to go on without")
+    return [d for d in days if d in present]
+
+
 def quarantine_activity(wh: Warehouse, days: list[str]) -> None:
     lines = wh.table("activity_lines").where(F.col("day").isin(days))
-    quarantine_by_day(activity.activity_rejects(lines), wh.path("quarantine/activity"))
+    quarantine_by_day(activity.activity_rejects(lines), wh.path("quarantine/activity"), days)
 
 
 def quarantine_levels(wh: Warehouse, days: list[str]) -> None:
     lines = wh.table("level_lines").where(F.col("day").isin(days))
-    quarantine_by_day(levels.level_rejects(lines), wh.path("quarantine/level"))
+    quarantine_by_day(levels.level_rejects(lines), wh.path("quarantine/level"), days)
 
 
 def apply_activity_day(wh: Warehouse, day: str, keep_latest: bool = False, quarantine: bool = True) -> DataFrame:
@@ -52,7 +58,7 @@ def apply_activity_day(wh: Warehouse, day: str, keep_latest: bool = False, quara
     if quarantine:
         quarantine_activity(wh, [day])
     lines = daily_logs.scan_day(wh.table("activity_lines"), day=day)
-    new = user_ops.upsert_activity(_users_before(wh, version), activity.ingest_activity(lines), keep_latest)
+    new = user_ops.upsert_activity(wh.users_before(version), activity.ingest_activity(lines), keep_latest)
     return _write_users(wh, new, version)
 
 
@@ -63,24 +69,29 @@ def apply_levels_day(wh: Warehouse, day: str, quarantine: bool = True) -> DataFr
         quarantine_levels(wh, [day])
     lines = daily_logs.scan_day(wh.table("level_lines"), day=day)
     changed = levels.changed_levels(levels.valid_level_updates(lines), dates.epoch_ms(dates.parse_day(day)))
-    new = user_ops.upsert_levels(_users_before(wh, version), changed)
+    new = user_ops.upsert_levels(wh.users_before(version), changed)
     return _write_users(wh, new, version)
 
 
 def daily_activity(spark: SparkSession, root: str, run_date: str | None = None, day: str | None = None,
-                   out_dir: str | None = None) -> DataFrame:
-    """Apply the day before the run date (or a backfill ``day``) of activity to the users."""
+                   out_dir: str | None = None, allow_missing: bool = False) -> DataFrame:
+    """Apply the day before the run date (or a backfill ``day``) of activity to the users.
+
+    Fails if that day has no lines, unless ``allow_missing``; so do the other daily jobs.
+    """
     wh = Warehouse(spark, root, out_dir=out_dir, run_date=run_date)
+    _require_days(wh, "activity_lines", [day or wh.day], allow_missing)
     return apply_activity_day(wh, day or wh.day)
 
 
 def daily_levels(spark: SparkSession, root: str, run_date: str | None = None, day: str | None = None,
-                 out_dir: str | None = None) -> DataFrame:
+                 out_dir: str | None = None, allow_missing: bool = False) -> DataFrame:
     wh = Warehouse(spark, root, out_dir=out_dir, run_date=run_date)
+    _require_days(wh, "level_lines", [day or wh.day], allow_missing)
     return apply_levels_day(wh, day or wh.day)
 
 
-def refresh_day(wh: Warehouse, day: str) -> DataFrame:
+def refresh_day(wh: Warehouse, day: str, allow_missing: bool = False) -> DataFrame:
     """Activity then levels of one day, applied in one join and written as the level step's version.
 
     Keyed updates of different columns commute, so one pass over the users
@@ -88,18 +99,21 @@ def refresh_day(wh: Warehouse, day: str) -> DataFrame:
     write of the users table instead of two.
     """
     version = f"{day}-{LEVEL_STEP}"
+    for table in ("activity_lines", "level_lines"):
+        _require_days(wh, table, [day], allow_missing)
     quarantine_activity(wh, [day])
     quarantine_levels(wh, [day])
     act = activity.ingest_activity(daily_logs.scan_day(wh.table("activity_lines"), day=day))
     lines = daily_logs.scan_day(wh.table("level_lines"), day=day)
     changed = levels.changed_levels(levels.valid_level_updates(lines), dates.epoch_ms(dates.parse_day(day)))
-    return _write_users(wh, user_ops.upsert_day(_users_before(wh, version), act, changed), version)
+    return _write_users(wh, user_ops.upsert_day(wh.users_before(version), act, changed), version)
 
 
-def daily_refresh(spark: SparkSession, root: str, run_date: str | None = None, out_dir: str | None = None) -> DataFrame:
+def daily_refresh(spark: SparkSession, root: str, run_date: str | None = None, out_dir: str | None = None,
+                  allow_missing: bool = False) -> DataFrame:
     """Both daily jobs for one day, activity then levels: the users the weekly jobs read."""
     wh = Warehouse(spark, root, out_dir=out_dir, run_date=run_date)
-    return refresh_day(wh, wh.day)
+    return refresh_day(wh, wh.day, allow_missing)
 
 
 def _days_between(first: str, last: str) -> list[str]:
@@ -110,14 +124,14 @@ def _days_between(first: str, last: str) -> list[str]:
 
 
 def backfill_activity(spark: SparkSession, root: str, first_day: str = None, last_day: str = None,
-                      out_dir: str | None = None) -> DataFrame:
+                      out_dir: str | None = None, allow_missing: bool = False) -> DataFrame:
     """Apply every activity day from ``first_day`` to ``last_day`` in order, one version per day.
 
     Defaults to every day folder present. A user's time comes from the latest
     day on which it has a valid line, even when an earlier value was larger.
     """
     wh = Warehouse(spark, root, out_dir=out_dir)
-    days = _backfill_days(wh, "activity_lines", first_day, last_day)
+    days = _backfill_days(wh, "activity_lines", first_day, last_day, allow_missing)
     quarantine_activity(wh, days)
     result = None
     for day in days:
@@ -126,14 +140,14 @@ def backfill_activity(spark: SparkSession, root: str, first_day: str = None, las
 
 
 def backfill_activity_keep_latest(spark: SparkSession, root: str, first_day: str = None, last_day: str = None,
-                                  out_dir: str | None = None) -> DataFrame:
+                                  out_dir: str | None = None, allow_missing: bool = False) -> DataFrame:
     """Apply the activity days so that no last-active time moves backwards.
 
     Keeping the larger value is order-independent and idempotent, so all days
     are applied in one upsert and written as one version.
     """
     wh = Warehouse(spark, root, out_dir=out_dir)
-    days = _backfill_days(wh, "activity_lines", first_day, last_day)
+    days = _backfill_days(wh, "activity_lines", first_day, last_day, allow_missing)
     lines = wh.table("activity_lines").where(F.col("day").isin(days))
     quarantine_activity(wh, days)
     new = user_ops.upsert_activity(wh.users(), activity.ingest_activity(lines), keep_latest=True)
@@ -141,10 +155,10 @@ def backfill_activity_keep_latest(spark: SparkSession, root: str, first_day: str
 
 
 def backfill_levels(spark: SparkSession, root: str, first_day: str = None, last_day: str = None,
-                    out_dir: str | None = None) -> DataFrame:
+                    out_dir: str | None = None, allow_missing: bool = False) -> DataFrame:
     """Apply level snapshots day by day, each with its own midnight filter."""
     wh = Warehouse(spark, root, out_dir=out_dir)
-    days = _backfill_days(wh, "level_lines", first_day, last_day)
+    days = _backfill_days(wh, "level_lines", first_day, last_day, allow_missing)
     quarantine_levels(wh, days)
     result = None
     for day in days:
@@ -152,12 +166,13 @@ def backfill_levels(spark: SparkSession, root: str, first_day: str = None, last_
     return result if result is not None else wh.users()
 
 
-def _backfill_days(wh: Warehouse, table: str, first_day: str | None, last_day: str | None) -> list[str]:
+def _backfill_days(wh: Warehouse, table: str, first_day: str | None, last_day: str | None,
+                   allow_missing: bool) -> list[str]:
     if first_day is None or last_day is None:
         present = sorted(r[0] for r in wh.table(table).select("day").distinct().collect())
         first_day = first_day or present[0]
         last_day = last_day or present[-1]
-    return _days_between(first_day, last_day)
+    return _require_days(wh, table, _days_between(first_day, last_day), allow_missing)
 
 
 # Keyed updates over the whole logs, for inspection and repair.
@@ -194,7 +209,7 @@ def flag_audit(spark: SparkSession, root: str) -> DataFrame:
 def clean_flags(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Reset every flag 1 to 0, write the users as a new version, and fail unless none is left."""
     wh = Warehouse(spark, root, out_dir=out_dir)
-    version = f"{dates.day_label(wh.run_date)}-0-reset"
-    written = _write_users(wh, user_ops.reset_flags(wh.users()), version)
+    version = f"{wh.day}-{RESET_STEP}"
+    written = _write_users(wh, user_ops.reset_flags(wh.users_before(version)), version)
     user_ops.assert_no_flags(written)
     return written

@@ -52,7 +52,7 @@ def rebuild_follow_graph(spark: SparkSession, root: str, out_dir: str | None = N
     quarantine(topic.rejects_of(decoded), wh.path("quarantine/follow"))
     events = topic.events_of(decoded)
     version = f"{wh.day}-0-graph"
-    tables.write_version(users_frame(ensure_op(wh.users(), graph_ops.follow_event_ids(events))), wh.path("users"), version)
+    tables.write_version(users_frame(ensure_op(wh.users_before(version), graph_ops.follow_event_ids(events))), wh.path("users"), version)
     edges = graph_ops.apply_edge_ops(wh.follows(), graph_ops.last_edge_op(events))
     return spark.read.parquet(tables.write_version(edges, wh.path("follows"), version))
 
@@ -71,7 +71,7 @@ def catch_up_follow_graph(wh: Warehouse, compact_every: int = 20) -> tuple[DataF
     state = wh.path("follow_graph")
     writer = stream.maintain_follow_graph(messages, state, wh.path("checkpoints/follow_graph"), compact_every)
     stream.run_until_caught_up(writer)
-    return stream.current_edges(wh.spark, state, wh.follows()), stream.current_users(wh.spark, state, wh.users())
+    return stream.current_edges(wh.spark, state, wh.follows()), stream.current_users(wh.spark, state, wh.users_before(f"{wh.day}-0-graph"))
 
 
 def maintain_follow_graph(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

@@ -122,5 +122,5 @@ def import_recommendations(spark: SparkSession, root: str) -> DataFrame:
     return lists.import_recommendations(Warehouse(spark, root).table("list_lines"))
 
 
-def merge_shards(spark: SparkSession, root: str, n_shards: int = 20) -> DataFrame:
-    return lists.merge_shards(Warehouse(spark, root).table("list_lines"), n_shards)
+def merge_shards(spark: SparkSession, root: str) -> DataFrame:
+    return lists.merge_shards(Warehouse(spark, root).table("list_lines"))

@@ -23,7 +23,9 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cofollow import tables
 from cofollow.functions import dates
+from cofollow.operators.users import USER_SCHEMA
 from cofollow.session import configure, new_run_dir
 
 # Hour of the run date at which the weekly lists are published (UTC).
@@ -83,9 +85,11 @@ class Warehouse:
         return _dt.datetime(d.year, d.month, d.day, PUBLISH_HOUR, tzinfo=_dt.timezone.utc)
 
     def users(self) -> DataFrame:
-        from cofollow.operators.users import USER_SCHEMA
-
         return self.spark.read.schema(USER_SCHEMA).parquet(f"{self.root}/graph_users.parquet")
 
+    def users_before(self, version: str) -> DataFrame:
+        """The newest users version written below ``version`` in the output folder, else the stored users."""
+        return tables.read_latest(self.spark, self.path("users"), base=self.users(), below=version, schema=USER_SCHEMA)
+
     def follows(self) -> DataFrame:
         return self.table("graph_follows").select("follower_uid", "followee_uid")

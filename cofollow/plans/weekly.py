@@ -67,13 +67,17 @@ def set_flags(spark: SparkSession, root: str, run_date: str | None = None) -> Da
     return set_op(users, rating_ops.qualified_hosts(_history(wh), users))
 
 
-def refresh_flags(wh: Warehouse, users: DataFrame) -> DataFrame:
-    """Reset and set the flags in one write of a new users version; returns it read back."""
+def refresh_flags(wh: Warehouse) -> DataFrame:
+    """Reset and set the flags in one write of a new users version; returns it read back.
+
+    The version sorts after the daily steps of the day before the run date, whose users it starts
+    from, and before those of the next day, which start from it.
+    """
     from cofollow.plans.ingest import rating_window
 
     quarantine(ratings.rating_rejects(rating_window(wh)), wh.path(f"quarantine/rating/run={dates.day_label(wh.run_date)}"))
-    refreshed = rating_ops.refresh_flags(users, _history(wh))
-    version = f"{dates.day_label(wh.run_date)}-{FLAGS_STEP}"
+    version = f"{wh.day}-{FLAGS_STEP}"
+    refreshed = rating_ops.refresh_flags(wh.users_before(version), _history(wh))
     path = tables.write_version(users_frame(refreshed), wh.path("users"), version)
     return tables.read_version(wh.spark, path, USER_SCHEMA)
 
@@ -81,7 +85,7 @@ def refresh_flags(wh: Warehouse, users: DataFrame) -> DataFrame:
 def weekly_flags(spark: SparkSession, root: str, run_date: str | None = None, out_dir: str | None = None) -> DataFrame:
     """Weekly flag refresh over the stored users; fails when a rating day is missing."""
     wh = Warehouse(spark, root, out_dir=out_dir, run_date=run_date)
-    return refresh_flags(wh, wh.users())
+    return refresh_flags(wh)
 
 
 # Recommendation.
@@ -190,32 +194,38 @@ def recommend_for_seeds(spark: SparkSession, root: str, run_date: str | None = N
                         shards: list[int] | None = None, n: int = 20, one_job_per_shard: bool = False) -> DataFrame:
     """Two steps: write seed shards, then lists for the shards' seeds, used as given.
 
-    ``shards`` limits step 2 to those shards; their output folders are replaced
-    and the others are left alone. By default all selected shards run as one
+    ``shards`` limits step 2 to those shards; their output folders are replaced,
+    also when they get no rows, and the others are left alone. Such a rerun reuses the window's
+    finished seed files; a run over all shards selects the seeds anew. By default all selected shards run as one
     job: each seed's rows depend only on that seed, so one plan over all seeds
     gives the same rows as one plan per shard without scanning the edges once
     per shard. ``one_job_per_shard`` runs them one after another instead, for
     clusters where a long job is likely to lose executors.
     """
     wh = Warehouse(spark, root, out_dir=out_dir, run_date=run_date)
-    seeds_path = wh.path("seeds")
-    if not tables.path_exists(spark, seeds_path):
+    seeds_path = wh.path(f"seeds/window={wh.window_label}")
+    if shards is None or not tables.path_exists(spark, f"{seeds_path}/_SUCCESS"):
         lists.shard_seeds(rec.active_seeds(wh.users(), wh.since_ms), seeds_path, n)
     selected = list(range(n)) if shards is None else list(shards)
     groups = [[s] for s in selected] if one_job_per_shard else [shards]
-    ranked_path = wh.path("shard_recommendations")
+    ranked_path = wh.path(f"shard_recommendations/window={wh.window_label}")
+    lists_path = wh.path(f"shard_lists/window={wh.window_label}")
+    columns = "uid string, candidate_uid string, overlap long, rank int"
+    tables.empty_partitions(spark, ranked_path, "shard", selected, columns)
+    tables.empty_partitions(spark, lists_path, "shard", selected, "line string", "text")
     for group in groups:
         seeds = lists.read_seed_shards(spark, seeds_path, group)
         ranked = rec.recommend(wh.users(), wh.follows(), wh.since_ms, seeds=seeds)
         (
-            ranked.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            ranked.select("uid", "candidate_uid", F.col("overlap").cast("long"), F.col("rank").cast("int"), "shard")
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("shard").parquet(ranked_path)
         )
-        rows = spark.read.parquet(ranked_path)
+        rows = spark.read.schema(f"{columns}, shard int").parquet(ranked_path)
         if group is not None:
             rows = rows.where(F.col("shard").isin(list(group)))
-        lists.export_sharded(rec.recommendation_lists(rows), wh.path("shard_lists"))
-    rows = spark.read.parquet(ranked_path)
+        lists.export_sharded(rec.recommendation_lists(rows), lists_path)
+    rows = spark.read.schema(f"{columns}, shard int").parquet(ranked_path)
     if shards is not None:
         rows = rows.where(F.col("shard").isin(list(shards)))
     return rows.select("shard", "uid", "candidate_uid", "overlap", "rank")
@@ -224,7 +234,7 @@ def recommend_for_seeds(spark: SparkSession, root: str, run_date: str | None = N
 def weekly_recommend(spark: SparkSession, root: str, run_date: str | None = None, out_dir: str | None = None) -> DataFrame:
     """Refresh the flags, write the users, then recommend on the refreshed users."""
     wh = Warehouse(spark, root, out_dir=out_dir, run_date=run_date)
-    users = refresh_flags(wh, wh.users())
+    users = refresh_flags(wh)
     return recommend_and_export(wh, users, wh.follows())
 
 
@@ -261,8 +271,7 @@ def weekly_publish(spark: SparkSession, root: str, run_date: str | None = None,
 def _imported_lists(wh: Warehouse, merge: bool = True) -> DataFrame:
     """Exported list lines as one publishable list per uid; rejects quarantined.
 
-    With ``merge`` the lines are the union of the shard files 0 to 19, as the
-    loader reads them. A uid with several publishable lines takes the highest
+    With ``merge`` the lines are the union of all shard files. A uid with several publishable lines takes the highest
     shard, then the greatest line text.
     """
     lines = wh.table("list_lines")
@@ -302,7 +311,7 @@ def weekly_refresh(spark: SparkSession, root: str, run_date: str | None = None,
     wh = Warehouse(spark, root, out_dir=out_dir, run_date=run_date)
     edges, users = catch_up_follow_graph(wh)
     tables.write_version(users_frame(users), wh.path("users"), f"{wh.day}-0-graph")
-    refreshed = refresh_day(wh, wh.day)
-    flagged = refresh_flags(wh, refreshed)
+    refresh_day(wh, wh.day)
+    flagged = refresh_flags(wh)
     ranked = recommend_and_export(wh, flagged, edges)
     return publish(wh, rec.recommendation_lists(ranked), wh.table("served_lists"), client_factory)

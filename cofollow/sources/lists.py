@@ -92,9 +92,9 @@ def list_rejects(lines: DataFrame) -> DataFrame:
     )
 
 
-def merge_shards(lines: DataFrame, n_shards: int = 20) -> DataFrame:
+def merge_shards(lines: DataFrame) -> DataFrame:
     """All shards' lines as one input, repeats kept (a union, not a set)."""
-    return lines.where(F.col("shard").between(0, n_shards - 1)).select("shard", "line")
+    return lines.where(F.col("shard").isNotNull()).select("shard", "line")
 
 
 def shard_of(uid, n: int = 20):
@@ -116,7 +116,7 @@ def shard_seeds(seeds: DataFrame, path: str, n: int = 20) -> str:
 
 def read_seed_shards(spark: SparkSession, path: str, shards: list[int] | None = None) -> DataFrame:
     """Seeds read back as ``(uid, shard)``; ``shards`` limits the read to those folders."""
-    df = spark.read.text(path)
+    df = spark.read.schema("value string, shard int").text(path)
     if shards is not None:
         df = df.where(F.col("shard").isin(list(shards)))
     return df.select(F.col("value").alias("uid"), F.col("shard").cast("int").alias("shard"))

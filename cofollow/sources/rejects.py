@@ -16,6 +16,7 @@ from cofollow.sources.levels import level_rejects
 from cofollow.sources.lists import list_rejects
 from cofollow.sources.ratings import rating_rejects
 from cofollow.sources.topic import topic_rejects
+from cofollow.tables import empty_partitions
 
 
 def rejected_records(
@@ -47,11 +48,12 @@ def quarantine(rejects: DataFrame, path: str) -> str:
     return path
 
 
-def quarantine_by_day(rejects: DataFrame, path: str) -> str:
-    """Write rejects under ``path/day=<day>``; only the days present are replaced.
+def quarantine_by_day(rejects: DataFrame, path: str, days: list[str]) -> str:
+    """Write the rejects of ``days`` under ``path/day=<day>``, replacing only these days' folders.
 
-    Several days go out in one job, and rerunning one day replaces only its folder.
+    Several days go out in one job. A day that has no rejects any more is emptied.
     """
+    empty_partitions(rejects.sparkSession, path, "day", days, "source string, line string, reason string")
     (
         rejects.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -54,6 +54,7 @@ def read_topic_stream(
     max_files_per_trigger: int | None = None,
     min_partitions: int | None = None,
     max_offsets_per_trigger: int | None = None,
+    fail_on_data_loss: bool = True,
 ) -> DataFrame:
     """The topic as a stream of raw records with the ``MESSAGE_SCHEMA`` columns.
 
@@ -67,6 +68,9 @@ def read_topic_stream(
     session's shuffle partitions) makes Spark split large topic partitions into
     several offset ranges, so no task reads a hot partition alone.
     ``max_offsets_per_trigger`` bounds the size of one micro-batch.
+
+    The stream fails if the topic dropped records before they were read, since the graph would
+    miss their follows. ``fail_on_data_loss=False`` goes on with what is left.
     """
     if kafka_servers:
         if min_partitions is None:
@@ -76,7 +80,7 @@ def read_topic_stream(
             .option("kafka.bootstrap.servers", kafka_servers)
             .option("subscribe", topic)
             .option("startingOffsets", "earliest")
-            .option("failOnDataLoss", "false")
+            .option("failOnDataLoss", str(fail_on_data_loss).lower())
             .option("minPartitions", str(min_partitions))
         )
         if max_offsets_per_trigger:

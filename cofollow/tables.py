@@ -78,3 +78,15 @@ def read_latest(
             raise FileNotFoundError(f"no finished version in {table_dir}")
         return base
     return read_version(spark, version_path(table_dir, version), schema)
+
+
+def empty_partitions(spark: SparkSession, path: str, column: str, values: list, schema: str, source: str = "parquet") -> None:
+    """Replace existing partition folders of a table with empty ones.
+
+    A dynamic overwrite only replaces partitions that get rows. Emptying those a job answers for
+    beforehand keeps an earlier run's rows from staying when this run has none.
+    """
+    for value in values:
+        folder = f"{path}/{column}={value}"
+        if path_exists(spark, folder):
+            spark.createDataFrame([], schema).write.format(source).mode("overwrite").save(folder)
