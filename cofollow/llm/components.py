@@ -27,23 +27,30 @@ def _toward_least(edges: DataFrame, larger_only: bool) -> DataFrame:
     return moved.where("a > b").distinct()
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether each larger end has one edge and no node is both a larger and a smaller end."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("larger"), F.lit(0).alias("smaller")).unionAll(
+        edges.select("b", F.lit(0), F.lit(1))
+    )
+    per_node = ends.groupBy("node").agg(F.sum("larger").alias("larger"), F.max("smaller").alias("smaller"))
+    return per_node.where("larger + smaller > 1 and larger > 0").count() == 0
+
+
 def connected_components(edges: DataFrame, folder: str, name: str) -> DataFrame:
     """Label every node of ``edges(a, b)`` with the least node it can reach: ``(node, component)``.
 
-    Alternates two star-making steps until the edges no longer change; the number of rounds grows
-    with the logarithm of the longest path. Every round is written below ``folder``. Nodes without
-    an edge to another node, and edges with a null end, have no row.
+    Alternates two star-making steps until every component is a star around its least node; the
+    number of rounds grows with the logarithm of the longest path. Every round is written below
+    ``folder``. Nodes without an edge to another node, and edges with a null end, have no row.
     """
     current = saved(
         edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
         folder, f"{name}-0",
     )
-    before, step = None, 0
-    while True:
-        mark = current.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first()
-        if mark == before:
-            return current.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
-                current.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
-            )
-        before, step = mark, step + 1
+    step = 0
+    while not _are_stars(current):
+        step += 1
         current = saved(_toward_least(_toward_least(current, True), False), folder, f"{name}-{step}")
+    return current.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+        current.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    )
