@@ -1,37 +1,37 @@
 """JSON field extraction for log lines and topic payloads.
 
-Every field is read as text: a JSON string arrives exactly as written and a
-JSON number arrives as its digits, so 18-digit ids stay exact and quoted and
-unquoted numbers are treated alike. A corrupt-record column tells a truncated
-or non-object line apart from a line whose fields are merely absent.
+A line counts only if it is one complete JSON object: text after it, a second object or
+single-quoted names make it malformed. Fields are read as text: a JSON string arrives exactly as
+written and a JSON number as its digits, so 18-digit ids stay exact and quoted and unquoted numbers
+are treated alike. Fields that must be JSON strings can be asked for as such.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-CORRUPT = "_corrupt_record"
 
 # Text of a base-10 integer: digits after an optional minus sign.
 INTEGER_TEXT = r"^-?[0-9]+\z"
 
 
-def text_schema(fields: list[str]) -> T.StructType:
-    return T.StructType(
-        [T.StructField(name, T.StringType()) for name in fields]
-        + [T.StructField(CORRUPT, T.StringType())]
-    )
-
+def parse_fields(text: Column, fields: list[str], strings: tuple[str, ...] = ()) -> Column:
+    """Struct of the named top-level fields as text, or NULL if ``text`` is not one JSON object.
 
-def parse_fields(text: Column, fields: list[str]) -> Column:
-    """Struct of the named top-level fields, all as text, plus the corrupt marker.
+    Fields also named in ``strings`` are read with their JSON type; ``string_value`` gives their text.
 
-    The struct is NULL for a blank line; ``_corrupt_record`` holds the text when
-    it is not one complete JSON object.
+    The parser stops after the first complete value. The text is therefore parsed as the first of
+    two array elements, the second being null, which fails if anything follows the object.
     """
-    return F.from_json(text, text_schema(fields), {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+    columns = ", ".join(f"{name}: {'variant' if name in strings else 'string'}" for name in fields)
+    values = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<struct<{columns}>>", {"allowSingleQuotes": "false"})
+    # The lambda gives the parsed value a name, so that it is computed once.
+    return F.get(F.transform(F.array(values), lambda v: F.when((F.size(v) == 2) & F.get(v, 1).isNull(), F.get(v, 0))), 0)
+
+
+def string_value(field: Column) -> Column:
+    """The text of a field read with its JSON type, or NULL if it is not a JSON string."""
+    return F.when(F.schema_of_variant(field) == "STRING", F.try_variant_get(field, "$", "string"))
 
 
 def with_parsed(df: DataFrame, expr: Column, name: str, *keep: str) -> DataFrame:
@@ -46,8 +46,8 @@ def with_parsed(df: DataFrame, expr: Column, name: str, *keep: str) -> DataFrame
 
 
 def is_object(parsed: Column) -> Column:
-    """True when the parsed value is a complete JSON object."""
-    return parsed.isNotNull() & parsed[CORRUPT].isNull()
+    """True when the parsed text was one complete JSON object."""
+    return parsed.isNotNull()
 
 
 def integer_value(text: Column) -> Column:

@@ -326,3 +326,25 @@ def shard_balance(
         "seeds",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("fan_edges", "paths", "pairs", "pairs_above")],
     )
+
+
+def list_uptake(lists: DataFrame, edges: DataFrame, later_events: DataFrame) -> DataFrame:
+    """Per list position, the candidates shown, those already followed, and those followed later.
+
+    ``lists(uid, candidates)`` were shown when the graph had ``edges``. A candidate repeated in a
+    list counts at its first place. ``uptake`` is the share followed of those not yet followed.
+    """
+    pair = ["follower_uid", "followee_uid"]
+    shown = (
+        lists.select(F.col("uid").alias("follower_uid"), F.posexplode("candidates").alias("place", "followee_uid"))
+        .groupBy(*pair).agg((F.min("place") + 1).alias("position"))
+    )
+    later = later_events.where(F.col("op") == "follow").select(*pair).distinct().withColumn("later", F.lit(True))
+    old, new = F.col("before").isNotNull(), F.col("later").isNotNull()
+    counts = (
+        shown.join(edges.select(*pair, F.lit(True).alias("before")), pair, "left").join(later, pair, "left")
+        .groupBy("position")
+        .agg(F.count("*").alias("shown"), F.count_if(old).alias("already"), F.count_if(~old & new).alias("followed"))
+    )
+    open_to_follow = F.col("shown") - F.col("already")
+    return counts.withColumn("uptake", F.when(open_to_follow > 0, F.col("followed") / open_to_follow))

@@ -36,6 +36,8 @@ class StoreClient(Protocol):
 
     def replace_list(self, key: str, items: list[str], ttl_seconds: int) -> None: ...
 
+    def delete(self, key: str) -> None: ...
+
     def flush(self) -> None: ...
 
     def close(self) -> None: ...
@@ -61,7 +63,7 @@ def publish_entries(
     client_factory: Callable[[], StoreClient],
     batch_size: int = BATCH_SIZE,
 ) -> None:
-    """Send every entry through a client made on each executor task.
+    """Send every entry through a client made on each executor task; one without items deletes its key.
 
     The factory is pickled to the executors, so it should build the client (and
     its connection) when called, not capture an open one.
@@ -72,7 +74,10 @@ def publish_entries(
         try:
             pending = 0
             for row in rows:
-                client.replace_list(row["key"], list(row["items"]), int(row["ttl_seconds"]))
+                if row["items"] is None:
+                    client.delete(row["key"])
+                else:
+                    client.replace_list(row["key"], list(row["items"]), int(row["ttl_seconds"]))
                 pending += 1
                 if pending == batch_size:
                     client.flush()
@@ -100,6 +105,34 @@ def store_after_publish(snapshot: DataFrame, entries: DataFrame, publish_at: _dt
     return kept.unionByName(new)
 
 
+def prune_lists(
+    snapshot: DataFrame, eligible: DataFrame, at: _dt.datetime, prefix: str = KEY_PREFIX, min_items: int = 2
+) -> DataFrame:
+    """Live store rows with what pruning leaves of them: ``(key, items, expires_at, kept)``.
+
+    ``kept`` holds, in order, the items of a list under ``prefix`` that are uids of ``eligible``, or
+    NULL if fewer than ``min_items`` are left. Rows under other prefixes keep all items.
+    """
+    live = snapshot.where(F.col("expires_at") > F.timestamp_seconds(F.lit(int(at.timestamp()))))
+    row = ["key", "items", "expires_at"]
+    is_list = F.col("key").startswith(prefix)
+    allowed = eligible.select(F.col("uid").alias("item"), F.lit(True).alias("allowed")).distinct()
+    kept = F.transform(F.array_sort(F.collect_set(F.when(F.col("allowed"), F.struct("place", "item")))), lambda p: p["item"])
+    lists = (
+        live.where(is_list).select(*row, F.posexplode_outer("items").alias("place", "item"))
+        .join(allowed, "item", "left")
+        .groupBy(*row).agg(kept.alias("kept"))
+        .select(*row, F.when(F.size("kept") >= min_items, F.col("kept")).alias("kept"))
+    )
+    return live.where(~is_list).select(*row, F.col("items").alias("kept")).unionByName(lists)
+
+
+def pruning_entries(pruned: DataFrame, at: _dt.datetime) -> DataFrame:
+    """Entries for the keys that pruning changes or deletes; a changed list keeps its time of expiry."""
+    left = F.unix_seconds("expires_at") - F.lit(int(at.timestamp()))
+    return pruned.where(~F.col("kept").eqNullSafe(F.col("items"))).select("key", F.col("kept").alias("items"), left.alias("ttl_seconds"))
+
+
 class JsonLinesStoreClient:
     """A store client that writes each flushed batch as one JSON-lines file.
 
@@ -120,6 +153,9 @@ class JsonLinesStoreClient:
     def replace_list(self, key: str, items: list[str], ttl_seconds: int) -> None:
         self._batch.append({"key": key, "items": items, "ttl_seconds": ttl_seconds})
 
+    def delete(self, key: str) -> None:
+        self._batch.append({"key": key, "items": None})
+
     def flush(self) -> None:
         if not self._batch:
             return
@@ -143,8 +179,8 @@ def publish_actions(snapshot: DataFrame, entries: DataFrame, publish_at: _dt.dat
     """What a publish does to each key: ``(key, action)``.
 
     Actions: ``written`` (a new key), ``replaced`` (a live key rewritten),
-    ``kept`` (a live key not rewritten) and ``expired`` (gone by ``publish_at``,
-    rewritten or not).
+    ``kept`` (a live key not rewritten) and ``expired`` (gone by ``publish_at``
+    and not rewritten).
     """
     at = F.timestamp_seconds(F.lit(int(publish_at.timestamp())))
     old = snapshot.select("key", (F.col("expires_at") > at).alias("alive"))

@@ -51,10 +51,8 @@ def rebuild_follow_graph(spark: SparkSession, root: str, out_dir: str | None = N
     decoded = stage_topic(wh)
     quarantine(topic.rejects_of(decoded), wh.path("quarantine/follow"))
     events = topic.events_of(decoded)
-    version = f"{wh.day}-0-graph"
-    tables.write_version(users_frame(ensure_op(wh.users_before(version), graph_ops.follow_event_ids(events))), wh.path("users"), version)
-    edges = graph_ops.apply_edge_ops(wh.follows(), graph_ops.last_edge_op(events))
-    return spark.read.parquet(tables.write_version(edges, wh.path("follows"), version))
+    users = ensure_op(wh.users_before(f"{wh.day}-0-graph"), graph_ops.follow_event_ids(events))
+    return write_graph(wh, graph_ops.apply_edge_ops(wh.follows(), graph_ops.last_edge_op(events)), users)
 
 
 def stage_topic(wh: Warehouse) -> DataFrame:
@@ -74,10 +72,17 @@ def catch_up_follow_graph(wh: Warehouse, compact_every: int = 20) -> tuple[DataF
     return stream.current_edges(wh.spark, state, wh.follows()), stream.current_users(wh.spark, state, wh.users_before(f"{wh.day}-0-graph"))
 
 
+def write_graph(wh: Warehouse, edges: DataFrame, users: DataFrame) -> DataFrame:
+    """Write the graph as new versions, which the daily steps start from; returns the edges read back."""
+    version = f"{wh.day}-0-graph"
+    tables.write_version(users_frame(users), wh.path("users"), version)
+    return wh.spark.read.parquet(tables.write_version(edges, wh.path("follows"), version))
+
+
 def maintain_follow_graph(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Consume the topic as a stream from its earliest record; returns the edges afterwards."""
-    edges, _ = catch_up_follow_graph(Warehouse(spark, root, out_dir=out_dir))
-    return edges
+    """Consume the topic as a stream from its earliest record; write edges and users, return the edges."""
+    wh = Warehouse(spark, root, out_dir=out_dir)
+    return write_graph(wh, *catch_up_follow_graph(wh))
 
 
 def follow_stream(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

@@ -13,10 +13,15 @@
   shard, to see whether one shard carries a popular host's work.
 - ``rating_grade_drift``: weekly counts of each grade text per level band over
   the rating window, to catch grades the substring rules let through.
+- ``follow_stream_lag``: per topic partition, how far the follow graph is behind the topic.
+- ``list_uptake``: per list position, how many of last week's recommended hosts
+  were then followed, to judge the published lists.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +30,7 @@ from cofollow.operators import ratings as rating_ops
 from cofollow.operators import recommend as rec
 from cofollow.operators import serving
 from cofollow.plans.warehouse import Warehouse
+from cofollow.plans.weekly import imported_lists
 from cofollow.sources import lists, ratings, topic
 
 
@@ -77,3 +83,18 @@ def rating_grade_drift(spark: SparkSession, root: str, run_date: str | None = No
     lines = rating_ops.distinct_lines(rating_window(wh, days)).withColumn("day", F.lit(None).cast("string"))
     graded = ratings.valid_ratings(ratings.ingest_ratings(lines))
     return rating_ops.grade_drift(graded, wh.users())
+
+
+def follow_stream_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Newest record folded into the graph (``graph_commits``) against the newest in the topic."""
+    wh = Warehouse(spark, root)
+    return topic.stream_lag(wh.table("relation_messages"), wh.table("graph_commits"))
+
+
+def list_uptake(spark: SparkSession, root: str, run_date: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Follows that last week's lists led to, judged by the events since their publishing."""
+    wh = Warehouse(spark, root, out_dir=out_dir, run_date=run_date)
+    published = F.timestamp_seconds(F.lit(int((wh.publish_at - dt.timedelta(days=7)).timestamp())))
+    events = topic.follow_events(wh.table("relation_messages"))
+    edges = graph_ops.apply_edge_ops(wh.follows(), graph_ops.last_edge_op(events.where(F.col("msg_ts") < published)))
+    return rec.list_uptake(imported_lists(wh, merge=False), edges, events.where(F.col("msg_ts") >= published))

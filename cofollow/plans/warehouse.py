@@ -12,8 +12,9 @@ Outputs (new table versions, quarantined rejects, exported files, stream
 progress) go to a fresh folder under the cluster's checkpoint folder unless a
 folder is given.
 
-The run date defaults to the day after the newest activity folder, the day the
-daily and weekly jobs run for; give it explicitly to rerun or backfill.
+The run date defaults to the day after the newest folder of the activity or level log, the day
+the daily and weekly jobs run for; give it explicitly to rerun or backfill. If one of the two logs is
+late, the run date stays and the daily job that needs the missing day fails.
 """
 
 from __future__ import annotations
@@ -59,9 +60,10 @@ class Warehouse:
     @property
     def run_date(self) -> _dt.date:
         if self._run_date is None:
-            newest = self.table("activity_lines").agg(F.max("day")).first()[0]
+            logs = self.table("activity_lines").select("day").unionAll(self.table("level_lines").select("day"))
+            newest = logs.agg(F.max("day")).first()[0]
             if newest is None:
-                raise ValueError("no activity folder to derive the run date from; give run_date")
+                raise ValueError("no activity or level folder to derive the run date from; give run_date")
             self._run_date = dates.parse_day(newest) + _dt.timedelta(days=1)
         return self._run_date
 

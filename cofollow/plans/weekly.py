@@ -268,7 +268,7 @@ def weekly_publish(spark: SparkSession, root: str, run_date: str | None = None,
     return publish(wh, rec.recommendation_lists(ranked), wh.table("served_lists"), client_factory)
 
 
-def _imported_lists(wh: Warehouse, merge: bool = True) -> DataFrame:
+def imported_lists(wh: Warehouse, merge: bool = True) -> DataFrame:
     """Exported list lines as one publishable list per uid; rejects quarantined.
 
     With ``merge`` the lines are the union of all shard files. A uid with several publishable lines takes the highest
@@ -285,7 +285,7 @@ def _imported_lists(wh: Warehouse, merge: bool = True) -> DataFrame:
 def publish_lists(spark: SparkSession, root: str, client_factory=None) -> DataFrame:
     """Serving entries ``(key, items, ttl_seconds)`` for the exported lists of two or more."""
     wh = Warehouse(spark, root)
-    entries = serving.serving_entries(_imported_lists(wh, merge=False))
+    entries = serving.serving_entries(imported_lists(wh, merge=False))
     if client_factory is not None:
         serving.publish_entries(entries, client_factory, serving.BATCH_SIZE)
     return entries
@@ -294,7 +294,25 @@ def publish_lists(spark: SparkSession, root: str, client_factory=None) -> DataFr
 def load_lists_to_store(spark: SparkSession, root: str, out_dir: str | None = None, client_factory=None) -> DataFrame:
     """Loader: merge the shards' list files and load them; returns the store afterwards."""
     wh = Warehouse(spark, root, out_dir=out_dir)
-    return publish(wh, _imported_lists(wh), wh.table("served_lists"), client_factory)
+    return publish(wh, imported_lists(wh), wh.table("served_lists"), client_factory)
+
+
+def prune_served_lists(spark: SparkSession, root: str, run_date: str | None = None, out_dir: str | None = None,
+                       client_factory=None) -> DataFrame:
+    """Take hosts who may no longer be recommended out of the served lists; returns the store afterwards.
+
+    Lists left with fewer than two hosts are deleted, and no expiry changes. With ``client_factory``
+    the changed and deleted keys are sent to a live store first; a failed write fails the job.
+    """
+    wh = Warehouse(spark, root, out_dir=out_dir, run_date=run_date)
+    eligible = rec.eligible_candidates(wh.users(), wh.since_ms)
+    staged = wh.path("staged/pruned")
+    serving.prune_lists(wh.table("served_lists"), eligible, wh.publish_at).write.mode("overwrite").parquet(staged)
+    pruned = spark.read.parquet(staged)
+    if client_factory is not None:
+        serving.publish_entries(serving.pruning_entries(pruned, wh.publish_at), client_factory, serving.BATCH_SIZE)
+    after = pruned.where("kept is not null").select("key", F.col("kept").alias("items"), "expires_at")
+    return spark.read.parquet(tables.write_version(after, _store_dir(wh), f"{wh.publish_at:%Y%m%d%H%M%S}-pruned"))
 
 
 def weekly_refresh(spark: SparkSession, root: str, run_date: str | None = None, out_dir: str | None = None,
@@ -305,12 +323,11 @@ def weekly_refresh(spark: SparkSession, root: str, run_date: str | None = None,
     day before the run date, the flag refresh, the recommendation and the
     publishing, each writing its tables as new versions.
     """
-    from cofollow.plans.graph import catch_up_follow_graph
+    from cofollow.plans.graph import catch_up_follow_graph, write_graph
     from cofollow.plans.daily import refresh_day
 
     wh = Warehouse(spark, root, out_dir=out_dir, run_date=run_date)
-    edges, users = catch_up_follow_graph(wh)
-    tables.write_version(users_frame(users), wh.path("users"), f"{wh.day}-0-graph")
+    edges = write_graph(wh, *catch_up_follow_graph(wh))
     refresh_day(wh, wh.day)
     flagged = refresh_flags(wh)
     ranked = recommend_and_export(wh, flagged, edges)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cofollow.functions.jsonfields import is_object, non_empty, parse_fields, with_parsed
+from cofollow.functions.jsonfields import is_object, non_empty, parse_fields, string_value, with_parsed
 
 SOURCE = "follow"
 
@@ -60,9 +60,9 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         "msg_value",
     )
     payload = F.when(F.col("utf8"), F.col("msg_value").cast("string"))
-    decoded = with_parsed(flags, parse_fields(payload, ["type", "followeruid", "followuid"]), "j",
+    decoded = with_parsed(flags, parse_fields(payload, ["type", "followeruid", "followuid"], strings=("type",)), "j",
                           *POSITION, "skip", "utf8", "msg_value")
-    kind = F.col("j.type")
+    kind = string_value(F.col("j.type"))
     follower, followee = F.col("j.followeruid"), F.col("j.followuid")
     op = F.when(kind == F.lit(FOLLOW_TYPE), F.lit("follow")).when(kind == F.lit(UNFOLLOW_TYPE), F.lit("unfollow"))
     named = non_empty(follower) & non_empty(followee)
@@ -145,3 +145,23 @@ def follow_events(messages: DataFrame, dedupe: bool = False) -> DataFrame:
 def topic_rejects(messages: DataFrame) -> DataFrame:
     """Undecodable non-empty payloads, and relation events lacking an id, once per record."""
     return rejects_of(decode_messages(messages))
+
+
+def stream_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
+    """Per topic partition, the newest folded record, the newest record and the records between.
+
+    ``commits(msg_partition, msg_offset)`` names the records up to which the graph was written. A
+    lower offset written later is a replay and takes nothing back. Redelivered records count once.
+    """
+    folded = commits.groupBy("msg_partition").agg(F.max("msg_offset").alias("folded_offset"))
+    is_folded = F.coalesce(F.col("msg_offset") <= F.col("folded_offset"), F.lit(False))
+    return (
+        messages.select(*POSITION).join(folded, "msg_partition", "left")
+        .groupBy("msg_partition", "folded_offset")
+        .agg(
+            F.max(F.when(is_folded, F.col("msg_ts"))).alias("folded_ts"),
+            F.max("msg_offset").alias("newest_offset"),
+            F.max("msg_ts").alias("newest_ts"),
+            F.count_distinct(F.when(~is_folded, F.col("msg_offset"))).alias("records_behind"),
+        )
+    )

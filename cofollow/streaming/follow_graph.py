@@ -126,12 +126,8 @@ def write_follow_events(events_stream: DataFrame, messages_stream: DataFrame | N
     return source.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
 
 
-def _batch_paths(spark: SparkSession, folder: str, after: str | None = None) -> list[str]:
-    return [
-        f"{folder}/batch={b}"
-        for b in tables.list_versions(spark, folder, prefix="batch=")
-        if after is None or b > after
-    ]
+def _batch_paths(spark: SparkSession, folder: str, after: str | None = None, below: str | None = None) -> list[str]:
+    return [f"{folder}/batch={b}" for b in tables.list_versions(spark, folder, "batch=", after, below)]
 
 
 def read_follow_events(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -166,16 +162,12 @@ def _state_paths(spark: SparkSession, state_dir: str, kind: str, below: str | No
     (or a set of ids), a folder covered twice changes nothing.
     """
 
-    def ok(v: str) -> bool:
-        return below is None or v < below
-
     base = tables.latest_version(spark, f"{state_dir}/{kind}_base", below)
     paths = [tables.version_path(f"{state_dir}/{kind}_base", base)] if base is not None else []
-    deltas = [v for v in tables.list_versions(spark, f"{state_dir}/{kind}_delta") if ok(v) and (base is None or v > base)]
+    deltas = tables.list_versions(spark, f"{state_dir}/{kind}_delta", after=base, below=below)
     paths += [tables.version_path(f"{state_dir}/{kind}_delta", v) for v in deltas]
     mark = max([v for v in [base] + deltas if v is not None], default=None)
-    paths += [p for p in _batch_paths(spark, f"{state_dir}/{kind}", after=mark) if ok(p.rsplit("=", 1)[1])]
-    return paths
+    return paths + _batch_paths(spark, f"{state_dir}/{kind}", after=mark, below=below)
 
 
 def _edge_ops(spark: SparkSession, state_dir: str, below: str | None = None, extra: DataFrame | None = None) -> DataFrame | None:
@@ -201,13 +193,9 @@ def _event_ids(spark: SparkSession, state_dir: str, below: str | None = None, ex
 
 def _delta_ops(spark: SparkSession, state_dir: str, kind: str, below: str, extra: DataFrame) -> DataFrame:
     """Fold of the batches after the newest base or delta below ``below``, plus ``extra``."""
-    marks = [
-        v
-        for v in tables.list_versions(spark, f"{state_dir}/{kind}_base") + tables.list_versions(spark, f"{state_dir}/{kind}_delta")
-        if v < below
-    ]
-    after = max(marks, default=None)
-    paths = [p for p in _batch_paths(spark, f"{state_dir}/{kind}", after=after) if p.rsplit("=", 1)[1] < below]
+    folded = [tables.latest_version(spark, f"{state_dir}/{kind}_{fold}", below) for fold in ("base", "delta")]
+    after = max((v for v in folded if v is not None), default=None)
+    paths = _batch_paths(spark, f"{state_dir}/{kind}", after=after, below=below)
     parts = ([spark.read.parquet(*paths)] if paths else []) + [extra]
     union = reduce(DataFrame.unionByName, parts)
     return last_edge_op(union) if kind == "ops" else union.distinct()

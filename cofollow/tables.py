@@ -22,18 +22,25 @@ def _fs_and_path(spark: SparkSession, path: str):
     return fs, hpath, jvm
 
 
-def list_versions(spark: SparkSession, table_dir: str, prefix: str = "v=") -> list[str]:
-    """Finished versions of a table, oldest first."""
+def list_versions(
+    spark: SparkSession, table_dir: str, prefix: str = "v=", after: str | None = None, below: str | None = None
+) -> list[str]:
+    """Finished versions of a table after one version and below another, oldest first.
+
+    Only versions in that range are checked for completeness, each with a call to the file system.
+    """
     fs, hpath, jvm = _fs_and_path(spark, table_dir)
     if not fs.exists(hpath):
         return []
     found = []
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix):
+        version = name[len(prefix):]
+        wanted = (after is None or version > after) and (below is None or version < below)
+        if status.isDirectory() and name.startswith(prefix) and wanted:
             done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
             if fs.exists(done):
-                found.append(name[len(prefix):])
+                found.append(version)
     return sorted(found)
 
 
@@ -54,7 +61,7 @@ def write_version(df: DataFrame, table_dir: str, version: str) -> str:
 
 
 def latest_version(spark: SparkSession, table_dir: str, below: str | None = None) -> str | None:
-    versions = [v for v in list_versions(spark, table_dir) if below is None or v < below]
+    versions = list_versions(spark, table_dir, below=below)
     return versions[-1] if versions else None
 
 

@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = [
     "relation_messages", "activity_lines", "rating_lines", "level_lines",
-    "graph_users", "graph_follows", "list_lines", "served_lists",
+    "graph_users", "graph_follows", "graph_commits", "list_lines", "served_lists",
 ]
 
 

@@ -151,3 +151,23 @@ def test_one_pass_day_equals_activity_then_levels(spark, sf001):
     a = activity.ingest_activity(t("activity_lines"))
     v = levels.valid_level_updates(t("level_lines"))
     assert rows(upsert_day(stored, a, v)) == rows(upsert_levels(upsert_activity(stored, a), v))
+
+
+def test_only_one_complete_object_counts(spark):
+    # Made-up lines for the test, all deliberately malformed but the first.
+    good = '{"uid":"u1","UnixtimeStamp":"100"}'
+    bad = [f"{good} garbage", good + good, f"{good},{good}", f"{good}]", "{'uid':'u1','UnixtimeStamp':'100'}", f"[{good}]",
+           '{"uid":12,"UnixtimeStamp":"5"}', '{"uid":true,"UnixtimeStamp":"5"}', '{"uid":{"a":1},"UnixtimeStamp":"5"}', "null", "5"]
+    lines = spark.createDataFrame([("20260131", x) for x in [good, *bad]], LINES)
+    assert [(r.uid, r.active_ms) for r in activity.ingest_activity(lines).collect()] == [("u1", 100)]
+    assert sorted(r.line for r in activity.activity_rejects(lines).collect()) == sorted(bad)
+
+
+def test_ids_keep_every_digit_and_types_are_strings(spark):
+    # Made-up topic payloads for the test.
+    payloads = ['{"type":"user_relation_follow","followeruid":123456789012345678,"followuid":"0"}', '{"type":5,"followeruid":null}']
+    rows = [(0, i, "t", None, None, bytearray(p, "utf-8")) for i, p in enumerate(payloads)]
+    events = topic.ingest_follow_events(spark.createDataFrame(rows, topic.MESSAGE_SCHEMA)).orderBy("msg_offset").collect()
+    assert [(r.type, r.follower_uid, r.followee_uid) for r in events] == [
+        ("user_relation_follow", "123456789012345678", "0"), (None, None, None),
+    ]

@@ -140,3 +140,25 @@ def test_reports_match_brute_force(spark, users, follows, num, k):
     assert coverage == expected_coverage(user_rows, expected, 2, 4)
     exposure = sorted(tuple(r) for r in rec.candidate_exposure(ranked).collect())
     assert exposure == expected_exposure(expected)
+
+
+def test_uptake_by_hand(spark):
+    from cofollow.operators.recommend import list_uptake
+
+    lists = spark.createDataFrame([("a", ["x", "y", "x"]), ("b", ["y", "z"])], "uid string, candidates array<string>")
+    pairs = "follower_uid string, followee_uid string"
+    later = spark.createDataFrame([("a", "x", "follow"), ("a", "x", "unfollow"), ("a", "y", "follow"), ("b", "z", "unfollow")], pairs + ", op string")
+    out = list_uptake(lists, spark.createDataFrame([("a", "y"), ("b", "y")], pairs), later).orderBy("position").collect()
+    assert [tuple(r) for r in out] == [(1, 2, 1, 1, 1.0), (2, 2, 1, 0, 0.0)]
+
+
+def test_lag_by_hand(spark):
+    from datetime import datetime
+
+    from cofollow.sources.topic import stream_lag
+
+    t = [datetime(2026, 1, d) for d in range(1, 6)]
+    messages = spark.createDataFrame([(0, 1, t[3]), (0, 2, t[1]), (0, 5, t[2]), (0, 5, t[2]), (1, 7, t[4])], "msg_partition int, msg_offset long, msg_ts timestamp")
+    commits = spark.createDataFrame([(0, 2), (0, 1), (9, 4)], "msg_partition int, msg_offset long")
+    out = stream_lag(messages, commits).orderBy("msg_partition").collect()
+    assert [tuple(r) for r in out] == [(0, 2, t[3], 5, t[3], 1), (1, None, None, 7, t[4], 1)]
