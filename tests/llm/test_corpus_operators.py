@@ -171,6 +171,24 @@ def test_license_lines(spark):
     assert sorted(got) == [(1, "Apache-2.0", 1), (4, "CC-BY-NC-4.0", 0)]
 
 
+def test_license_notices_inside_paragraphs_and_across_lines(spark):
+    full = dict(licenses.full_texts())
+    texts = {
+        1: ("All rights reserved by the authors. Released under the MIT License.", ["MIT"]),
+        2: (f"{prose(1, 9)}\nThis work is licensed under the GNU General Public\nLicense, version 3. {prose(2, 9)}", ["GPL-3.0"]),
+        3: ('Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with it.', ["Apache-2.0"]),
+        4: (f"{prose(3, 50)}\n{full['ISC']}\n{prose(4, 50)}\n{full['GPL-2.0']}", ["ISC", "GPL-2.0"]),
+        5: ("Licensed under CC BY 4.0\n" * 2000, ["CC-BY-4.0"] * 2000),
+        6: (full["AGPL-3.0"], ["AGPL-3.0"]),
+        7: ("Licensed under CC", []), 8: ("BY 4.0", []),
+    }
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in texts.items()], "doc_id long, text string").coalesce(1)
+    got = {i: [] for i in texts}
+    for r in sorted(licenses.license_notices(docs).collect(), key=lambda r: r.line):
+        got[r.doc_id].append(r.license)
+    assert got == {i: names for i, (_, names) in texts.items()}
+
+
 def test_mixing_reaches_the_rates(spark):
     docs = spark.range(20_000).select(
         F.col("id").alias("doc_id"), F.lit("t").alias("text"), F.when(F.col("id") % 10 == 0, "small").when(F.col("id") % 10 > 1, "large").alias("source"), F.lit(9).alias("copy")
