@@ -130,6 +130,25 @@ def test_personal_data_equals_plain_patterns_and_is_redacted(spark, folder):
     assert got[6].clean == "é😀 mail [EMAIL] 😀"
 
 
+def test_loosely_written_personal_data_is_found(spark, folder):
+    # Made-up addresses and numbers. Most documents hold loose ones, which must not count as wrong.
+    loose = {"email": ["ann.lee (at) mail{}.org", "bob [at] host{} [dot] net", "eve at host{} dot com"], "phone": ["(415) 555-01{}", "030 5550 01{}", "415-555-01{}"],
+             "card": ["4111.1111.1111.1111"], "ip": ["192[.]0[.]2[.]{}"]}
+    wrong = ["order no. 41555501{}", "on 2024-03-{} we", "version 10.20.300.4{}", "4111.1111.1111.11{}"]
+    rows, want = [], {}
+    for i in range(400):
+        kind = ["email", "phone", "phone", "card", "ip"][i % 5]
+        value = loose[kind][i % len(loose[kind])].format(10 + i % 18)
+        rows.append((i, f"{prose(i, 9)} {value} {prose(i + 900, 9)}"))
+        want[i] = [(kind, value)]
+    for i in range(400, 500):
+        rows.append((i, f"{prose(i, 9)} {wrong[i % 4].format(12 + i % 16)} {prose(i, 5)}"))
+        want[i] = []
+    rows += [(i, f"{prose(i, 9)} x{i}@mail.org {prose(i, 4)} +1 (415) 555-0{i} {prose(i, 4)} 4111 1111 1111 1111 {prose(i, 3)} 192.0.2.7") for i in range(500, 600)]
+    found = personal_data.personal_spans(spark.createDataFrame(rows, "doc_id long, text string"), folder).where("doc_id < 500")
+    assert {r.doc_id: [(s.kind, s.value) for s in r.spans] for r in found.collect()} == want
+
+
 def test_chats_survive_the_round_trip(spark):
     vocabulary = chat_format.default_vocabulary()
     # Made-up turns; some try to close a turn or to look like an escape.
