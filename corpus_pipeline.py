@@ -20,17 +20,31 @@ def accept_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return quality.quality_scores(docs, model).where(F.col("quality_score") >= quality.ACCEPTED).select(docs.columns)
 
 
+def with_row_key(docs: DataFrame, folder: str) -> DataFrame:
+    """Number the rows in ``row_key``, as a doc_id can be missing or repeated; written, so that the numbers stay."""
+    return saved(docs.withColumn("row_key", F.monotonically_increasing_id()), folder, "rows")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least doc_id of each group of near duplicates."""
-    groups = near_duplicates.near_duplicates(docs, start_run(spark, "pipeline-near-duplicates"))
-    return docs.join(groups.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near duplicates: the one with the least doc_id, if any has one."""
+    folder = start_run(spark, "pipeline-near-duplicates")
+    rows = with_row_key(docs, folder)
+    groups = near_duplicates.near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text"), folder)
+    kept = (
+        rows.select("row_key", "doc_id").join(groups.select(F.col("doc_id").alias("row_key"), "component_id"), "row_key")
+        .groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first"))
+    )
+    return rows.join(kept.select("first.row_key"), "row_key", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that repeat a passage of the benchmark."""
+    """Drop rows that repeat a passage of the benchmark."""
     folder = start_run(spark, "pipeline-decontamination")
-    matches = decontamination.benchmark_matches(docs, read_table(spark, sf_dir, "benchmark"), folder)
-    return docs.join(matches.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows = with_row_key(docs, folder)
+    matches = decontamination.benchmark_matches(
+        rows.select(F.col("row_key").alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"), folder
+    )
+    return rows.join(matches.select(F.col("doc_id").alias("row_key")), "row_key", "left_anti").select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cofollow.llm import (
     chat_format, components, decontamination, fingerprints, licenses, mixing, near_duplicates, personal_data, quality,
     toxicity, web_archives,
@@ -103,6 +104,19 @@ def test_benchmark_matches_equal_brute_force(spark, folder):
     assert {r.doc_id: (r.n_hit, set(r["items"])) for r in got} == want and {1, 4, 7} <= set(want)
 
 
+def test_pipeline_drops_rows_and_not_ids(spark, tmp_path):
+    passage = prose(70, 20)
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    same, other, clean = prose(71, 60), prose(72, 60), prose(73, 60)
+    leak = f"{prose(74, 30)} {passage} {prose(75, 30)}"
+    rows = [(7, same), (7, same), (3, same), (None, same), (7, other), (None, clean), (None, clean), (9, leak), (None, leak + " x"), (9, prose(76, 60)), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    single = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
+    assert {tuple(r) for r in single.collect()} == {(3, same), (7, other), (None, clean), (9, leak), (9, rows[9][1]), (None, None)} and single.count() == 6
+    left = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).collect()
+    assert sorted(map(repr, map(tuple, left))) == sorted(repr(r) for r in rows if passage not in (r[1] or ""))
+
+
 def test_fingerprints_share_a_gram_for_every_long_common_span(spark):
     span = prose(7, 12)
     rows = [(i, f"{prose(i, 30)} {span} {prose(i + 500, 25)}") for i in range(20)] + [(90, None), (91, ""), (92, "one two"), (93, "one two")]
