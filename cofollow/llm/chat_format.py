@@ -2,8 +2,8 @@
 
 Roles and texts are encoded one by one and joined by reserved ids that no text can produce, so a
 text cannot open or close a turn. Control strings inside texts are also escaped, since the ids may
-later be decoded to plain text. The loss mask covers exactly the assistant's texts: it is the
-running sum of +1 where such a text starts and -1 where it ends.
+later be decoded to plain text. The loss mask covers exactly the assistant's texts. Every turn is a
+row of its own with its place in the conversation, so a conversation may be of any length.
 """
 
 from __future__ import annotations
@@ -48,22 +48,15 @@ def encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("chat", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
-def assemble(turns: list[dict], coder: tiktoken.Encoding) -> tuple[np.ndarray, np.ndarray]:
-    """Token ids and loss mask of one conversation's turns (``role``, ``text``; null: empty)."""
-    first, parts, edges = coder.n_vocab, [], []
-    length = 0
-    for turn in turns:
-        role, text = (coder.encode_ordinary(escaped(turn[k] or "")) for k in ("role", "text"))
-        start = length + len(role) + 2
-        parts.append([first + TURN, *role, first + TEXT, *text, first + END])
-        length += len(parts[-1])
-        if turn["role"] == "assistant":
-            edges.append((start, start + len(text)))
-    steps = np.zeros(length + 1, np.int32)
-    for start, end in edges:
-        steps[start] += 1
-        steps[end] -= 1
-    return np.concatenate([*parts, []]).astype(np.int32), np.cumsum(steps)[:-1].astype(np.int32)
+def encode_turn(role: str | None, text: str | None, coder: tiktoken.Encoding) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids and loss mask of one turn (null: empty)."""
+    first = coder.n_vocab
+    name, said = (coder.encode_ordinary(escaped(x or "")) for x in (role, text))
+    ids = np.array([first + TURN, *name, first + TEXT, *said, first + END], np.int32)
+    mask = np.zeros(len(ids), np.int32)
+    if role == "assistant":
+        mask[len(name) + 2 : -1] = 1
+    return ids, mask
 
 
 def read_turns(ids: np.ndarray, coder: tiktoken.Encoding) -> list[tuple[str, str]]:
@@ -80,27 +73,36 @@ def default_vocabulary() -> str:
 
 
 def formatted(conversations: DataFrame, vocabulary: str) -> DataFrame:
-    """``(conv_id, input_ids, loss_mask)`` of ``conversations(conv_id, turn, role, text)``.
+    """``(conv_id, place, start, input_ids, loss_mask)``: each turn of ``conversations(conv_id, turn, role, text)``.
 
-    Turns go by ``turn``, ties by role and text, null turns first. Rows with a null role or text
-    count as empty there, and rows without a conv_id form one conversation. Repeated rows stay.
-    A conversation becomes one row, so its turns meet in one task.
+    ``place`` numbers the turns of a conversation from 0, and ``start`` is the number of token ids
+    before the turn; the ids of all turns by ``place`` are the conversation. Turns go by ``turn``,
+    ties by role and text, null turns first. Rows with a null role or text count as empty there, and
+    rows without a conv_id form one conversation. Repeated rows stay.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = encoding(vocabulary)
+        current, place, start = (), 0, 0
         for batch in batches:
-            done = [assemble(turns, coder) for turns in batch.column(1).to_pylist()]
+            places, starts, ids, masks = [], [], [], []
+            for conv, role, text in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "role", "text"))):
+                if (conv,) != current:
+                    current, place, start = (conv,), 0, 0
+                own, mask = encode_turn(role, text, coder)
+                for column, value in ((places, place), (starts, start), (ids, own), (masks, mask)):
+                    column.append(value)
+                place, start = place + 1, start + len(own)
             kind = pa.list_(pa.int32())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([d[0] for d in done], kind), pa.array([d[1] for d in done], kind)],
-                names=["conv_id", "input_ids", "loss_mask"],
+                [batch.column("conv_id"), pa.array(places, pa.int64()), pa.array(starts, pa.int64()), pa.array(ids, kind), pa.array(masks, kind)],
+                names=["conv_id", "place", "start", "input_ids", "loss_mask"],
             )
 
-    turns = conversations.groupBy(F.col("conv_id").cast("long").alias("conv_id")).agg(
-        F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")
+    turns = conversations.select(F.col("conv_id").cast("long").alias("conv_id"), "turn", "role", "text")
+    return turns.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text").mapInArrow(
+        encode, "conv_id long, place long, start long, input_ids array<int>, loss_mask array<int>"
     )
-    return turns.mapInArrow(encode, "conv_id long, input_ids array<int>, loss_mask array<int>")
 
 
 def read_back(chats: DataFrame, vocabulary: str) -> DataFrame:
@@ -108,31 +110,41 @@ def read_back(chats: DataFrame, vocabulary: str) -> DataFrame:
 
     Returns ``conv_id``, ``n_turns``, ``turns_sha256`` (of role, line break, text, line break per
     turn), ``loss_chars`` and ``loss_sha256`` (text under the mask) and ``formatted_chars`` (length
-    of the ids as plain text with their markers).
+    of the ids as plain text with their markers). The digests grow turn by turn.
     """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = encoding(vocabulary)
+        row, said, learnt = None, sha256(), sha256()
+
+        def finished() -> dict:
+            return row | {"turns_sha256": said.hexdigest(), "loss_sha256": learnt.hexdigest()}
+
         for batch in batches:
             rows = []
-            for conv, ids, mask in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
+            for conv, ids, mask in zip(batch.column("conv_id").to_pylist(), batch.column("input_ids"), batch.column("loss_mask")):
+                if row is None or row["conv_id"] != conv:
+                    if row is not None:
+                        rows.append(finished())
+                    row, said, learnt = {"conv_id": conv, "n_turns": 0, "loss_chars": 0, "formatted_chars": 0}, sha256(), sha256()
                 ids, mask = (x.values.to_numpy(zero_copy_only=False) for x in (ids, mask))
-                turns = read_turns(ids, coder)
+                for role, text in read_turns(ids, coder):
+                    row["n_turns"] += 1
+                    said.update(f"{role}\n{text}\n".encode())
                 loss = unescaped(coder.decode(ids[mask == 1].tolist()))
+                learnt.update(loss.encode())
+                row["loss_chars"] += len(loss)
                 markers = sum((ids == coder.n_vocab + i).sum() * len(m) for i, m in enumerate(MARKERS))
-                plain = coder.decode(ids[ids < coder.n_vocab].tolist())
-                rows.append({
-                    "conv_id": conv, "n_turns": len(turns),
-                    "turns_sha256": sha256("".join(f"{r}\n{t}\n" for r, t in turns).encode()).hexdigest(),
-                    "loss_chars": len(loss), "loss_sha256": sha256(loss.encode()).hexdigest(),
-                    "formatted_chars": int(markers) + len(plain),
-                })
+                row["formatted_chars"] += int(markers) + len(coder.decode(ids[ids < coder.n_vocab].tolist()))
             yield pa.RecordBatch.from_pylist(rows, batch_schema)
+        if row is not None:
+            yield pa.RecordBatch.from_pylist([finished()], batch_schema)
 
     batch_schema = pa.schema([
         ("conv_id", pa.int64()), ("n_turns", pa.int64()), ("turns_sha256", pa.string()),
         ("loss_chars", pa.int64()), ("loss_sha256", pa.string()), ("formatted_chars", pa.int64()),
     ])
-    return chats.select("conv_id", "input_ids", "loss_mask").mapInArrow(
+    turns = chats.select("conv_id", "place", "input_ids", "loss_mask")
+    return turns.repartition("conv_id").sortWithinPartitions("conv_id", "place").mapInArrow(
         decode, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
     )

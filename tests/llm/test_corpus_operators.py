@@ -170,9 +170,12 @@ def test_chats_survive_the_round_trip(spark):
              (2, 0, None, ""), (3, 0, "assistant", "a" * 5000)]
     chats = chat_format.formatted(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"), vocabulary)
     coder = chat_format.encoding(vocabulary)
-    for row in chats.collect():
-        ids, mask = np.array(row.input_ids), np.array(row.loss_mask)
-        own = [t for t in turns if t[0] == row.conv_id]
+    rows = sorted(chats.collect(), key=lambda r: (r.conv_id, r.place))
+    assert len(rows) == len(turns)
+    for conv in {r.conv_id for r in rows}:
+        ids, mask = (np.concatenate([r[c] for r in rows if r.conv_id == conv]) for c in ("input_ids", "loss_mask"))
+        assert all(ids[r.start : r.start + len(r.input_ids)].tolist() == r.input_ids for r in rows if r.conv_id == conv)
+        own = [t for t in turns if t[0] == conv]
         assert chat_format.read_turns(ids, coder) == [(r or "", t or "") for _, _, r, t in own]
         assert chat_format.unescaped(coder.decode(ids[mask == 1].tolist())) == "".join(t for *_, r, t in own if r == "assistant")
     back = {r.conv_id: r for r in chat_format.read_back(chats, vocabulary).collect()}
@@ -180,6 +183,20 @@ def test_chats_survive_the_round_trip(spark):
     assert all(c not in chat_format.escaped(c * 2 + "\\" + c) for c in chat_format.CONTROL)
 
 
+def test_long_conversation_is_one_row_per_turn(spark):
+    # Made-up turns; one conversation spans several batches, and so do the rows without a conv_id.
+    turns = [(c, i, ("user", "assistant")[i % 2], f"turn {i} \\") for c in (1, None) for i in range(2500)]
+    vocabulary = chat_format.default_vocabulary()
+    chats = chat_format.formatted(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"), vocabulary)
+    assert chats.count() == len(turns) and chats.agg(F.max(F.size("input_ids"))).first()[0] < 20
+    said = "".join(f"{r}\n{t}\n" for c, _, r, t in turns if c == 1)
+    loss = "".join(t for c, _, r, t in turns if c == 1 and r == "assistant")
+    got = {r.conv_id: r for r in chat_format.read_back(chats, vocabulary).collect()}
+    assert set(got) == {1, None} and all(r.n_turns == 2500 and r.loss_chars == len(loss) for r in got.values())
+    assert {r.turns_sha256 for r in got.values()} == {hashlib.sha256(said.encode()).hexdigest()}
+    assert {r.loss_sha256 for r in got.values()} == {hashlib.sha256(loss.encode()).hexdigest()}
+
+
 def test_arc_records_become_warc(spark, folder):
     def arc(version, lines):
         block = f"{version} 0 made-up\nfields\n"
