@@ -37,8 +37,11 @@ def _exact_words(text: str) -> Column:
 
 
 def _loose_words(text: str) -> Column:
-    """Words with all letters lower-cased, which is quicker; equal exact words are equal here too."""
-    return _words(F.lower(F.coalesce(text, F.lit(""))))
+    """Words with all letters lower-cased, which is quicker; equal exact words are equal here too.
+
+    Lower-casing writes a capital sigma by what surrounds it, so its final form is made the plain one.
+    """
+    return _words(F.replace(F.lower(F.coalesce(text, F.lit(""))), F.lit("ς"), F.lit("σ")))
 
 
 def _gram(length: int) -> int:

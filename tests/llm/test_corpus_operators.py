@@ -104,6 +104,12 @@ def test_benchmark_matches_equal_brute_force(spark, folder):
     assert {r.doc_id: (r.n_hit, set(r["items"])) for r in got} == want and {1, 4, 7} <= set(want)
 
 
+def test_benchmark_matches_capital_sigma_before_any_break(spark, folder):
+    docs = spark.createDataFrame([(1, "ΟΔΟΣ.ΑΒ"), (2, "ΟΔΟΣ ΑΒ"), (3, "ΟΔΟΣ ΑΓ")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "ΟΔΟΣ ΑΒ")], "item_id long, text string")
+    assert {r.doc_id for r in decontamination.benchmark_matches(docs, items, folder).collect()} == {1, 2}
+
+
 def test_pipeline_drops_rows_and_not_ids(spark, tmp_path):
     passage = prose(70, 20)
     spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
