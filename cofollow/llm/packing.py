@@ -31,8 +31,8 @@ END_ID = (0).to_bytes(4, "little")
 PIECES_PER_BATCH = 4000
 # One sequence in so many is taken apart for the next round, if a hundredth of it is empty.
 SEQUENCES_PER_LEFTOVER = 16
-# Bounds of the search: fillings compared per sequence, steps to find them, sequences tried per batch.
-FILLINGS, FILLING_STEPS, TRIED_SEQUENCES = 4, 2000, 20_000
+# Bounds of the search: fillings compared per sequence, steps to find them, and steps per batch.
+FILLINGS, FILLING_STEPS, SEARCH_STEPS = 4, 2000, 100_000
 
 
 def best_fit(lengths: list[int], room: int) -> list[list[int]]:
@@ -52,27 +52,32 @@ def best_fit(lengths: list[int], room: int) -> list[list[int]]:
     return out
 
 
-def fillings(gap: int, counts: Counter, sizes: list[int], allowed: int) -> list[tuple[int, list[int]]]:
-    """Undominated sets of pieces for a gap, as ``(waste, lengths)``, least waste first.
+def fillings(gap: int, counts: Counter, sizes: list[int], allowed: int, steps: int) -> tuple[list[tuple[int, list[int]]], int]:
+    """Undominated sets of pieces for a gap as ``(waste, lengths)``, least waste first, and the steps left.
 
-    A piece that closes the gap alone dominates every other way to close it. A set is also dominated
-    if a longer piece could take the place of one of its own.
+    Longer pieces are tried first. A piece that closes the gap alone dominates every other way to close
+    it. A set is also dominated if another piece fits beside it or could replace a shorter one of it.
     """
-    found, steps = [], FILLING_STEPS
-    stack = [(gap, len(sizes), [])]
-    while stack and steps and sum(not waste for waste, _ in found) < FILLINGS:
+
+    def first_free(start: int, end: int, step: int) -> int | None:
+        return next((i for i in range(start, end, step) if counts[sizes[i]] > chosen.count(sizes[i])), None)
+
+    found, stack, enough = [], [(gap, len(sizes), [])], steps - FILLING_STEPS
+    while stack and steps > max(0, enough) and len(found) < FILLINGS:
         left, end, chosen = stack.pop()
         steps -= 1
         if not left or counts[left] > chosen.count(left):
             found.append((0, chosen + [left] if left else chosen))
             continue
         fitting = bisect_right(sizes, left)
-        usable = [i for i in range(min(end, fitting)) if counts[sizes[i]] > chosen.count(sizes[i])]
-        stack += [(left - sizes[i], i + 1, chosen + [sizes[i]]) for i in usable]
-        full = not any(counts[x] > chosen.count(x) for x in sizes[:fitting])
-        if full and left <= allowed and not any(counts[x] > chosen.count(x) for c in set(chosen) for x in range(c + 1, c + left + 1)):
+        i = first_free(min(end, fitting) - 1, -1, -1)
+        if i is not None:
+            stack += [(left, i, chosen), (left - sizes[i], i + 1, chosen + [sizes[i]])]
+        elif left <= allowed and first_free(0, fitting, 1) is None and all(
+            first_free(bisect_right(sizes, c), bisect_right(sizes, c + left), 1) is None for c in set(chosen)
+        ):
             found.append((left, chosen))
-    return sorted(found, key=lambda f: f[0])[:FILLINGS]
+    return sorted(found, key=lambda f: f[0]), steps
 
 
 def bin_completion(lengths: list[int], room: int = SEQUENCE_TOKENS) -> list[list[int]]:
@@ -84,7 +89,7 @@ def bin_completion(lengths: list[int], room: int = SEQUENCE_TOKENS) -> list[list
     best = best_fit(lengths, room)
     least = max(-(-sum(lengths) // room), sum(2 * x > room for x in lengths))
     counts, sizes = Counter(lengths), sorted(set(lengths))
-    total, made, waste, open_fillings, tried = sum(lengths), [], 0, [], 0
+    total, made, waste, open_fillings, steps = sum(lengths), [], 0, [], SEARCH_STEPS
 
     def take(length: int) -> None:
         counts[length] -= 1
@@ -96,14 +101,15 @@ def bin_completion(lengths: list[int], room: int = SEQUENCE_TOKENS) -> list[list
             insort(sizes, length)
         counts[length] += 1
 
-    while len(best) > least and tried < TRIED_SEQUENCES:
+    while len(best) > least and steps > 0:
         allowed = (len(best) - 1) * room - total - waste
         if not sizes and allowed >= 0:
             best = [list(m) for m in made]
         if sizes and allowed >= 0:
             longest = sizes[-1]
             take(longest)
-            open_fillings.append([(w, [longest, *f]) for w, f in reversed(fillings(room - longest, counts, sizes, allowed))])
+            found, steps = fillings(room - longest, counts, sizes, allowed, steps)
+            open_fillings.append([(w, [longest, *f]) for w, f in reversed(found)])
             put_back(longest)
         else:
             if not made:
@@ -125,7 +131,7 @@ def bin_completion(lengths: list[int], room: int = SEQUENCE_TOKENS) -> list[list
             take(length)
         made.append(filling)
         waste += more
-        tried += 1
+        steps -= 1
     return best
 
 

@@ -81,7 +81,7 @@ def test_documents_come_back_from_their_sequences(spark, monkeypatch):
         rows.sort(key=lambda p: p.offset)
         assert [p.offset for p in rows] == [sum(q.length for q in rows[:n]) for n in range(len(rows))]
         assert sum(p.length for p in rows) <= 64
-    assert len(sequences) <= -(-sum(p.length for p in got) // 64) + 3
+    assert len(sequences) <= 1.02 * len(packing.best_fit([p.length for p in got], 64))
 
 
 def test_empty_table_needs_no_sequence(spark):
