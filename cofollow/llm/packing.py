@@ -214,8 +214,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, folder: str, room: int = SE
     while batches != 1:
         leftover = rounds[-1].where("leftover").select(*PIECES.names)
         batches = max(1, leftover.count() // PIECES_PER_BATCH)
-        dealt = leftover.coalesce(1) if batches == 1 else leftover.repartition(batches)
-        rounds.append(saved(dealt.mapInArrow(_packer(again, len(rounds), room), PACKED), folder, f"round-{len(rounds)}"))
+        rounds.append(saved(leftover.repartition(batches).mapInArrow(_packer(again, len(rounds), room), PACKED), folder, f"round-{len(rounds)}"))
     return reduce(DataFrame.unionByName, [*(r.where("not leftover") for r in rounds[:-1]), rounds[-1]]).drop("leftover")
 
 
