@@ -147,5 +147,11 @@ def trailing_days(run_date: str | _dt.date, days: int = 30) -> list[str]:
     return [day_label(d - _dt.timedelta(days=n)) for n in range(days, 0, -1)]
 
 
+def days_between(first: str, last: str) -> list[str]:
+    """Every day label from ``first`` to ``last``, both included."""
+    a, b = parse_day(first), parse_day(last)
+    return [day_label(a + _dt.timedelta(days=n)) for n in range((b - a).days + 1)]
+
+
 def previous_day(run_date: str | _dt.date) -> str:
     return day_label(parse_day(run_date) - _dt.timedelta(days=1))

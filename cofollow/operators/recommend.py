@@ -219,6 +219,59 @@ def recommend(
     )
 
 
+def fan_recommendations(ranked: DataFrame, follows: DataFrame, fans: DataFrame, k: int = DEFAULT_TOP_K) -> DataFrame:
+    """Hosts for each fan from the lists of the hosts it follows: ``(uid, candidate_uid, score, sources, rank)``.
+
+    ``ranked`` holds the hosts' lists, one row per host and candidate with its overlap, and ``fans`` a
+    ``uid`` column. ``sources`` counts the followed hosts whose list holds the candidate and ``score`` adds
+    up its overlaps there. The fan itself and those it follows are left out; the ``k`` best are kept.
+
+    A host's list travels as one row, so the join that gives it to the fans repeats it per edge only, and
+    a host followed from everywhere is split over tasks. The joined edge itself marks its host as
+    followed, which needs no second join with the edges. Scores are combined per fan and candidate before
+    their shuffle, and at most ``k`` rows of a fan leave a task for the ranking.
+    """
+    lists = ranked.groupBy(F.col("uid").alias("followee_uid")).agg(
+        F.collect_list(F.struct("candidate_uid", F.col("overlap").cast("long").alias("overlap"))).alias("listed")
+    )
+    edges = follows.select("follower_uid", "followee_uid").distinct().join(
+        fans.select(F.col("uid").alias("follower_uid")), "follower_uid", "left_semi"
+    )
+    followed = F.array(F.struct(F.col("followee_uid").alias("candidate_uid"), F.lit(None).cast("long").alias("overlap")))
+    passed_on = edges.join(lists, "followee_uid", "left").select(
+        F.col("follower_uid").alias("uid"), F.inline(F.concat(followed, F.coalesce("listed", F.array())))
+    )
+    scores = passed_on.where(F.col("candidate_uid") != F.col("uid")).groupBy("uid", "candidate_uid").agg(
+        F.sum("overlap").alias("score"), F.count("overlap").cast("int").alias("sources"), F.count("*").alias("all")
+    )
+    best = Window.partitionBy("uid").orderBy(F.desc("score"), "candidate_uid")
+    return (
+        scores.where(F.col("all") == F.col("sources")).drop("all")
+        .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    )
+
+
+def overlap_backtest(pairs: DataFrame, edges: DataFrame, later_events: DataFrame) -> DataFrame:
+    """How often pairs of each overlap became follows: ``(overlap, pairs, already, followed, uptake)``.
+
+    ``pairs(uid, candidate_uid, overlap)`` were counted on the graph with ``edges``. ``already`` counts the
+    pairs whose host followed the candidate then, ``followed`` the others with a follow among the later
+    events, even if it was taken back. ``uptake`` is the share followed of those not yet followed.
+
+    Pairs are unique, so both joins have even keys, and only counts per overlap leave the last stage.
+    """
+    pair = ["uid", "candidate_uid"]
+    named = [F.col("follower_uid").alias("uid"), F.col("followee_uid").alias("candidate_uid")]
+    before = edges.select(*named, F.lit(True).alias("before"))
+    later = later_events.where(F.col("op") == "follow").select(*named).distinct().withColumn("later", F.lit(True))
+    old, new = F.col("before").isNotNull(), F.col("later").isNotNull()
+    counts = pairs.select(*pair, "overlap").join(before, pair, "left").join(later, pair, "left").groupBy("overlap").agg(
+        F.count("*").alias("pairs"), F.count_if(old).alias("already"), F.count_if(~old & new).alias("followed")
+    )
+    open_to_follow = F.col("pairs") - F.col("already")
+    return counts.withColumn("uptake", F.when(open_to_follow > 0, F.col("followed") / open_to_follow))
+
+
 def coverage(seeds: DataFrame, ranked: DataFrame, min_candidates: int = 2) -> DataFrame:
     """How many seeds get a list of each length, to see the threshold's effect.
 

@@ -116,13 +116,6 @@ def daily_refresh(spark: SparkSession, root: str, run_date: str | None = None, o
     return refresh_day(wh, wh.day, allow_missing)
 
 
-def _days_between(first: str, last: str) -> list[str]:
-    import datetime as _dt
-
-    a, b = dates.parse_day(first), dates.parse_day(last)
-    return [dates.day_label(a + _dt.timedelta(days=n)) for n in range((b - a).days + 1)]
-
-
 def backfill_activity(spark: SparkSession, root: str, first_day: str = None, last_day: str = None,
                       out_dir: str | None = None, allow_missing: bool = False) -> DataFrame:
     """Apply every activity day from ``first_day`` to ``last_day`` in order, one version per day.
@@ -172,7 +165,7 @@ def _backfill_days(wh: Warehouse, table: str, first_day: str | None, last_day: s
         present = sorted(r[0] for r in wh.table(table).select("day").distinct().collect())
         first_day = first_day or present[0]
         last_day = last_day or present[-1]
-    return _require_days(wh, table, _days_between(first_day, last_day), allow_missing)
+    return _require_days(wh, table, dates.days_between(first_day, last_day), allow_missing)
 
 
 # Keyed updates over the whole logs, for inspection and repair.

@@ -13,12 +13,9 @@ from pyspark.sql import functions as F
 
 from cofollow.functions import dates
 from cofollow.operators import ratings as rating_ops
-from cofollow.plans.warehouse import Warehouse
+from cofollow.plans.warehouse import LOG_TABLES, Warehouse
 from cofollow.sources import activity, daily_logs, levels, lists, ratings, rejects, topic
 
-LOG_TABLES = {"activity": "activity_lines", "rating": "rating_lines", "level": "level_lines"}
-
-
 def scan_day(spark: SparkSession, root: str, run_date: str | None = None, day: str | None = None) -> DataFrame:
     """One day's lines of all three daily logs, tagged with their source."""
     wh = Warehouse(spark, root, run_date=run_date)

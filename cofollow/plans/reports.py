@@ -16,6 +16,7 @@
 - ``follow_stream_lag``: per topic partition, how far the follow graph is behind the topic.
 - ``list_uptake``: per list position, how many of last week's recommended hosts
   were then followed, to judge the published lists.
+- ``overlap_backtest``: per overlap, how many of last week's pairs became follows, to choose the threshold.
 """
 
 from __future__ import annotations
@@ -25,13 +26,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cofollow.functions import dates
 from cofollow.operators import graph as graph_ops
 from cofollow.operators import ratings as rating_ops
 from cofollow.operators import recommend as rec
 from cofollow.operators import serving
 from cofollow.plans.warehouse import Warehouse
 from cofollow.plans.weekly import imported_lists
-from cofollow.sources import lists, ratings, topic
+from cofollow.sources import activity, lists, ratings, topic
 
 
 def follow_graph_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -98,3 +100,23 @@ def list_uptake(spark: SparkSession, root: str, run_date: str | None = None, out
     events = topic.follow_events(wh.table("relation_messages"))
     edges = graph_ops.apply_edge_ops(wh.follows(), graph_ops.last_edge_op(events.where(F.col("msg_ts") < published)))
     return rec.list_uptake(imported_lists(wh, merge=False), edges, events.where(F.col("msg_ts") >= published))
+
+
+def overlap_backtest(spark: SparkSession, root: str, run_date: str | None = None, min_level: int = 4) -> DataFrame:
+    """Last week's recommendation without threshold or list length, against the follows since then.
+
+    The graph and the active users are as of a week before the run date. Past levels and flags are not
+    kept, so the stored ones are taken.
+    """
+    wh = Warehouse(spark, root, run_date=run_date)
+    then = wh.run_date - dt.timedelta(days=7)
+    moment = F.timestamp_seconds(F.lit(dates.epoch_ms(then) // 1000))
+    events = topic.follow_events(wh.table("relation_messages"))
+    edges = graph_ops.apply_edge_ops(wh.follows(), graph_ops.last_edge_op(events.where(F.col("msg_ts") < moment)))
+    days = F.col("day").between(dates.day_label(dates.window_start(then)), dates.previous_day(then))
+    seen = activity.ingest_activity(wh.table("activity_lines").where(days)).select("uid").distinct()
+    users = seen.join(wh.users().drop("last_active_ms"), "uid", "left").withColumn("last_active_ms", F.lit(0).cast("long"))
+    edges.write.mode("overwrite").parquet(wh.path("staged/past_edges"))  # both the overlaps and the report read them
+    edges = spark.read.parquet(wh.path("staged/past_edges"))
+    pairs = rec.overlap_counts(rec.co_follow_paths(users, edges, 0, min_level))
+    return rec.overlap_backtest(pairs, edges, events.where(F.col("msg_ts") >= moment))

@@ -3,7 +3,8 @@
 Inputs are Parquet tables named ``<root>/<table>.parquet``:
 
 - ``relation_messages``: captured records of the event topic;
-- ``activity_lines``, ``rating_lines``, ``level_lines``: daily logs as ``(day, line)``;
+- ``activity_lines``, ``rating_lines``, ``level_lines``: daily logs as ``(day, line)``, or as folders
+  ``<root>/<table>/<yyyyMMdd>/`` of text files, one line per record;
 - ``graph_users``, ``graph_follows``: the stored graph before this run;
 - ``list_lines``: exported recommendation files as ``(shard, line)``;
 - ``served_lists``: a snapshot of the key-value store.
@@ -28,6 +29,10 @@ from cofollow import tables
 from cofollow.functions import dates
 from cofollow.operators.users import USER_SCHEMA
 from cofollow.session import configure, new_run_dir
+from cofollow.sources import daily_logs
+
+# The daily logs, which may also lie in the root as one folder of text files per day.
+LOG_TABLES = {"activity": "activity_lines", "rating": "rating_lines", "level": "level_lines"}
 
 # Hour of the run date at which the weekly lists are published (UTC).
 PUBLISH_HOUR = 4
@@ -41,6 +46,8 @@ class Warehouse:
         self._run_date = dates.parse_day(run_date) if run_date else None
 
     def table(self, name: str) -> DataFrame:
+        if name in LOG_TABLES.values() and not tables.path_exists(self.spark, f"{self.root}/{name}.parquet"):
+            return daily_logs.read_all_days(self.spark, f"{self.root}/{name}")
         return self.spark.read.parquet(f"{self.root}/{name}.parquet")
 
     def table_glob(self, name: str) -> str:

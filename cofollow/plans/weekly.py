@@ -172,6 +172,13 @@ def recommend(spark: SparkSession, root: str, run_date: str | None = None, out_d
     return recommend_and_export(wh, wh.users(), wh.follows(), 1, min_level, num, k)
 
 
+def fan_recommendations(spark: SparkSession, root: str, run_date: str | None = None, min_level: int = 4, num: int = 2,
+                        k: int = 30) -> DataFrame:
+    """For each active fan, the hosts that stand highest in the lists of the hosts it follows."""
+    wh, users, follows = _inputs(spark, root, run_date)
+    return rec.fan_recommendations(_ranked(wh, users, follows, min_level, num, k), follows, rec.active_users(users, wh.since_ms), k)
+
+
 def export_recommendations(spark: SparkSession, root: str, run_date: str | None = None, out_dir: str | None = None,
                            n_files: int = 1) -> DataFrame:
     """Write the lists as text and return the written lines read back."""

@@ -8,9 +8,12 @@ pruning, for a table the filter reaches the Parquet scan.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cofollow import tables
 from cofollow.functions import dates
 
 
@@ -18,14 +21,28 @@ def read_day_folders(spark: SparkSession, root: str, days: list[str], allow_miss
     """Lines of the given day folders as ``(day, line)``, the day taken from each file's path.
 
     A missing folder fails the read unless ``allow_missing`` is set, in which
-    case the folders are read through one glob that skips absent days.
+    case the folders are read through one glob that skips absent days. Only a
+    line feed ends a line; a carriage return before it belongs to the line.
     """
     root = root.rstrip("/")
     if allow_missing:
         paths = [f"{root}/{{{','.join(days)}}}"]
     else:
         paths = [f"{root}/{d}" for d in days]
-    raw = spark.read.text(paths)
+    return _with_day(spark.read.text(paths, lineSep="\n"))
+
+
+def read_all_days(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of every day folder as ``(day, line)``; a filter on ``day`` leaves the other folders' files unread."""
+    return _with_day(spark.read.text(f"{root.rstrip('/')}/{'[0-9]' * 8}", lineSep="\n"))
+
+
+def list_days(spark: SparkSession, root: str) -> list[str]:
+    """The days that have a folder below ``root``, oldest first."""
+    return sorted(name for name in tables.list_folders(spark, root) if re.fullmatch("[0-9]{8}", name))
+
+
+def _with_day(raw: DataFrame) -> DataFrame:
     return raw.select(
         F.regexp_extract(F.col("_metadata.file_path"), r"/([0-9]{8})/[^/]*$", 1).alias("day"),
         F.col("value").alias("line"),

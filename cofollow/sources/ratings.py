@@ -50,8 +50,12 @@ def valid_ratings(ratings: DataFrame) -> DataFrame:
     return ratings.where(F.col("rating") != F.lit(UNGRADED))
 
 
+def parse_graded(lines: DataFrame) -> DataFrame:
+    """``parse_ratings`` with a reason also for lines graded exactly "0"."""
+    ungraded = F.when(F.col("rating") == F.lit(UNGRADED), F.lit("rating is '0'"))
+    return parse_ratings(lines).withColumn("reason", F.coalesce(F.col("reason"), ungraded))
+
+
 def rating_rejects(lines: DataFrame) -> DataFrame:
     """Lines that fail to parse, and lines graded exactly "0"."""
-    p = parse_ratings(lines)
-    reason = F.coalesce(F.col("reason"), F.when(F.col("rating") == F.lit(UNGRADED), F.lit("rating is '0'")))
-    return p.where(reason.isNotNull()).select(F.lit(SOURCE).alias("source"), "day", "line", reason.alias("reason"))
+    return parse_graded(lines).where(F.col("reason").isNotNull()).select(F.lit(SOURCE).alias("source"), "day", "line", "reason")

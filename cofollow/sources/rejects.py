@@ -16,7 +16,7 @@ from cofollow.sources.levels import level_rejects
 from cofollow.sources.lists import list_rejects
 from cofollow.sources.ratings import rating_rejects
 from cofollow.sources.topic import topic_rejects
-from cofollow.tables import empty_partitions
+from cofollow.tables import replace_partitions
 
 
 def rejected_records(
@@ -53,11 +53,5 @@ def quarantine_by_day(rejects: DataFrame, path: str, days: list[str]) -> str:
 
     Several days go out in one job. A day that has no rejects any more is emptied.
     """
-    empty_partitions(rejects.sparkSession, path, "day", days, "source string, line string, reason string")
-    (
-        rejects.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(path)
-    )
+    replace_partitions(rejects, path, "day", days)
     return path

@@ -44,6 +44,12 @@ def list_versions(
     return sorted(found)
 
 
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly below ``path``; none if it does not exist."""
+    fs, hpath, _ = _fs_and_path(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()] if fs.exists(hpath) else []
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath, _ = _fs_and_path(spark, path)
     return bool(fs.exists(hpath))
@@ -87,6 +93,16 @@ def read_latest(
     return read_version(spark, version_path(table_dir, version), schema)
 
 
+def replace_partitions(df: DataFrame, path: str, column: str, values: list) -> None:
+    """Write ``df`` partitioned by ``column``, replacing the partitions of ``values`` and no others.
+
+    A partition of ``values`` that gets no rows is emptied.
+    """
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema if f.name != column)
+    empty_partitions(df.sparkSession, path, column, values, fields)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+
+
 def empty_partitions(spark: SparkSession, path: str, column: str, values: list, schema: str, source: str = "parquet") -> None:
     """Replace existing partition folders of a table with empty ones.
 
@@ -97,3 +113,9 @@ def empty_partitions(spark: SparkSession, path: str, column: str, values: list,
         folder = f"{path}/{column}={value}"
         if path_exists(spark, folder):
             spark.createDataFrame([], schema).write.format(source).mode("overwrite").save(folder)
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the running job wrote itself and no longer needs."""
+    fs, hpath, _ = _fs_and_path(spark, path)
+    fs.delete(hpath, True)
