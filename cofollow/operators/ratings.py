@@ -98,7 +98,7 @@ def refresh_flags(users: DataFrame, history: DataFrame) -> DataFrame:
     ok = (F.col("three_b") & (level >= THREE_B_MIN_LEVEL)) | (F.col("two_a") & (level >= TWO_A_MIN_LEVEL))
     joined = users.join(flags, "uid", "left")
     flag = F.when(F.coalesce(ok, F.lit(False)), F.lit(1)).when(F.col("flag") == 1, F.lit(0)).otherwise(F.col("flag"))
-    return joined.select("uid", "last_active_ms", "level", flag.alias("flag"))
+    return joined.withColumn("flag", flag).select(*users.columns)
 
 
 # Grades the rating service is known to send; anything else is reported as drift.

@@ -8,21 +8,21 @@ on ``uid``. Both sides are unique on the key, so the join has no hot key.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 USER_COLUMNS = ["uid", "last_active_ms", "level", "flag"]
 USER_SCHEMA = "uid string, last_active_ms bigint, level int, flag int"
+# Stored users also keep the day whose log set the time and the level; NULL if that is not known.
+STORED_SCHEMA = f"{USER_SCHEMA}, active_day string, level_day string"
 
 
 def users_frame(df: DataFrame) -> DataFrame:
-    """The users columns in order and types."""
-    return df.select(
-        F.col("uid").cast("string"),
-        F.col("last_active_ms").cast("bigint"),
-        F.col("level").cast("int"),
-        F.col("flag").cast("int"),
-    )
+    """The stored users columns in order and types; a missing one is NULL."""
+    fields = [field.split(" ") for field in STORED_SCHEMA.split(", ")]
+    return df.select(*[(F.col(name) if name in df.columns else F.lit(None)).cast(kind).alias(name) for name, kind in fields])
 
 
 def upsert_activity(users: DataFrame, activity: DataFrame, keep_latest: bool = False) -> DataFrame:
@@ -72,21 +72,40 @@ def upsert_levels(users: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def upsert_day(users: DataFrame, activity: DataFrame, updates: DataFrame) -> DataFrame:
-    """A day's activity and level updates applied in one join; same result as one after the other.
+    """A day's activity and level updates applied in one join; same result as one after the other."""
+    return merge_day(users_frame(users), "", activity, updates).select(*USER_COLUMNS)
+
+
+def merge_day(users: DataFrame, day: str, activity: DataFrame | None = None, updates: DataFrame | None = None) -> DataFrame:
+    """One day's activity, level updates or both, merged into stored users with their days.
+
+    A value set by a later day stays, so days give the same users in any order, and a day applied again
+    replaces what it set before.
 
     Each batch is reduced to one row per uid and the two are joined with each
     other first, which is cheap; the users table is then joined, shuffled and
     written once instead of once per step.
     """
-    act = activity.groupBy("uid").agg(F.max("active_ms").alias("new_ms"))
-    batch = act.join(latest_level_updates(updates), "uid", "full")
-    joined = users.join(batch, "uid", "full")
-    return joined.select(
-        "uid",
-        F.coalesce(F.col("new_ms"), F.col("last_active_ms")).alias("last_active_ms"),
-        F.coalesce(F.col("new_level"), F.col("level")).alias("level"),
-        "flag",
-    )
+    batches = []
+    if activity is not None:
+        batches.append(activity.groupBy("uid").agg(F.max("active_ms").alias("new_ms")))
+    if updates is not None:
+        batches.append(latest_level_updates(updates))
+    joined = users.join(reduce(lambda a, b: a.join(b, "uid", "full"), batches), "uid", "full")
+    out = {}
+    for new, value, set_on in (("new_ms", "last_active_ms", "active_day"), ("new_level", "level", "level_day")):
+        if new in joined.columns:
+            replaces = F.col(new).isNotNull() & F.coalesce(F.col(set_on) <= F.lit(day), F.lit(True))
+            out |= {value: F.when(replaces, F.col(new)).otherwise(F.col(value)), set_on: F.when(replaces, F.lit(day)).otherwise(F.col(set_on))}
+    return joined.withColumns(out).select(*users.columns)
+
+
+def merge_latest_activity(users: DataFrame, activity: DataFrame) -> DataFrame:
+    """Activity of any days merged into stored users so that no last-active time moves backwards."""
+    batch = activity.groupBy("uid").agg(F.max("active_ms").alias("new_ms"), F.max("day").alias("new_day"))
+    return users.join(batch, "uid", "full").withColumns({
+        "last_active_ms": F.greatest("new_ms", "last_active_ms"), "active_day": F.greatest("new_day", "active_day"),
+    }).select(*users.columns)
 
 
 def reset_flags(users: DataFrame) -> DataFrame:
@@ -104,7 +123,7 @@ def set_flags(users: DataFrame, qualified: DataFrame, reset: bool = False) -> Da
     joined = users.join(hits, "uid", "left")
     other = F.when(F.col("flag") == 1, F.lit(0)).otherwise(F.col("flag")) if reset else F.col("flag")
     flag = F.when(F.col("_hit"), F.lit(1)).otherwise(other)
-    return joined.select("uid", "last_active_ms", "level", flag.alias("flag"))
+    return joined.withColumn("flag", flag).select(*users.columns)
 
 
 def flag_audit(users: DataFrame) -> DataFrame:
@@ -129,4 +148,4 @@ def scan_users(users: DataFrame, since_ms: int, min_level: int = 4) -> DataFrame
 def ensure_users(users: DataFrame, new_ids: DataFrame) -> DataFrame:
     """Add ids of ``new_ids`` (a ``uid`` column) missing from ``users``, with no properties."""
     fresh = new_ids.select("uid").distinct().join(users.select("uid"), "uid", "left_anti")
-    return users.unionByName(fresh, allowMissingColumns=True).select(*USER_COLUMNS)
+    return users.unionByName(fresh, allowMissingColumns=True)

@@ -1,10 +1,12 @@
 """Daily jobs on the users table, and the keyed updates they are built from.
 
 ``daily_activity`` and ``daily_levels`` each read one day's folder, quarantine
-the lines their reader rejects, and write the users table as a new version
-named by the day and step, never over the version they read. Backfills apply
-days oldest first, one version per day, so a failed day can be rerun alone:
-it reads the newest version below its own and replaces only its own.
+the lines their reader rejects, and merge the rest into the newest users,
+written as a new version, never over the one they read. Every value keeps the
+day whose log set it, and only a log of the same or a later day replaces it. So
+a late day, a backfill or a rerun can come at any time, before or after other
+days and flag refreshes. Backfills write one version per day, so a failed day
+can be rerun alone.
 """
 
 from __future__ import annotations
@@ -12,26 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cofollow import tables
 from cofollow.functions import dates
 from cofollow.operators import users as user_ops
 from cofollow.plans.warehouse import Warehouse
 from cofollow.sources import activity, daily_logs, levels
 from cofollow.sources.rejects import quarantine_by_day
 
-ACTIVITY_STEP = "1"
-LEVEL_STEP = "2"
-RESET_STEP = "2-reset"
-
-
-def users_dir(wh: Warehouse) -> str:
-    return wh.path("users")
-
-
-def _write_users(wh: Warehouse, df: DataFrame, version: str) -> DataFrame:
-    path = tables.write_version(user_ops.users_frame(df), users_dir(wh), version)
-    return tables.read_version(wh.spark, path, user_ops.USER_SCHEMA)
-
 
 def _require_days(wh: Warehouse, table: str, days: list[str], allow_missing: bool) -> list[str]:
     """The days that have a folder; fails if one has none, unless ``allow_missing``."""
@@ -52,25 +40,23 @@ def quarantine_levels(wh: Warehouse, days: list[str]) -> None:
     quarantine_by_day(levels.level_rejects(lines), wh.path("quarantine/level"), days)
 
 
-def apply_activity_day(wh: Warehouse, day: str, keep_latest: bool = False, quarantine: bool = True) -> DataFrame:
-    """One day's activity applied to the newest users version below this step's own."""
-    version = f"{day}-{ACTIVITY_STEP}"
-    if quarantine:
-        quarantine_activity(wh, [day])
-    lines = daily_logs.scan_day(wh.table("activity_lines"), day=day)
-    new = user_ops.upsert_activity(wh.users_before(version), activity.ingest_activity(lines), keep_latest)
-    return _write_users(wh, new, version)
+def merge_day(wh: Warehouse, day: str, activity_log: bool = True, level_log: bool = True, quarantine: bool = True) -> DataFrame:
+    """One day's activity, levels or both merged into the newest users and written as a new version.
 
-
-def apply_levels_day(wh: Warehouse, day: str, quarantine: bool = True) -> DataFrame:
-    """One day's level snapshot: rows updated since that day's midnight, applied to users."""
-    version = f"{day}-{LEVEL_STEP}"
-    if quarantine:
-        quarantine_levels(wh, [day])
-    lines = daily_logs.scan_day(wh.table("level_lines"), day=day)
-    changed = levels.changed_levels(levels.valid_level_updates(lines), dates.epoch_ms(dates.parse_day(day)))
-    new = user_ops.upsert_levels(wh.users_before(version), changed)
-    return _write_users(wh, new, version)
+    Of the level snapshot, the rows updated since that day's midnight count. Both logs together cost one
+    shuffle and one write of the users table, as updates of different columns commute.
+    """
+    act = updates = None
+    if activity_log:
+        if quarantine:
+            quarantine_activity(wh, [day])
+        act = activity.ingest_activity(daily_logs.scan_day(wh.table("activity_lines"), day=day))
+    if level_log:
+        if quarantine:
+            quarantine_levels(wh, [day])
+        lines = daily_logs.scan_day(wh.table("level_lines"), day=day)
+        updates = levels.changed_levels(levels.valid_level_updates(lines), dates.epoch_ms(dates.parse_day(day)))
+    return wh.write_users(user_ops.merge_day(wh.newest_users(), day, act, updates))
 
 
 def daily_activity(spark: SparkSession, root: str, run_date: str | None = None, day: str | None = None,
@@ -81,32 +67,21 @@ def daily_activity(spark: SparkSession, root: str, run_date: str | None = None,
     """
     wh = Warehouse(spark, root, out_dir=out_dir, run_date=run_date)
     _require_days(wh, "activity_lines", [day or wh.day], allow_missing)
-    return apply_activity_day(wh, day or wh.day)
+    return merge_day(wh, day or wh.day, level_log=False)
 
 
 def daily_levels(spark: SparkSession, root: str, run_date: str | None = None, day: str | None = None,
                  out_dir: str | None = None, allow_missing: bool = False) -> DataFrame:
     wh = Warehouse(spark, root, out_dir=out_dir, run_date=run_date)
     _require_days(wh, "level_lines", [day or wh.day], allow_missing)
-    return apply_levels_day(wh, day or wh.day)
+    return merge_day(wh, day or wh.day, activity_log=False)
 
 
 def refresh_day(wh: Warehouse, day: str, allow_missing: bool = False) -> DataFrame:
-    """Activity then levels of one day, applied in one join and written as the level step's version.
-
-    Keyed updates of different columns commute, so one pass over the users
-    gives what the two steps give one after the other, with one shuffle and one
-    write of the users table instead of two.
-    """
-    version = f"{day}-{LEVEL_STEP}"
+    """Activity and levels of one day, applied in one join."""
     for table in ("activity_lines", "level_lines"):
         _require_days(wh, table, [day], allow_missing)
-    quarantine_activity(wh, [day])
-    quarantine_levels(wh, [day])
-    act = activity.ingest_activity(daily_logs.scan_day(wh.table("activity_lines"), day=day))
-    lines = daily_logs.scan_day(wh.table("level_lines"), day=day)
-    changed = levels.changed_levels(levels.valid_level_updates(lines), dates.epoch_ms(dates.parse_day(day)))
-    return _write_users(wh, user_ops.upsert_day(wh.users_before(version), act, changed), version)
+    return merge_day(wh, day)
 
 
 def daily_refresh(spark: SparkSession, root: str, run_date: str | None = None, out_dir: str | None = None,
@@ -128,7 +103,7 @@ def backfill_activity(spark: SparkSession, root: str, first_day: str = None, las
     quarantine_activity(wh, days)
     result = None
     for day in days:
-        result = apply_activity_day(wh, day, quarantine=False)
+        result = merge_day(wh, day, level_log=False, quarantine=False)
     return result if result is not None else wh.users()
 
 
@@ -143,8 +118,7 @@ def backfill_activity_keep_latest(spark: SparkSession, root: str, first_day: str
     days = _backfill_days(wh, "activity_lines", first_day, last_day, allow_missing)
     lines = wh.table("activity_lines").where(F.col("day").isin(days))
     quarantine_activity(wh, days)
-    new = user_ops.upsert_activity(wh.users(), activity.ingest_activity(lines), keep_latest=True)
-    return _write_users(wh, new, f"{days[-1]}-{ACTIVITY_STEP}")
+    return wh.write_users(user_ops.merge_latest_activity(wh.newest_users(), activity.ingest_activity(lines)))
 
 
 def backfill_levels(spark: SparkSession, root: str, first_day: str = None, last_day: str = None,
@@ -155,7 +129,7 @@ def backfill_levels(spark: SparkSession, root: str, first_day: str = None, last_
     quarantine_levels(wh, days)
     result = None
     for day in days:
-        result = apply_levels_day(wh, day, quarantine=False)
+        result = merge_day(wh, day, activity_log=False, quarantine=False)
     return result if result is not None else wh.users()
 
 
@@ -202,7 +176,6 @@ def flag_audit(spark: SparkSession, root: str) -> DataFrame:
 def clean_flags(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Reset every flag 1 to 0, write the users as a new version, and fail unless none is left."""
     wh = Warehouse(spark, root, out_dir=out_dir)
-    version = f"{wh.day}-{RESET_STEP}"
-    written = _write_users(wh, user_ops.reset_flags(wh.users_before(version)), version)
+    written = wh.write_users(user_ops.reset_flags(wh.newest_users()))
     user_ops.assert_no_flags(written)
     return written

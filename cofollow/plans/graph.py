@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from cofollow import tables
 from cofollow.operators import graph as graph_ops
 from cofollow.operators.users import ensure_users as ensure_op
-from cofollow.operators.users import users_frame
 from cofollow.plans.warehouse import Warehouse
 from cofollow.sources import topic
 from cofollow.sources.rejects import quarantine
@@ -51,7 +50,7 @@ def rebuild_follow_graph(spark: SparkSession, root: str, out_dir: str | None = N
     decoded = stage_topic(wh)
     quarantine(topic.rejects_of(decoded), wh.path("quarantine/follow"))
     events = topic.events_of(decoded)
-    users = ensure_op(wh.users_before(f"{wh.day}-0-graph"), graph_ops.follow_event_ids(events))
+    users = ensure_op(wh.newest_users(), graph_ops.follow_event_ids(events))
     return write_graph(wh, graph_ops.apply_edge_ops(wh.follows(), graph_ops.last_edge_op(events)), users)
 
 
@@ -69,13 +68,13 @@ def catch_up_follow_graph(wh: Warehouse, compact_every: int = 20) -> tuple[DataF
     state = wh.path("follow_graph")
     writer = stream.maintain_follow_graph(messages, state, wh.path("checkpoints/follow_graph"), compact_every)
     stream.run_until_caught_up(writer)
-    return stream.current_edges(wh.spark, state, wh.follows()), stream.current_users(wh.spark, state, wh.users_before(f"{wh.day}-0-graph"))
+    return stream.current_edges(wh.spark, state, wh.follows()), stream.current_users(wh.spark, state, wh.newest_users())
 
 
 def write_graph(wh: Warehouse, edges: DataFrame, users: DataFrame) -> DataFrame:
     """Write the graph as new versions, which the daily steps start from; returns the edges read back."""
-    version = f"{wh.day}-0-graph"
-    tables.write_version(users_frame(users), wh.path("users"), version)
+    wh.write_users(users)
+    version = tables.next_version(wh.spark, wh.path("follows"))
     return wh.spark.read.parquet(tables.write_version(edges, wh.path("follows"), version))
 
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from cofollow import tables
 from cofollow.functions import dates
-from cofollow.operators.users import USER_SCHEMA
+from cofollow.operators.users import STORED_SCHEMA, USER_COLUMNS, USER_SCHEMA, users_frame
 from cofollow.session import configure, new_run_dir
 from cofollow.sources import daily_logs
 
@@ -96,9 +96,24 @@ class Warehouse:
     def users(self) -> DataFrame:
         return self.spark.read.schema(USER_SCHEMA).parquet(f"{self.root}/graph_users.parquet")
 
-    def users_before(self, version: str) -> DataFrame:
-        """The newest users version written below ``version`` in the output folder, else the stored users."""
-        return tables.read_latest(self.spark, self.path("users"), base=self.users(), below=version, schema=USER_SCHEMA)
+    def newest_users(self) -> DataFrame:
+        """The newest users version in the output folder, else the stored users, with the days that set their values."""
+        return tables.read_latest(self.spark, self.path("users"), base=users_frame(self.users()), schema=STORED_SCHEMA)
+
+    def write_users(self, users: DataFrame) -> DataFrame:
+        """Write ``users`` as the newest version; returns them read back, without the days."""
+        version = tables.next_version(self.spark, self.path("users"))
+        path = tables.write_version(users_frame(users), self.path("users"), version)
+        return tables.read_version(self.spark, path, STORED_SCHEMA).select(*USER_COLUMNS)
+
+    def newest_store(self) -> DataFrame:
+        """The store's contents after the newest job that wrote them in the output folder, else the snapshot."""
+        return tables.read_latest(self.spark, self.path("store"), base=self.table("served_lists"))
+
+    def write_store(self, contents: DataFrame) -> DataFrame:
+        """Write the store's contents as the newest version and return them read back."""
+        version = tables.next_version(self.spark, self.path("store"))
+        return tables.read_version(self.spark, tables.write_version(contents, self.path("store"), version))
 
     def follows(self) -> DataFrame:
         return self.table("graph_follows").select("follower_uid", "followee_uid")

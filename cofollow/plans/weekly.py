@@ -16,13 +16,10 @@ from cofollow.functions import dates
 from cofollow.operators import ratings as rating_ops
 from cofollow.operators import recommend as rec
 from cofollow.operators import serving
-from cofollow.operators.users import USER_SCHEMA, users_frame
 from cofollow.plans.warehouse import Warehouse
 from cofollow.sources import lists, ratings
 from cofollow.sources.rejects import quarantine
 
-FLAGS_STEP = "3-flags"
-
 
 # Ratings and flags.
 
@@ -68,18 +65,11 @@ def set_flags(spark: SparkSession, root: str, run_date: str | None = None) -> Da
 
 
 def refresh_flags(wh: Warehouse) -> DataFrame:
-    """Reset and set the flags in one write of a new users version; returns it read back.
-
-    The version sorts after the daily steps of the day before the run date, whose users it starts
-    from, and before those of the next day, which start from it.
-    """
+    """Reset and set the flags of the newest users in one write of a new version; returns it read back."""
     from cofollow.plans.ingest import rating_window
 
     quarantine(ratings.rating_rejects(rating_window(wh)), wh.path(f"quarantine/rating/run={dates.day_label(wh.run_date)}"))
-    version = f"{wh.day}-{FLAGS_STEP}"
-    refreshed = rating_ops.refresh_flags(wh.users_before(version), _history(wh))
-    path = tables.write_version(users_frame(refreshed), wh.path("users"), version)
-    return tables.read_version(wh.spark, path, USER_SCHEMA)
+    return wh.write_users(rating_ops.refresh_flags(wh.newest_users(), _history(wh)))
 
 
 def weekly_flags(spark: SparkSession, root: str, run_date: str | None = None, out_dir: str | None = None) -> DataFrame:
@@ -247,24 +237,17 @@ def weekly_recommend(spark: SparkSession, root: str, run_date: str | None = None
 
 # Publishing.
 
-def _store_dir(wh: Warehouse) -> str:
-    return wh.path("store")
-
-
-def publish(wh: Warehouse, lists_df: DataFrame, snapshot: DataFrame, client_factory=None) -> DataFrame:
+def publish(wh: Warehouse, lists_df: DataFrame, client_factory=None) -> DataFrame:
     """Publish ``(uid, candidates)`` lists of two or more; return the store afterwards.
 
     With ``client_factory`` the entries are also sent to a live store from the
     executors, in batches of 5,000 keys; a failed write fails the job. The store
-    contents after publishing are written as a new version of the store table.
+    contents after publishing are written as a new version of the store table, from the newest one.
     """
     entries = serving.serving_entries(rec.publishable_lists(lists_df))
     if client_factory is not None:
         serving.publish_entries(entries, client_factory, serving.BATCH_SIZE)
-    after = serving.store_after_publish(snapshot, entries, wh.publish_at)
-    version = wh.publish_at.strftime("%Y%m%d%H%M%S")
-    path = tables.write_version(after, _store_dir(wh), version)
-    return wh.spark.read.parquet(path)
+    return wh.write_store(serving.store_after_publish(wh.newest_store(), entries, wh.publish_at))
 
 
 def weekly_publish(spark: SparkSession, root: str, run_date: str | None = None, out_dir: str | None = None,
@@ -272,7 +255,7 @@ def weekly_publish(spark: SparkSession, root: str, run_date: str | None = None,
     """From the run date: window, recommend, export, publish; returns the store afterwards."""
     wh = Warehouse(spark, root, out_dir=out_dir, run_date=run_date)
     ranked = recommend_and_export(wh, wh.users(), wh.follows())
-    return publish(wh, rec.recommendation_lists(ranked), wh.table("served_lists"), client_factory)
+    return publish(wh, rec.recommendation_lists(ranked), client_factory)
 
 
 def imported_lists(wh: Warehouse, merge: bool = True) -> DataFrame:
@@ -301,7 +284,7 @@ def publish_lists(spark: SparkSession, root: str, client_factory=None) -> DataFr
 def load_lists_to_store(spark: SparkSession, root: str, out_dir: str | None = None, client_factory=None) -> DataFrame:
     """Loader: merge the shards' list files and load them; returns the store afterwards."""
     wh = Warehouse(spark, root, out_dir=out_dir)
-    return publish(wh, imported_lists(wh), wh.table("served_lists"), client_factory)
+    return publish(wh, imported_lists(wh), client_factory)
 
 
 def prune_served_lists(spark: SparkSession, root: str, run_date: str | None = None, out_dir: str | None = None,
@@ -312,14 +295,14 @@ def prune_served_lists(spark: SparkSession, root: str, run_date: str | None = No
     the changed and deleted keys are sent to a live store first; a failed write fails the job.
     """
     wh = Warehouse(spark, root, out_dir=out_dir, run_date=run_date)
-    eligible = rec.eligible_candidates(wh.users(), wh.since_ms)
+    eligible = rec.eligible_candidates(wh.newest_users(), wh.since_ms)
     staged = wh.path("staged/pruned")
-    serving.prune_lists(wh.table("served_lists"), eligible, wh.publish_at).write.mode("overwrite").parquet(staged)
+    serving.prune_lists(wh.newest_store(), eligible, wh.publish_at).write.mode("overwrite").parquet(staged)
     pruned = spark.read.parquet(staged)
     if client_factory is not None:
         serving.publish_entries(serving.pruning_entries(pruned, wh.publish_at), client_factory, serving.BATCH_SIZE)
     after = pruned.where("kept is not null").select("key", F.col("kept").alias("items"), "expires_at")
-    return spark.read.parquet(tables.write_version(after, _store_dir(wh), f"{wh.publish_at:%Y%m%d%H%M%S}-pruned"))
+    return wh.write_store(after)
 
 
 def weekly_refresh(spark: SparkSession, root: str, run_date: str | None = None, out_dir: str | None = None,
@@ -338,4 +321,4 @@ def weekly_refresh(spark: SparkSession, root: str, run_date: str | None = None,
     refresh_day(wh, wh.day)
     flagged = refresh_flags(wh)
     ranked = recommend_and_export(wh, flagged, edges)
-    return publish(wh, rec.recommendation_lists(ranked), wh.table("served_lists"), client_factory)
+    return publish(wh, rec.recommendation_lists(ranked), client_factory)

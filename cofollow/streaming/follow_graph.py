@@ -36,7 +36,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cofollow import tables
 from cofollow.operators.graph import apply_edge_ops, follow_event_ids, last_edge_op
-from cofollow.operators.users import USER_COLUMNS, ensure_users
+from cofollow.operators.users import ensure_users
 from cofollow.sources.topic import MESSAGE_SCHEMA, decode_messages, events_of, follow_events, rejects_of
 
 EVENT_COLUMNS = ["msg_partition", "msg_offset", "msg_ts", "follower_uid", "followee_uid", "op"]
@@ -266,7 +266,7 @@ def current_users(spark: SparkSession, state_dir: str, base_users: DataFrame) ->
     """Users now: stored users plus both ends of every applied follow event."""
     ids = _event_ids(spark, state_dir)
     if ids is None:
-        return base_users.select(*USER_COLUMNS)
+        return base_users
     return ensure_users(base_users, ids)
 
 

@@ -6,8 +6,9 @@ as a new version folder ``<table>/v=<version>`` and readers take the newest
 version that finished (has ``_SUCCESS``), optionally strictly below a given
 version so that a retried job never reads its own output.
 
-Versions are strings compared in order; jobs name them by day and step
-(``20260131-1``) or by micro-batch id (zero-padded), so they sort correctly.
+Versions are strings compared in order. Jobs number them in the order they
+run, each starting from the newest finished version, so one job at a time may
+write a table; the stream names its versions by micro-batch id (zero-padded).
 """
 
 from __future__ import annotations
@@ -71,6 +72,12 @@ def latest_version(spark: SparkSession, table_dir: str, below: str | None = None
     return versions[-1] if versions else None
 
 
+def next_version(spark: SparkSession, table_dir: str) -> str:
+    """A version name that sorts after every finished one: ``run-<number>``."""
+    newest = latest_version(spark, table_dir) or ""
+    return f"run-{int(newest[4:]) + 1 if newest.startswith('run-') else 1:08d}"
+
+
 def read_version(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read one version; with the table's ``schema`` no footer is opened to infer it."""
     reader = spark.read.schema(schema) if schema else spark.read

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cofollow.functions.dates import normalize_epochs
 from cofollow.operators import recommend as rec
+from cofollow.operators import users
 from cofollow.plans import daily, weekly
 
 DAY_MS = 86_400_000
@@ -64,3 +65,44 @@ def test_busy_fan_is_split_without_changing_the_overlaps(spark, root, monkeypatc
 def test_epoch_no_timestamp_can_hold_is_null(spark):
     df = spark.createDataFrame([("9" * 19,), ("1769904000",), ("99999999999",)], "t string")
     assert [r.o for r in normalize_epochs(df, "t", "o").collect()][:2] == [None, "2026-02-01 00:00:00"]
+
+
+def test_jobs_give_the_same_users_in_any_order(spark, root, tmp_path):
+    jobs = {
+        "first day": lambda out: daily.daily_activity(spark, root, day="20260201", run_date="2026-02-02", out_dir=out),
+        "second day": lambda out: daily.daily_activity(spark, root, day="20260202", run_date="2026-02-03", out_dir=out),
+        "flags": lambda out: weekly.weekly_flags(spark, root, run_date="2026-02-01", out_dir=out),
+        "backfill": lambda out: daily.backfill_activity_keep_latest(spark, root, "20260131", "20260202", out_dir=out),
+        "first day again": lambda out: daily.daily_activity(spark, root, day="20260201", run_date="2026-02-02", out_dir=out),
+    }
+    results = []
+    for i, order in enumerate((list(jobs), list(jobs)[::-1], ["flags", "second day", "backfill", "first day", "first day again"])):
+        for name in order:
+            users = jobs[name](str(tmp_path / f"run{i}"))
+        results.append(sorted(map(tuple, users.collect()), key=str))
+    assert results[0] == results[1] == results[2]
+    found = {u: (ms, flag) for u, ms, _, flag in results[0]}
+    assert (found["h1"], found["h2"]) == ((FEB_1 + 5, 1), (FEB_1 + DAY_MS + 5, 0))
+
+
+def test_late_day_changes_only_users_no_later_day_set(spark, tmp_path):
+    stored = spark.createDataFrame(
+        [("a", 9, 5, 1, "20260202", "20260131"), ("b", 9, 5, 0, "20260131", "20260202"), ("c", 9, 5, None, None, None)],
+        "uid string, last_active_ms long, level int, flag int, active_day string, level_day string",
+    )
+    activity = spark.createDataFrame([(u, ms) for u in "abcd" for ms in (3, 4)], "uid string, active_ms long")
+    levels = spark.createDataFrame([(u, 7, "2026-02-01 10:00:00") for u in "abcd"], "uid string, level int, t string").selectExpr("uid", "level", "cast(t as timestamp) updated_at")
+    got = {r.uid: tuple(r)[1:] for r in users.merge_day(stored, "20260201", activity, levels).collect()}
+    assert got == {
+        "a": (9, 7, 1, "20260202", "20260201"), "b": (4, 5, 0, "20260201", "20260202"),
+        "c": (4, 7, None, "20260201", "20260201"), "d": (4, 7, None, "20260201", "20260201"),
+    }
+
+
+def test_pruning_keeps_the_lists_just_published(spark, root, out_dir):
+    at = "2026-02-02"
+    spark.createDataFrame([], "key string, items array<string>, expires_at timestamp").write.parquet(f"{root}/served_lists.parquet")
+    published = weekly.weekly_publish(spark, root, run_date=at, out_dir=out_dir).collect()
+    pruned = weekly.prune_served_lists(spark, root, run_date=at, out_dir=out_dir).collect()
+    assert len(published) == 5 and sorted(pruned) == sorted(published)
+    assert sorted(weekly.prune_served_lists(spark, root, run_date=at, out_dir=out_dir).collect()) == sorted(published)
