@@ -42,8 +42,8 @@ DEFAULT_MIN_LEVEL = 4
 DEFAULT_THRESHOLD = 2
 DEFAULT_TOP_K = 30
 
-# Co-follow paths of one fan that one part of the self-join makes.
-PATHS_PER_PART = 1_000_000
+# Seeds and candidates of one fan that meet in one part of the self-join: up to a million paths.
+USERS_PER_PART = 1_000
 
 
 def _active(since_ms: int):
@@ -134,21 +134,31 @@ def co_follow_paths(
 
 
 def _busy_fans(edges: DataFrame) -> DataFrame:
-    """``(fan_uid, parts)`` of fans with more than ``PATHS_PER_PART`` paths.
+    """``(fan_uid, seed_parts, cand_parts)`` of fans with more paths than one part of the self-join takes.
 
     Such a fan has few edges but one path per seed and candidate it follows, so Spark, which splits
     partitions by their bytes, would leave all of its paths to one task.
     """
-    paths = F.sum(F.col("is_seed").cast("long")) * F.sum(F.col("is_cand").cast("long"))
-    return edges.groupBy(F.col("follower_uid").alias("fan_uid")).agg(
-        F.ceil(paths / PATHS_PER_PART).alias("parts")
-    ).where("parts > 1")
+    parts = {f"{kind}_parts": F.ceil(F.sum(F.col(f"is_{kind}").cast("long")) / USERS_PER_PART) for kind in ("seed", "cand")}
+    return edges.groupBy(F.col("follower_uid").alias("fan_uid")).agg(*[n.alias(c) for c, n in parts.items()]).where(
+        F.col("seed_parts") * F.col("cand_parts") > 1
+    )
 
 
 def _paths_of(edges: DataFrame) -> DataFrame:
-    """The self-join of fan edges on the fan: one row per seed, fan and other candidate.
+    """The self-join of fan edges on the fan: one row per seed, fan and other candidate."""
+    seeds, cands = _dealt_sides(edges)
+    return seeds.join(cands, ["fan_uid", "seed_part", "cand_part"]).where(F.col("candidate_uid") != F.col("uid")).select(
+        "uid", "fan_uid", "candidate_uid", "shard"
+    )
+
+
+def _dealt_sides(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Seeds and candidates per fan, dealt so that every pair of a fan meets in exactly one part.
 
-    A busy fan's seeds are dealt to several parts, and its candidates are copied to each.
+    A busy fan's seeds are cut into rows and its candidates into columns of a grid. Each seed is copied to
+    the parts of its row and each candidate to those of its column, so the copies grow with the root of the
+    number of parts.
     """
     s = edges.where(F.col("is_seed")).select(
         F.col("follower_uid").alias("fan_uid"), F.col("followee_uid").alias("uid"), "shard"
@@ -157,12 +167,14 @@ def _paths_of(edges: DataFrame) -> DataFrame:
         F.col("follower_uid").alias("fan_uid"), F.col("followee_uid").alias("candidate_uid")
     )
     busy = _busy_fans(edges)
-    parts = F.coalesce("parts", F.lit(1))
-    s = s.join(busy, "fan_uid", "left").withColumn("part", F.pmod(F.xxhash64("uid"), parts)).drop("parts")
-    c = c.join(busy, "fan_uid", "left").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))).drop("parts")
-    return s.join(c, ["fan_uid", "part"]).where(F.col("candidate_uid") != F.col("uid")).select(
-        "uid", "fan_uid", "candidate_uid", "shard"
-    )
+
+    def dealt(side: DataFrame, user: str, own: str, other: str) -> DataFrame:
+        count = lambda kind: F.greatest(F.coalesce(f"{kind}_parts", F.lit(1)), F.lit(1))
+        copies = F.explode(F.sequence(F.lit(0).cast("long"), count(other) - 1))
+        parts = side.join(busy, "fan_uid", "left").withColumn(f"{own}_part", F.pmod(F.xxhash64(user), count(own)))
+        return parts.withColumn(f"{other}_part", copies).drop("seed_parts", "cand_parts")
+
+    return dealt(s, "uid", "seed", "cand"), dealt(c, "candidate_uid", "cand", "seed")
 
 
 def overlap_counts(paths: DataFrame) -> DataFrame:
@@ -231,9 +243,11 @@ def fan_recommendations(ranked: DataFrame, follows: DataFrame, fans: DataFrame,
     followed, which needs no second join with the edges. Scores are combined per fan and candidate before
     their shuffle, and at most ``k`` rows of a fan leave a task for the ranking.
     """
-    lists = ranked.groupBy(F.col("uid").alias("followee_uid")).agg(
+    # The key is made anew, so that the lists are shuffled once more for the join: Spark splits a hot
+    # partition only if both sides come straight from a shuffle.
+    lists = ranked.groupBy("uid").agg(
         F.collect_list(F.struct("candidate_uid", F.col("overlap").cast("long").alias("overlap"))).alias("listed")
-    )
+    ).select(F.concat("uid", F.lit("")).alias("followee_uid"), "listed")
     edges = follows.select("follower_uid", "followee_uid").distinct().join(
         fans.select(F.col("uid").alias("follower_uid")), "follower_uid", "left_semi"
     )

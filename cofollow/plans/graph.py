@@ -68,6 +68,7 @@ def catch_up_follow_graph(wh: Warehouse, compact_every: int = 20) -> tuple[DataF
     state = wh.path("follow_graph")
     writer = stream.maintain_follow_graph(messages, state, wh.path("checkpoints/follow_graph"), compact_every)
     stream.run_until_caught_up(writer)
+    stream.fold_unread(wh.table("relation_messages"), state, stream.fold_records)
     return stream.current_edges(wh.spark, state, wh.follows()), stream.current_users(wh.spark, state, wh.newest_users())
 
 
@@ -92,4 +93,5 @@ def follow_stream(spark: SparkSession, root: str, out_dir: str | None = None) ->
     out = wh.path("follow_events")
     writer = stream.write_follow_events(events, messages, out, wh.path("checkpoints/follow_events"))
     stream.run_until_caught_up(writer)
+    stream.fold_unread(wh.table("relation_messages"), out, stream.write_events)
     return stream.read_follow_events(spark, out)

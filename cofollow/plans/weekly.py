@@ -215,6 +215,7 @@ def recommend_for_seeds(spark: SparkSession, root: str, run_date: str | None = N
         ranked = rec.recommend(wh.users(), wh.follows(), wh.since_ms, seeds=seeds)
         (
             ranked.select("uid", "candidate_uid", F.col("overlap").cast("long"), F.col("rank").cast("int"), "shard")
+            .hint("rebalance", "shard")
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("shard").parquet(ranked_path)
         )

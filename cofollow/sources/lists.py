@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cofollow import tables
 from cofollow.functions.jsonfields import with_parsed
 
 SOURCE = "list"
@@ -24,12 +25,15 @@ def list_lines(lists: DataFrame) -> DataFrame:
 
 
 def export_recommendations(lists: DataFrame, path: str, n_files: int = 1) -> str:
-    """Write the lists as ``n_files`` text files, replacing earlier output at ``path``.
+    """Write the lists as exactly ``n_files`` text files, replacing earlier output at ``path``.
+
+    With fewer lists than files, some files are empty.
 
     ``repartition`` rather than ``coalesce`` keeps the stages that compute the
     lists parallel when few files are asked for.
     """
     list_lines(lists).repartition(n_files).write.mode("overwrite").text(path)
+    tables.add_empty_files(lists.sparkSession, path, n_files)
     return path
 
 
@@ -37,11 +41,12 @@ def export_sharded(lists: DataFrame, path: str) -> str:
     """Write lists that carry a ``shard`` column, one folder per shard.
 
     Only the shards present in ``lists`` are replaced, so rerunning one shard
-    leaves the others' output alone.
+    leaves the others' output alone. A shard goes to one task, or to several if
+    it is larger than the session's advisory partition size.
     """
     (
         lists.select("shard", _line().alias("line"))
-        .repartition("shard")
+        .hint("rebalance", "shard")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("shard")

@@ -13,6 +13,7 @@ folder), in versions named by batch id:
 - ``ops/batch=<id>``: the batch's last event per pair, unfollows included;
 - ``ids/batch=<id>``: ids at either end of the batch's follow events;
 - ``rejects/batch=<id>``: the batch's rejected records;
+- ``positions/v=<id>``: per topic partition, the newest record read up to that batch;
 - ``ops_delta/v=<id>`` and ``ids_delta/v=<id>``: every ``compact_every``
   batches, the fold of the batches since the previous compaction;
 - ``ops_base/v=<id>`` and ``ids_base/v=<id>``: every ``compact_every *
@@ -23,11 +24,18 @@ folder), in versions named by batch id:
 A batch writes only its own folders (overwrite, so a retry replaces a partial
 attempt) and its compaction reads only versions of earlier batches plus its
 own in-memory result, so a retried batch never reads its own output. No
-watermark is used: edges never expire, and no state is kept in the stream.
+watermark is used: edges never expire, and no state is kept in the stream. A
+running stream deletes its own folders once they are covered by the full fold
+before the newest one, so their number stays bounded and readers are not disturbed.
+
+A file source knows files by name and ignores records added under a name it has
+seen. ``fold_unread`` finds them by their positions and folds them as a batch of
+their own, named after the stream's newest one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +47,7 @@ from cofollow.operators.graph import apply_edge_ops, follow_event_ids, last_edge
 from cofollow.operators.users import ensure_users
 from cofollow.sources.topic import MESSAGE_SCHEMA, decode_messages, events_of, follow_events, rejects_of
 
+POSITIONS = "msg_partition int, newest_offset long"
 EVENT_COLUMNS = ["msg_partition", "msg_offset", "msg_ts", "follower_uid", "followee_uid", "op"]
 
 
@@ -114,18 +123,54 @@ def write_follow_events(events_stream: DataFrame, messages_stream: DataFrame | N
     source = messages_stream if messages_stream is not None else events_stream
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        tag = _tag(batch_id)
         if messages_stream is not None:
-            decoded = decode_messages(batch).persist()
-            events_of(decoded, dedupe=True).write.mode("overwrite").parquet(f"{out_dir}/events/batch={tag}")
-            rejects_of(decoded).write.mode("overwrite").parquet(f"{out_dir}/rejects/batch={tag}")
-            decoded.unpersist()
+            write_events(batch, _tag(batch_id), out_dir)
         else:
-            batch.distinct().write.mode("overwrite").parquet(f"{out_dir}/events/batch={tag}")
+            batch.distinct().write.mode("overwrite").parquet(f"{out_dir}/events/batch={_tag(batch_id)}")
 
     return source.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
 
 
+def write_events(records: DataFrame, tag: str, out_dir: str) -> None:
+    """Write the events, rejects and positions of some raw records as batch ``tag``."""
+    decoded = decode_messages(records).persist()
+    try:
+        events_of(decoded, dedupe=True).write.mode("overwrite").parquet(f"{out_dir}/events/batch={tag}")
+        rejects_of(decoded).write.mode("overwrite").parquet(f"{out_dir}/rejects/batch={tag}")
+        _write_positions(decoded, tag, out_dir)
+    finally:
+        decoded.unpersist()
+
+
+def _read_positions(spark: SparkSession, folder: str, below: str | None = None) -> DataFrame:
+    none = spark.createDataFrame([], POSITIONS)
+    return tables.read_latest(spark, f"{folder}/positions", base=none, below=below, schema=POSITIONS)
+
+
+def _write_positions(records: DataFrame, tag: str, folder: str) -> None:
+    """Write the newest offset per topic partition after batch ``tag``; written last, it marks the batch as done."""
+    own = records.select("msg_partition", F.col("msg_offset").alias("newest_offset"))
+    newest = _read_positions(records.sparkSession, folder, below=tag).unionByName(own)
+    positions = newest.groupBy("msg_partition").agg(F.max("newest_offset").alias("newest_offset"))
+    tables.write_version(positions.coalesce(1), f"{folder}/positions", tag)
+
+
+def fold_unread(topic: DataFrame, folder: str, fold: Callable[[DataFrame, str, str], object]) -> bool:
+    """Pass records of ``topic`` that no batch in ``folder`` has read to ``fold(records, tag, folder)``.
+
+    Call it when the stream has caught up. Records are told by their offset, which only grows within a
+    topic partition. Returns whether there were any.
+    """
+    spark = topic.sparkSession
+    read = F.coalesce(F.col("msg_offset") <= F.col("newest_offset"), F.lit(False))
+    unread = topic.join(_read_positions(spark, folder), "msg_partition", "left").where(~read).select(*topic.columns)
+    if unread.isEmpty():
+        return False
+    batch, _, extra = (tables.latest_version(spark, f"{folder}/positions") or "").partition(".")
+    fold(unread, f"{batch}.{int(extra or 0) + 1:06d}", folder)
+    return True
+
+
 def _batch_paths(spark: SparkSession, folder: str, after: str | None = None, below: str | None = None) -> list[str]:
     return [f"{folder}/batch={b}" for b in tables.list_versions(spark, folder, "batch=", after, below)]
 
@@ -211,9 +256,13 @@ def apply_batch(batch: DataFrame, batch_id: int, state_dir: str, compact_every:
     at every compaction, and a reader opens at most ``merge_every`` deltas and
     ``compact_every`` batch folders besides the base.
     """
-    spark = batch.sparkSession
-    tag = _tag(batch_id)
-    decoded = decode_messages(batch).persist()
+    fold_records(batch, _tag(batch_id), state_dir, (batch_id + 1) % compact_every == 0, (batch_id + 1) % (compact_every * merge_every) == 0)
+
+
+def fold_records(records: DataFrame, tag: str, state_dir: str, compact: bool = False, merge: bool = False) -> None:
+    """Write what some raw records do to the graph as batch ``tag``; then fold the latest batches, or with ``merge`` all."""
+    spark = records.sparkSession
+    decoded = decode_messages(records).persist()
     try:
         events = events_of(decoded)
         ops = last_edge_op(events)
@@ -221,16 +270,31 @@ def apply_batch(batch: DataFrame, batch_id: int, state_dir: str, compact_every:
         ops.write.mode("overwrite").parquet(f"{state_dir}/ops/batch={tag}")
         ids.write.mode("overwrite").parquet(f"{state_dir}/ids/batch={tag}")
         rejects_of(decoded).write.mode("overwrite").parquet(f"{state_dir}/rejects/batch={tag}")
-        if (batch_id + 1) % (compact_every * merge_every) == 0:
+        if merge:
             tables.write_version(_edge_ops(spark, state_dir, below=tag, extra=ops), f"{state_dir}/ops_base", tag)
             tables.write_version(_event_ids(spark, state_dir, below=tag, extra=ids), f"{state_dir}/ids_base", tag)
-        elif (batch_id + 1) % compact_every == 0:
+        elif compact:
             tables.write_version(_delta_ops(spark, state_dir, "ops", tag, ops), f"{state_dir}/ops_delta", tag)
             tables.write_version(_delta_ops(spark, state_dir, "ids", tag, ids), f"{state_dir}/ids_delta", tag)
+        _write_positions(decoded, tag, state_dir)
     finally:
         decoded.unpersist()
 
 
+def drop_folded(spark: SparkSession, state_dir: str, own: list[str]) -> None:
+    """Delete the folders of this run's batches ``own`` that the last full fold but one covers."""
+    folds = tables.list_versions(spark, f"{state_dir}/ids_base")
+    for tag in [t for t in own if len(folds) > 1 and t <= folds[-2]]:
+        for kind in ("ops", "ids"):
+            tables.remove(spark, f"{state_dir}/{kind}/batch={tag}")
+            tables.remove(spark, tables.version_path(f"{state_dir}/{kind}_delta", tag))
+            if tag < folds[-2]:
+                tables.remove(spark, tables.version_path(f"{state_dir}/{kind}_base", tag))
+        tables.remove(spark, tables.version_path(f"{state_dir}/positions", tag))
+        if tag < folds[-2]:
+            own.remove(tag)
+
+
 def maintain_follow_graph(
     messages: DataFrame, state_dir: str, checkpoint: str, compact_every: int = 20, merge_every: int = 10
 ):
@@ -242,9 +306,14 @@ def maintain_follow_graph(
     restart with the same ``checkpoint`` resumes from the saved source offsets
     and reruns an unfinished batch under its old id.
     """
-    return messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda batch, batch_id: apply_batch(batch, batch_id, state_dir, compact_every, merge_every)
-    )
+    own: list[str] = []
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        apply_batch(batch, batch_id, state_dir, compact_every, merge_every)
+        own.append(_tag(batch_id))
+        drop_folded(batch.sparkSession, state_dir, own)
+
+    return messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
 
 
 def run_until_caught_up(writer) -> StreamingQuery:

@@ -126,3 +126,11 @@ def remove(spark: SparkSession, path: str) -> None:
     """Delete a folder that the running job wrote itself and no longer needs."""
     fs, hpath, _ = _fs_and_path(spark, path)
     fs.delete(hpath, True)
+
+
+def add_empty_files(spark: SparkSession, path: str, n_files: int) -> None:
+    """Add empty part files to a text output, which lacks files for partitions without rows, up to ``n_files``."""
+    fs, hpath, jvm = _fs_and_path(spark, path)
+    written = sum(status.getPath().getName().startswith("part-") for status in fs.listStatus(hpath))
+    for i in range(written, n_files):
+        fs.create(jvm.org.apache.hadoop.fs.Path(hpath, f"part-{i:05d}-empty.txt")).close()

@@ -57,7 +57,7 @@ def test_seed_shards_follow_a_host_that_became_inactive(spark, root, out_dir):
 
 def test_busy_fan_is_split_without_changing_the_overlaps(spark, root, monkeypatch):
     whole = weekly.overlap_counts(spark, root, run_date="2026-02-02").collect()
-    monkeypatch.setattr(rec, "PATHS_PER_PART", 3)
+    monkeypatch.setattr(rec, "USERS_PER_PART", 2)
     split = weekly.overlap_counts(spark, root, run_date="2026-02-02").collect()
     assert sorted(whole) == sorted(split) and len(whole) == 20
 
