@@ -4,6 +4,9 @@ A text is read as one sequence of lower-case words, across line breaks, and ever
 compared with notices and full licence texts. A window reaches the threshold only if enough of its
 bigrams occur in the template at all. A running sum over the text tells where that can be, and only
 there are windows compared exactly.
+
+Notices of related licences differ in a word or two, which similarity alone overlooks. A window must
+therefore have the same names, versions and conditions as the notice, no more and no fewer.
 """
 
 from __future__ import annotations
@@ -47,9 +50,28 @@ TEMPLATES = [
     ("GPL-1.0-or-later", "This work is licensed under the GNU General Public License"),
     ("ISC", "Released under the ISC License"),
     ("MIT", "Released under the MIT License"),
+    ("MIT", "Released under the terms of the MIT License"),
+    ("MIT", "MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
+    ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("Apache-1.1", "Licensed under the Apache License, Version 1.1"),
+    ("LGPL-2.0", "This work is licensed under the GNU Library General Public License, version 2"),
+    ("LGPL-2.0", "This work is licensed under the GNU Lesser General Public License, version 2"),
+    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0"),
+    ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0"),
+    ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0"),
+    ("CC-BY-ND-4.0", "Creative Commons Attribution-NoDerivatives 4.0 International License"),
+    ("CC-BY-NC-SA-4.0", "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"),
+    ("CC-BY-NC-ND-4.0", "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"),
 ]
+# Words that tell related licences apart: names, conditions and the parts of version numbers.
+TELLING = frozenset(
+    "agpl apache affero bsd cc clause gpl isc lesser lgpl library mit mozilla mpl nc nd noncommercial noderivatives only or sa sharealike "
+    "0 1 2 3 4 5".split()
+)
+# Longer templates are whole texts, which differ in more than a few words.
+LONGEST_NOTICE = 60
 # The grant that files carry under these licences.
 _GRANT = (
     "you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; "
@@ -62,6 +84,8 @@ TEMPLATES += [
         ("LGPL", "Lesser General Public License", "2.1"), ("LGPL", "Lesser General Public License", "3.0"),
     )
 ]
+# The line that names a file's licence by its identifier.
+TEMPLATES += [(name, f"SPDX-License-Identifier: {name}") for name in dict.fromkeys(name for name, _ in TEMPLATES)]
 _WORD = re.compile(r"[^\W_]+")
 
 # Pairs of window start and end compared at once: bounds the memory.
@@ -90,7 +114,9 @@ class Notices:
         texts = [_WORD.findall(text.lower()) for _, text in templates]
         if any(len(words) < 2 for words in texts):
             raise ValueError("a template has at least two words")
-        self.words = {w: i for i, w in enumerate(sorted({w for words in texts for w in words}), 1)}
+        self.words = {w: i for i, w in enumerate(sorted(TELLING.union(*texts)), 1)}
+        self.telling = {self.words[w] for w in TELLING}
+        self.told = [self.telling & set(self.numbered(words).tolist()) if len(words) <= LONGEST_NOTICE else None for words in texts]
         pairs = [Counter(self._pairs(self.numbered(words)).tolist()) for words in texts]
         self.known = np.array(sorted({p for counts in pairs for p in counts}), np.int64)
         self.sizes = [counts.total() for counts in pairs]
@@ -115,7 +141,8 @@ class Notices:
         if not self.names or not texts:
             return []
         starts = np.cumsum([0, *(len(t) for t in texts)])
-        pairs = self._pairs(np.concatenate([*texts, [0]]))
+        words = np.concatenate([*texts, [0]])
+        pairs = self._pairs(words)
         places = np.flatnonzero(pairs)
         at = np.searchsorted(self.known, pairs[places]).clip(max=max(0, len(self.known) - 1))
         owner = np.searchsorted(starts, places, "right") - 1
@@ -131,7 +158,8 @@ class Notices:
                 found += self._windows(template, apart[hits], places[hits], at[hits])
         taken, kept = np.zeros(len(pairs), bool), []
         for _, _, template, first, last, dice in sorted(found):
-            if not taken[first : last + 1].any():
+            told = self.told[template]
+            if not taken[first : last + 1].any() and told in (None, self.telling.intersection(words[first : last + 2].tolist())):
                 taken[first : last + 1] = True
                 text = int(np.searchsorted(starts, first, "right")) - 1
                 kept.append((text, int(first - starts[text]), template, dice))

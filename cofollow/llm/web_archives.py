@@ -3,12 +3,16 @@
 ARC files open with a version block and hold records of one header line and a declared number of
 bytes. Version 1 lines have five fields, version 2 lines ten. Each record becomes a WARC record
 with an identifier made from its archive and offset, a WARC timestamp, a type and a payload digest.
-Records whose payload an earlier record has are written as revisits without the payload.
+Records whose payload an earlier record has are written as revisits without the payload. What was not
+fetched over HTTP, such as a name server's answer, becomes a resource record.
+
+Header lines that cannot be read are reported, and conversion goes on at the next line that can.
 """
 
 from __future__ import annotations
 
 import gzip
+import re
 from base64 import b32encode
 from collections.abc import Iterator
 from datetime import datetime, timezone
@@ -24,13 +28,22 @@ ARC_FIELDS = {
     "1": ("url", "ip", "date", "type", "length"),
     "2": ("url", "ip", "date", "type", "status", "checksum", "location", "offset", "filename", "length"),
 }
+# A line that opens a record: a URL, which may hold spaces, an address, a date, more fields and a length.
+_HEADER = re.compile(rb"^[A-Za-z][A-Za-z0-9+.-]*:[^\r\n]* [0-9A-Fa-f.:]+ [0-9]{4,14} [^\r\n]*[0-9]+\r?$", re.M)
+# The parts of a date that a short one leaves out.
+_FIRST_MOMENT = "00000101000000"
+_REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORDS_PER_FILE = 2000
 _END = "\r\n\r\n"
-_CONVERTED = "record_id string, url string, ip string, date string, http_head string, payload binary, payload_digest string"
+_CONVERTED = "record_id string, url string, ip string, date string, http_head string, content_type string, payload binary, payload_digest string, problem string"
 
 
 def arc_records(name: str, content: bytes) -> Iterator[dict]:
-    """Records of one ARC file's bytes, without its version block; a cut-off record ends the file."""
+    """Records of one ARC file's bytes, without its version block.
+
+    A record that cannot be converted has a ``problem``, and its header line as ``url``. One whose length
+    is unreadable or runs past the end of the file is skipped up to the next header line.
+    """
     fields, at = None, 0
     while at < len(content):
         end = content.find(b"\n", at)
@@ -38,38 +51,67 @@ def arc_records(name: str, content: bytes) -> Iterator[dict]:
         if not line:
             at += len(content[at : end + 1]) or len(content)
             continue
-        parts = line.split(" ")
-        length = int(parts[-1])
-        block = content[end + 1 : end + 1 + length]
-        if end < 0 or len(block) < length:
-            return
-        if fields is None:
-            fields = ARC_FIELDS[block.split(b" ", 1)[0].decode()]
-        else:
-            record = dict(zip(fields, parts))
-            head, _, payload = block.partition(b"\r\n\r\n") if block.startswith(b"HTTP/") else (b"", b"", block)
-            if not head:
-                head = f"HTTP/1.1 200 OK\r\nContent-Type: {record['type']}\r\nContent-Length: {len(payload)}".encode()
-            when = datetime.strptime(record["date"][:14].ljust(14, "0"), "%Y%m%d%H%M%S").replace(tzinfo=timezone.utc)
-            yield {
-                "record_id": f"<urn:uuid:{uuid5(NAMESPACE_URL, f'{name}#{at}')}>",
-                "url": record["url"], "ip": record["ip"], "date": when.strftime("%Y-%m-%dT%H:%M:%SZ"),
-                "http_head": head.decode("utf-8", "replace"), "payload": payload,
-                "payload_digest": b32encode(sha1(payload).digest()).decode(),
-            }
+        record_id = f"<urn:uuid:{uuid5(NAMESPACE_URL, f'{name}#{at}')}>"
+        # From the right, as only the URL can hold spaces.
+        parts = line.rsplit(" ", len(fields or ARC_FIELDS["1"]) - 1)
+        length = int(parts[-1]) if re.fullmatch("[0-9]+", parts[-1]) else None
+        block = content[end + 1 : end + 1 + (length or 0)]
+        problem = None
+        if length is None:
+            problem = "length is not a number"
+        elif end < 0 or len(block) < length:
+            problem = "record is cut off"
+        if problem:
+            yield {"record_id": record_id, "url": line, "problem": problem}
+            following = _HEADER.search(content, end + 1) if end >= 0 else None
+            at = following.start() if following else len(content)
+            continue
         at = end + 1 + length
+        if fields is None:
+            version = block.split(b" ", 1)[0].decode("ascii", "replace")
+            if line.startswith("filedesc:") and version in ARC_FIELDS:
+                fields = ARC_FIELDS[version]
+                continue
+            fields = ARC_FIELDS["1"]  # an archive whose version block is missing
+        record = dict(zip(fields, parts))
+        date = record.get("date", "")
+        try:
+            when = datetime.strptime(date[:14] + _FIRST_MOMENT[len(date) :], "%Y%m%d%H%M%S").replace(tzinfo=timezone.utc)
+        except ValueError:
+            when = None
+        if len(parts) < len(fields) or when is None:
+            yield {"record_id": record_id, "url": line, "problem": "fields are missing" if len(parts) < len(fields) else "date is not valid"}
+            continue
+        head, _, payload = block.partition(b"\r\n\r\n") if block.startswith(b"HTTP/") else (b"", b"", block)
+        fetched = bool(head) or record["url"].lower().startswith("http")
+        if fetched and not head:
+            head = f"HTTP/1.1 200 OK\r\nContent-Type: {record['type']}\r\nContent-Length: {len(payload)}".encode()
+        yield {
+            "record_id": record_id, "url": record["url"], "ip": record["ip"], "date": f"{when:%Y-%m-%dT%H:%M:%SZ}",
+            "http_head": head.decode("utf-8", "replace"), "content_type": None if fetched else record["type"],
+            "payload": payload, "payload_digest": b32encode(sha1(payload).digest()).decode(),
+        }
 
 
 def converted(archives: DataFrame) -> DataFrame:
     """One row per record of ``archives(path, content)``, as Spark's ``binaryFile`` source reads them.
 
     Gzipped files are unpacked. Rows with a null path or content, and files without records, give
-    nothing; other columns are ignored.
+    nothing; other columns are ignored. ``unreadable`` has the records that are left out.
     """
+    return _parsed(archives).where("problem is null").drop("problem")
+
+
+def unreadable(archives: DataFrame) -> DataFrame:
+    """``(record_id, line, problem)``: the header lines of records that ``converted`` leaves out."""
+    return _parsed(archives).where("problem is not null").select("record_id", F.col("url").alias("line"), "problem")
+
+
+def _parsed(archives: DataFrame) -> DataFrame:
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([(n, pa.binary() if n == "payload" else pa.string()) for n in
-                            ("record_id", "url", "ip", "date", "http_head", "payload", "payload_digest")])
+                            ("record_id", "url", "ip", "date", "http_head", "content_type", "payload", "payload_digest", "problem")])
         for batch in batches:
             for name, content in zip(*(c.to_pylist() for c in batch.columns)):
                 content = gzip.decompress(content) if content[:2] == b"\x1f\x8b" else content
@@ -97,13 +139,15 @@ def write_warc(records: DataFrame, path: str) -> None:
     A WARC record ends with two line breaks, which is the separator given to Spark's text writer.
     """
     revisit = F.col("refers_to").isNotNull()
-    body = F.concat("http_head", F.lit(_END), F.when(revisit, F.lit("")).otherwise(F.col("payload").cast("string")))
+    resource = F.col("content_type").isNotNull()
+    body = F.concat(F.when(resource, "").otherwise(F.concat("http_head", F.lit(_END))), F.when(revisit, F.lit("")).otherwise(F.col("payload").cast("string")))
     lines = [
-        F.lit("WARC/1.1"), F.concat(F.lit("WARC-Type: "), F.when(revisit, "revisit").otherwise("response")),
+        F.lit("WARC/1.1"), F.concat(F.lit("WARC-Type: "), F.when(revisit, "revisit").when(resource, "resource").otherwise("response")),
         F.concat(F.lit("WARC-Record-ID: "), "record_id"), F.concat(F.lit("WARC-Date: "), "date"),
-        F.concat(F.lit("WARC-Target-URI: "), "url"), F.concat(F.lit("WARC-IP-Address: "), "ip"),
+        F.concat(F.lit("WARC-Target-URI: "), F.replace("url", F.lit(" "), F.lit("%20"))), F.concat(F.lit("WARC-IP-Address: "), "ip"),
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), "payload_digest"),
-        F.concat(F.lit("WARC-Refers-To: "), "refers_to"), F.lit("Content-Type: application/http;msgtype=response"),
+        F.concat(F.lit("WARC-Refers-To: "), "refers_to"), F.when(revisit, F.lit(f"WARC-Profile: {_REVISIT}")),
+        F.concat(F.lit("Content-Type: "), F.coalesce("content_type", F.lit("application/http;msgtype=response"))),
         F.concat(F.lit("Content-Length: "), F.octet_length("body").cast("string")),
     ]
     (
@@ -123,7 +167,9 @@ def warc_records(content: bytes) -> Iterator[tuple[dict[str, str], dict[str, str
         end = content.index(b"\r\n\r\n", at)
         headers = _headers(content[at:end])
         length = int(headers["content-length"])
-        head, _, payload = content[end + 4 : end + 4 + length].partition(b"\r\n\r\n")
+        block = content[end + 4 : end + 4 + length]
+        http = headers["content-type"].startswith("application/http")
+        head, _, payload = block.partition(b"\r\n\r\n") if http else (b"", b"", block)
         yield headers, _headers(head), payload
         at = end + 4 + length + 4
 
