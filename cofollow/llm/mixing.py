@@ -52,14 +52,15 @@ def mixed(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     same number of copies. The output is dealt to partitions and ordered by a hash.
     """
     names = [c for c in docs.columns if c != "copy"]
+    # The row's own columns lie in a struct, apart from those made here.
+    rows = docs.select(F.struct(*names).alias("row"), F.xxhash64("text").alias("text_hash"))
     rates = rates.select(F.col("source").alias("rated_source"), "rate")
-    place = F.xxhash64(F.lit(seed), "doc_id", "copy", "source")
     return (
-        docs.join(rates, F.col("source").eqNullSafe(F.col("rated_source")))
-        .withColumn("copies", poisson(F.col("rate"), [F.lit(seed), F.col("doc_id"), F.xxhash64("text")]))
+        rows.join(rates, F.col("row.source").eqNullSafe(F.col("rated_source")))
+        .withColumn("copies", poisson(F.col("rate"), [F.lit(seed), F.col("row.doc_id"), F.col("text_hash")]))
         .where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-        .select(*names, "copy").withColumn("place", place)
-        .repartition("place").sortWithinPartitions("place").drop("place")
+        .select("row", "copy", F.xxhash64(F.lit(seed), "row.doc_id", "copy", "row.source", "text_hash").alias("place"))
+        .repartition("place").sortWithinPartitions("place").select("row.*", "copy")
     )
 
 

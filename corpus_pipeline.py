@@ -21,20 +21,23 @@ def accept_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def with_row_key(docs: DataFrame, folder: str) -> DataFrame:
-    """Number the rows in ``row_key``, as a doc_id can be missing or repeated; written, so that the numbers stay."""
-    return saved(docs.withColumn("row_key", F.monotonically_increasing_id()), folder, "rows")
+    """``row_key`` numbers the rows, as a doc_id can be missing or repeated, and ``row`` holds their columns.
+
+    Written, so that the numbers stay.
+    """
+    return saved(docs.select(F.monotonically_increasing_id().alias("row_key"), F.struct("*").alias("row")), folder, "rows")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near duplicates: the one with the least doc_id, if any has one."""
     folder = start_run(spark, "pipeline-near-duplicates")
     rows = with_row_key(docs, folder)
-    groups = near_duplicates.near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text"), folder)
+    groups = near_duplicates.near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "row.text"), folder)
     kept = (
-        rows.select("row_key", "doc_id").join(groups.select(F.col("doc_id").alias("row_key"), "component_id"), "row_key")
+        rows.select("row_key", "row.doc_id").join(groups.select(F.col("doc_id").alias("row_key"), "component_id"), "row_key")
         .groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first"))
     )
-    return rows.join(kept.select("first.row_key"), "row_key", "left_semi").select(docs.columns)
+    return rows.join(kept.select("first.row_key"), "row_key", "left_semi").select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,15 +45,16 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     folder = start_run(spark, "pipeline-decontamination")
     rows = with_row_key(docs, folder)
     matches = decontamination.benchmark_matches(
-        rows.select(F.col("row_key").alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"), folder
+        rows.select(F.col("row_key").alias("doc_id"), "row.text"), read_table(spark, sf_dir, "benchmark"), folder
     )
-    return rows.join(matches.select(F.col("doc_id").alias("row_key")), "row_key", "left_anti").select(docs.columns)
+    return rows.join(matches.select(F.col("doc_id").alias("row_key")), "row_key", "left_anti").select("row.*")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data in the texts by its kind, and count the characters anew."""
-    found = personal_data.personal_spans(docs, start_run(spark, "pipeline-personal-data"))
-    redacted = found.withColumn("text", F.when(F.size("spans") > 0, personal_data.redacted("text", "spans")).otherwise(F.col("text")))
+    """Replace personal data in the texts by its kind, and count the characters anew; null texts become empty."""
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("row")
+    found = personal_data.personal_spans(docs.select("doc_id", "text", others), start_run(spark, "pipeline-personal-data"))
+    redacted = found.select("row.*", F.when(F.size("spans") > 0, personal_data.redacted("text", "spans")).otherwise(F.col("text")).alias("text"))
     return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
