@@ -108,6 +108,22 @@ def merge_latest_activity(users: DataFrame, activity: DataFrame) -> DataFrame:
     }).select(*users.columns)
 
 
+def latest_values(activity: DataFrame, updates: DataFrame, ids: DataFrame) -> DataFrame:
+    """Stored users made from logs of many days and further ``ids``: each value from the latest day that has one.
+
+    Of that day's activity the latest time counts, of its level rows the last updated, ties to the higher level.
+    Rows are first reduced per uid and day, which Spark combines before the shuffle.
+    """
+    times = activity.groupBy("uid", "day").agg(F.max("active_ms").alias("active_ms"))
+    times = times.groupBy("uid").agg(F.max(F.struct("day", "active_ms")).alias("time"))
+    steps = updates.groupBy("uid", "day", "updated_at").agg(F.max("level").alias("level"))
+    steps = steps.groupBy("uid").agg(F.max(F.struct("day", "updated_at", "level")).alias("step"))
+    return users_frame(times.join(steps, "uid", "full").join(ids.select("uid").distinct(), "uid", "full").select(
+        "uid", F.col("time.active_ms").alias("last_active_ms"), F.col("time.day").alias("active_day"),
+        F.col("step.level").alias("level"), F.col("step.day").alias("level_day"),
+    ))
+
+
 def reset_flags(users: DataFrame) -> DataFrame:
     """Flag 1 becomes 0; any other flag, NULL included, stays."""
     return users.withColumn("flag", F.when(F.col("flag") == 1, F.lit(0)).otherwise(F.col("flag")))

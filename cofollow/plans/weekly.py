@@ -23,7 +23,7 @@ from cofollow.sources.rejects import quarantine
 
 # Ratings and flags.
 
-def _history(wh: Warehouse, days: int = 30) -> DataFrame:
+def window_history(wh: Warehouse, days: int = 30) -> DataFrame:
     from cofollow.plans.ingest import rating_window
 
     lines = rating_ops.distinct_lines(rating_window(wh, days)).withColumn("day", F.lit(None).cast("string"))
@@ -39,7 +39,7 @@ def latest_ratings(spark: SparkSession, root: str, run_date: str | None = None,
 
 
 def rating_history(spark: SparkSession, root: str, run_date: str | None = None) -> DataFrame:
-    return _history(Warehouse(spark, root, run_date=run_date))
+    return window_history(Warehouse(spark, root, run_date=run_date))
 
 
 def rule_three_b(spark: SparkSession, root: str, run_date: str | None = None) -> DataFrame:
@@ -52,7 +52,7 @@ def rule_two_a(spark: SparkSession, root: str, run_date: str | None = None) -> D
 
 def qualified_hosts(spark: SparkSession, root: str, run_date: str | None = None) -> DataFrame:
     wh = Warehouse(spark, root, run_date=run_date)
-    return rating_ops.qualified_hosts(_history(wh), wh.users())
+    return rating_ops.qualified_hosts(window_history(wh), wh.users())
 
 
 def set_flags(spark: SparkSession, root: str, run_date: str | None = None) -> DataFrame:
@@ -61,15 +61,20 @@ def set_flags(spark: SparkSession, root: str, run_date: str | None = None) -> Da
 
     wh = Warehouse(spark, root, run_date=run_date)
     users = wh.users()
-    return set_op(users, rating_ops.qualified_hosts(_history(wh), users))
+    return set_op(users, rating_ops.qualified_hosts(window_history(wh), users))
 
 
-def refresh_flags(wh: Warehouse) -> DataFrame:
-    """Reset and set the flags of the newest users in one write of a new version; returns it read back."""
+def quarantine_ratings(wh: Warehouse) -> None:
+    """Write the rejected lines of the rating window; fails when a day of it is missing."""
     from cofollow.plans.ingest import rating_window
 
     quarantine(ratings.rating_rejects(rating_window(wh)), wh.path(f"quarantine/rating/run={dates.day_label(wh.run_date)}"))
-    return wh.write_users(rating_ops.refresh_flags(wh.newest_users(), _history(wh)))
+
+
+def refresh_flags(wh: Warehouse) -> DataFrame:
+    """Reset and set the flags of the newest users in one write of a new version; returns it read back."""
+    quarantine_ratings(wh)
+    return wh.write_users(rating_ops.refresh_flags(wh.newest_users(), window_history(wh)))
 
 
 def weekly_flags(spark: SparkSession, root: str, run_date: str | None = None, out_dir: str | None = None) -> DataFrame:

@@ -2,11 +2,11 @@
 
 import pytest
 
-from cofollow.plans import daily, graph, ingest, reports, weekly
+from cofollow.plans import daily, graph, history, ingest, reports, weekly
 from cofollow.plans.sql import reference_sql
 from compare import diff
 
-JOBS = {name: getattr(m, name) for m in (ingest, daily, weekly, graph, reports) for name in dir(m) if not name.startswith("_")}
+JOBS = {name: getattr(m, name) for m in (ingest, daily, weekly, graph, reports, history) for name in dir(m) if not name.startswith("_")}
 SQL = reference_sql()
 
 
