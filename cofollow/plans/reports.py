@@ -17,6 +17,7 @@
 - ``list_uptake``: per list position, how many of last week's recommended hosts
   were then followed, to judge the published lists.
 - ``overlap_backtest``: per overlap, how many of last week's pairs became follows, to choose the threshold.
+- ``host_influence``: every user's standing in the whole follow graph, to choose hosts for newcomers.
 """
 
 from __future__ import annotations
@@ -28,11 +29,13 @@ from pyspark.sql import functions as F
 
 from cofollow.functions import dates
 from cofollow.operators import graph as graph_ops
+from cofollow.operators import influence
 from cofollow.operators import ratings as rating_ops
 from cofollow.operators import recommend as rec
 from cofollow.operators import serving
 from cofollow.plans.warehouse import Warehouse
 from cofollow.plans.weekly import imported_lists
+from cofollow.session import new_run_dir
 from cofollow.sources import activity, lists, ratings, topic
 
 
@@ -120,3 +123,9 @@ def overlap_backtest(spark: SparkSession, root: str, run_date: str | None = None
     edges = spark.read.parquet(wh.path("staged/past_edges"))
     pairs = rec.overlap_counts(rec.co_follow_paths(users, edges, 0, min_level))
     return rec.overlap_backtest(pairs, edges, events.where(F.col("msg_ts") >= moment))
+
+
+def host_influence(spark: SparkSession, root: str) -> DataFrame:
+    """Every user's standing in the whole follow graph, to choose hosts for newcomers: ``(uid, influence, fans)``."""
+    wh = Warehouse(spark, root)
+    return influence.host_influence(wh.users(), wh.follows(), new_run_dir(wh.spark, "influence"))
