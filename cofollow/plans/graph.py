@@ -16,6 +16,7 @@ from cofollow.plans.warehouse import Warehouse
 from cofollow.sources import topic
 from cofollow.sources.rejects import quarantine
 from cofollow.streaming import follow_graph as stream
+from cofollow.streaming import trending
 
 
 def _events(wh: Warehouse) -> DataFrame:
@@ -95,3 +96,16 @@ def follow_stream(spark: SparkSession, root: str, out_dir: str | None = None) ->
     stream.run_until_caught_up(writer)
     stream.fold_unread(wh.table("relation_messages"), out, stream.write_events)
     return stream.read_follow_events(spark, out)
+
+
+def trending_hosts(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the topic from its earliest record into hourly lists of the hosts who gained the most followers.
+
+    Run again with the same output folder, it reads only new records and corrects the hours they belong to.
+    """
+    wh = Warehouse(spark, root, out_dir=out_dir)
+    messages = stream.read_topic_stream(wh.spark, wh.table_glob("relation_messages"))
+    folder = wh.path("trending_hosts")
+    stream.run_until_caught_up(trending.maintain_trending_hosts(messages, folder, wh.path("checkpoints/trending_hosts")))
+    stream.fold_unread(wh.table("relation_messages"), folder, trending.fold_follows)
+    return trending.current_lists(wh.spark, folder)

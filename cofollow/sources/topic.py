@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cofollow.functions.jsonfields import is_object, non_empty, parse_fields, string_value, with_parsed
+from cofollow.functions.jsonfields import integer_value, is_object, non_empty, parse_fields, string_value, with_parsed
 
 SOURCE = "follow"
 
@@ -27,6 +27,9 @@ SOURCE = "follow"
 FOLLOW_TYPE = "user_relation_follow"
 UNFOLLOW_TYPE = "user_relation_unfollow"
 
+# 9999-12-31 23:59:59 UTC in epoch seconds.
+LAST_SECOND = 253_402_300_799
+
 MESSAGE_SCHEMA = T.StructType(
     [
         T.StructField("msg_partition", T.IntegerType()),
@@ -47,7 +50,8 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     Columns: position, ``skip`` (null or empty payload), ``parsed`` (one JSON
     object), ``type``,
     ``follower_uid``, ``followee_uid``, ``op`` (follow, unfollow or NULL),
-    ``routed`` (a relation event naming both users), ``reject`` (the reason
+    ``routed`` (a relation event naming both users), ``event_s`` (the payload's own
+    time in epoch seconds, if it is an integer), ``reject`` (the reason
     the record is reported, else NULL) and ``payload`` (the text of a reported
     record only, so the frame stays narrow). The readers below take this frame,
     so a job that needs several of them can decode once and stage or persist it.
@@ -60,7 +64,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         "msg_value",
     )
     payload = F.when(F.col("utf8"), F.col("msg_value").cast("string"))
-    decoded = with_parsed(flags, parse_fields(payload, ["type", "followeruid", "followuid"], strings=("type",)), "j",
+    decoded = with_parsed(flags, parse_fields(payload, ["type", "followeruid", "followuid", "timestamp"], strings=("type",)), "j",
                           *POSITION, "skip", "utf8", "msg_value")
     kind = string_value(F.col("j.type"))
     follower, followee = F.col("j.followeruid"), F.col("j.followuid")
@@ -82,6 +86,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         followee.alias("followee_uid"),
         op.alias("op"),
         (op.isNotNull() & named).alias("routed"),
+        integer_value(F.col("j.timestamp")).alias("event_s"),
         reject.alias("reject"),
         F.when(reject.isNotNull(), text).alias("payload"),
     )
@@ -99,6 +104,15 @@ def events_of(decoded: DataFrame, dedupe: bool = False) -> DataFrame:
     return out.distinct() if dedupe else out
 
 
+def timed_follows(decoded: DataFrame) -> DataFrame:
+    """Follow events with their own time: ``(follower_uid, followee_uid, followed_s)``.
+
+    Events whose time is no integer, or outside the years 1970 to 9999, are left out.
+    """
+    timed = F.col("routed") & (F.col("op") == "follow") & F.col("event_s").between(0, LAST_SECOND)
+    return decoded.where(timed).select("follower_uid", "followee_uid", F.col("event_s").alias("followed_s"))
+
+
 def rejects_of(decoded: DataFrame) -> DataFrame:
     """Reported records, once per record position, as ``(source, day, line, reason)``."""
     return (

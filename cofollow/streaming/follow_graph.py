@@ -51,7 +51,7 @@ POSITIONS = "msg_partition int, newest_offset long"
 EVENT_COLUMNS = ["msg_partition", "msg_offset", "msg_ts", "follower_uid", "followee_uid", "op"]
 
 
-def _tag(batch_id: int) -> str:
+def batch_tag(batch_id: int) -> str:
     return f"{batch_id:012d}"
 
 
@@ -124,9 +124,9 @@ def write_follow_events(events_stream: DataFrame, messages_stream: DataFrame | N
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if messages_stream is not None:
-            write_events(batch, _tag(batch_id), out_dir)
+            write_events(batch, batch_tag(batch_id), out_dir)
         else:
-            batch.distinct().write.mode("overwrite").parquet(f"{out_dir}/events/batch={_tag(batch_id)}")
+            batch.distinct().write.mode("overwrite").parquet(f"{out_dir}/events/batch={batch_tag(batch_id)}")
 
     return source.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
 
@@ -137,7 +137,7 @@ def write_events(records: DataFrame, tag: str, out_dir: str) -> None:
     try:
         events_of(decoded, dedupe=True).write.mode("overwrite").parquet(f"{out_dir}/events/batch={tag}")
         rejects_of(decoded).write.mode("overwrite").parquet(f"{out_dir}/rejects/batch={tag}")
-        _write_positions(decoded, tag, out_dir)
+        write_positions(decoded, tag, out_dir)
     finally:
         decoded.unpersist()
 
@@ -147,7 +147,7 @@ def _read_positions(spark: SparkSession, folder: str, below: str | None = None)
     return tables.read_latest(spark, f"{folder}/positions", base=none, below=below, schema=POSITIONS)
 
 
-def _write_positions(records: DataFrame, tag: str, folder: str) -> None:
+def write_positions(records: DataFrame, tag: str, folder: str) -> None:
     """Write the newest offset per topic partition after batch ``tag``; written last, it marks the batch as done."""
     own = records.select("msg_partition", F.col("msg_offset").alias("newest_offset"))
     newest = _read_positions(records.sparkSession, folder, below=tag).unionByName(own)
@@ -256,7 +256,7 @@ def apply_batch(batch: DataFrame, batch_id: int, state_dir: str, compact_every:
     at every compaction, and a reader opens at most ``merge_every`` deltas and
     ``compact_every`` batch folders besides the base.
     """
-    fold_records(batch, _tag(batch_id), state_dir, (batch_id + 1) % compact_every == 0, (batch_id + 1) % (compact_every * merge_every) == 0)
+    fold_records(batch, batch_tag(batch_id), state_dir, (batch_id + 1) % compact_every == 0, (batch_id + 1) % (compact_every * merge_every) == 0)
 
 
 def fold_records(records: DataFrame, tag: str, state_dir: str, compact: bool = False, merge: bool = False) -> None:
@@ -276,7 +276,7 @@ def fold_records(records: DataFrame, tag: str, state_dir: str, compact: bool = F
         elif compact:
             tables.write_version(_delta_ops(spark, state_dir, "ops", tag, ops), f"{state_dir}/ops_delta", tag)
             tables.write_version(_delta_ops(spark, state_dir, "ids", tag, ids), f"{state_dir}/ids_delta", tag)
-        _write_positions(decoded, tag, state_dir)
+        write_positions(decoded, tag, state_dir)
     finally:
         decoded.unpersist()
 
@@ -310,7 +310,7 @@ def maintain_follow_graph(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         apply_batch(batch, batch_id, state_dir, compact_every, merge_every)
-        own.append(_tag(batch_id))
+        own.append(batch_tag(batch_id))
         drop_folded(batch.sparkSession, state_dir, own)
 
     return messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
