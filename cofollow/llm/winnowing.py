@@ -34,11 +34,11 @@ def _selected(ranked: Column, window: int) -> Column:
     return F.array_distinct(_first(least, F.greatest(F.size(ranked) - (window - 1), F.lit(1))))
 
 
-def with_fingerprint(df: DataFrame, words: str, k: int, window: int, out: str = "fingerprint") -> DataFrame:
+def with_fingerprint(df: DataFrame, words: str, k: int, window: int, out: str = "fingerprint", keep_all: int = 0) -> DataFrame:
     """Add ``out``: array of ``(hash, position)``, in text order, of the selected k-grams.
 
     ``words`` names an array column; positions count words from 0. A null array, or one of fewer
-    than ``k`` words, selects nothing. Give the result to ``explode_outer``: for ``explode`` Spark
+    than ``k`` words, selects nothing, and one of at most ``keep_all`` k-grams selects them all. Give the result to ``explode_outer``: for ``explode`` Spark
     first filters on the array's size, and computes the whole nested expression again for that.
     """
     numbered, grams, ranked = f"{out}_words", f"{out}_grams", f"{out}_ranked"
@@ -46,7 +46,7 @@ def with_fingerprint(df: DataFrame, words: str, k: int, window: int, out: str =
         df.withColumn(numbered, F.transform(F.coalesce(words, F.array().cast("array<string>")), lambda w: F.xxhash64(w)))
         .withColumn(grams, _grams(F.col(numbered), k))
         .withColumn(ranked, F.transform(grams, lambda h, i: h.bitwiseAND(F.lit(~_LAST)).bitwiseOR(F.lit(_LAST) - i)))
-        .withColumn(ranked, _selected(F.col(ranked), window))
+        .withColumn(ranked, F.when(F.size(ranked) <= keep_all, F.col(ranked)).otherwise(_selected(F.col(ranked), window)))
         .withColumn(
             out,
             F.transform(ranked, lambda r: F.struct(
