@@ -26,27 +26,39 @@ def _grams(words: Column, k: int) -> Column:
     return _first(runs, F.size(words) - (k - 1))
 
 
-def _selected(ranked: Column, window: int) -> Column:
-    """The least entry of every window; of all entries if they are fewer than a window."""
-    if window == 1:
-        return ranked
-    least = F.transform(ranked, lambda _, i: F.least(*(F.get(ranked, i + j) for j in range(window))))
-    return F.array_distinct(_first(least, F.greatest(F.size(ranked) - (window - 1), F.lit(1))))
+def _with_least(df: DataFrame, ranked: str, least: str, window: int) -> DataFrame:
+    """Add ``least``: for each entry of ``ranked`` the least one of the window that starts there.
+
+    The width covered doubles with each step. Each is a column of its own, since Spark would compute a
+    nested array again for every element read from it.
+    """
+    df, width = df.withColumn(least, F.col(ranked)), 1
+    while width < window:
+        ahead = min(width, window - width)
+        df = df.withColumn(least, F.transform(least, lambda entry, i: F.least(entry, F.get(least, i + ahead))))
+        width += ahead
+    return df
 
 
 def with_fingerprint(df: DataFrame, words: str, k: int, window: int, out: str = "fingerprint", keep_all: int = 0) -> DataFrame:
     """Add ``out``: array of ``(hash, position)``, in text order, of the selected k-grams.
 
     ``words`` names an array column; positions count words from 0. A null array, or one of fewer
-    than ``k`` words, selects nothing, and one of at most ``keep_all`` k-grams selects them all. Give the result to ``explode_outer``: for ``explode`` Spark
-    first filters on the array's size, and computes the whole nested expression again for that.
+    than ``k`` words, selects nothing, and one of at most ``keep_all`` k-grams selects them all. Give
+    the result to ``explode_outer``: for ``explode`` Spark first filters on the array's size, and
+    computes the whole nested expression again for that.
     """
-    numbered, grams, ranked = f"{out}_words", f"{out}_grams", f"{out}_ranked"
-    return (
+    numbered, grams, ranked, least = f"{out}_words", f"{out}_grams", f"{out}_ranked", f"{out}_least"
+    hashed = (
         df.withColumn(numbered, F.transform(F.coalesce(words, F.array().cast("array<string>")), lambda w: F.xxhash64(w)))
         .withColumn(grams, _grams(F.col(numbered), k))
         .withColumn(ranked, F.transform(grams, lambda h, i: h.bitwiseAND(F.lit(~_LAST)).bitwiseOR(F.lit(_LAST) - i)))
-        .withColumn(ranked, F.when(F.size(ranked) <= keep_all, F.col(ranked)).otherwise(_selected(F.col(ranked), window)))
+    )
+    # Texts with fewer k-grams than a window have one window, over all of them.
+    whole = _first(F.col(least), F.greatest(F.size(ranked) - (window - 1), F.lit(1)))
+    return (
+        _with_least(hashed, ranked, least, window)
+        .withColumn(ranked, F.when(F.size(ranked) <= keep_all, F.col(ranked)).otherwise(F.array_distinct(whole)))
         .withColumn(
             out,
             F.transform(ranked, lambda r: F.struct(
@@ -54,5 +66,5 @@ def with_fingerprint(df: DataFrame, words: str, k: int, window: int, out: str =
                 (F.lit(_LAST) - r.bitwiseAND(F.lit(_LAST))).cast("int").alias("position"),
             )),
         )
-        .drop(numbered, grams, ranked)
+        .drop(numbered, grams, ranked, least)
     )
