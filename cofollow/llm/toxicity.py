@@ -29,6 +29,8 @@ WINDOW = 4
 STRIDE = 2
 EPOCHS = 30
 RATE = 0.02
+# Standard deviation of the random part that embeddings start with.
+SPREAD = 0.005
 
 # Most labelled texts of each class used for training.
 SAMPLE_PER_CLASS = 1500
@@ -129,8 +131,12 @@ def train(texts: pa.Array, toxic: np.ndarray, epochs: int = EPOCHS) -> ToxicityM
         return ToxicityModel(np.zeros(BUCKETS), float(np.clip(toxic.mean() if len(toxic) else 0, 0.01, 0.99) * 10 - 5))
     parts = [_pieces(data, offsets) for _, data, offsets in text_slices(texts)]
     labels = np.split(toxic, np.cumsum([len(p.texts) - 1 for p in parts])[:-1])
-    direction = np.random.default_rng(3).choice([-1.0, 1.0], SIZE)
-    layers = [np.outer(_contrast(parts, labels), direction), direction, np.array([-1.0])]
+    random = np.random.default_rng(3)
+    direction = random.normal(size=SIZE)
+    direction *= np.sqrt(SIZE) / np.linalg.norm(direction)
+    # Every piece starts with a direction of its own around the shared one, so that all dimensions are used.
+    embeddings = np.outer(_contrast(parts, labels), direction) + random.normal(0, SPREAD, (BUCKETS, SIZE))
+    layers = [embeddings, direction, np.array([-1.0])]
     first, second = [np.zeros_like(x) for x in layers], [np.zeros_like(x) for x in layers]
     balance = np.where([0, 1], 0.5 / toxic.mean(), 0.5 / (1 - toxic.mean())) / len(toxic)
     for epoch in range(1, epochs + 1):
