@@ -54,11 +54,14 @@ def with_fingerprint(df: DataFrame, words: str, k: int, window: int, out: str =
         .withColumn(grams, _grams(F.col(numbered), k))
         .withColumn(ranked, F.transform(grams, lambda h, i: h.bitwiseAND(F.lit(~_LAST)).bitwiseOR(F.lit(_LAST) - i)))
     )
-    # Texts with fewer k-grams than a window have one window, over all of them.
-    whole = _first(F.col(least), F.greatest(F.size(ranked) - (window - 1), F.lit(1)))
+    if window > 1:
+        # Texts with fewer k-grams than a window have one window, over all of them.
+        whole = _first(F.col(least), F.greatest(F.size(ranked) - (window - 1), F.lit(1)))
+        hashed = _with_least(hashed, ranked, least, window).withColumn(
+            ranked, F.when(F.size(ranked) <= keep_all, F.col(ranked)).otherwise(F.array_distinct(whole))
+        )
     return (
-        _with_least(hashed, ranked, least, window)
-        .withColumn(ranked, F.when(F.size(ranked) <= keep_all, F.col(ranked)).otherwise(F.array_distinct(whole)))
+        hashed
         .withColumn(
             out,
             F.transform(ranked, lambda r: F.struct(
