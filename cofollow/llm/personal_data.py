@@ -3,9 +3,9 @@
 Four strict patterns find e-mail addresses, IPv4 addresses, payment cards and phone numbers. Looser
 generators propose further spans of each kind, such as ``name (at) host.org`` or a phone number
 without its plus sign. Gradient-boosted trees judge these by their format and context. They learn
-from strict spans written in looser ways, against numbers known to be something else: order numbers,
-dates, versions and numbers that fail a check. Proposals of which neither is known teach nothing. A
-threshold set on a held-out part decides. All steps are column expressions.
+from strict spans of all texts written in looser ways, against numbers known to be something else: order
+numbers, dates, versions and numbers that fail a check. Proposals of which neither is known teach
+nothing. A threshold set on a quarter of the examples, from which the trees do not learn, decides. All steps are column expressions.
 """
 
 from __future__ import annotations
@@ -45,8 +45,7 @@ _DATE = r"^\(?(?:(?:19|20)[0-9]{2}([.-])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([.-])[
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 CONTEXT_CHARS = 24
 
-# Documents the trees learn from, and the share of accepted proposals that must be right.
-SAMPLE_DOCUMENTS = 20_000
+# Share of accepted proposals that must be right.
 PRECISION = 0.98
 
 _SPAN = "array<struct<kind:string,start:int,end:int,value:string>>"
@@ -191,30 +190,30 @@ def _tree(node, features: Column) -> Column:
     return F.when(below, _tree(node.leftChild(), features)).otherwise(_tree(node.rightChild(), features))
 
 
-def learn_acceptance(docs: DataFrame, folder: str, documents: int = SAMPLE_DOCUMENTS):
-    """Train the trees on at most ``documents`` texts; returns a test of a features column.
+def learn_acceptance(docs: DataFrame, folder: str):
+    """Train the trees on the known cases of all ``docs``, which have ``base`` and ``proposed``; returns a test of a features column.
 
-    Without examples of both kinds, or if no threshold reaches the wanted precision, the test
-    accepts nothing.
+    Cases with equal features are counted and learned from as one of that weight, so the training table
+    stays small however many documents there are. Without examples of both kinds, or if no threshold
+    reaches the wanted precision, the test accepts nothing.
     """
-    chosen = docs.select("doc_id").where("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents)
-    # At most ``documents`` numbers.
-    sample = _with_proposals(with_base_spans(docs.join(F.broadcast(chosen), "doc_id")))
     made = F.flatten(F.transform("base", _rewritten))
     refused = F.transform(F.filter("proposed", lambda p: p["wrong"]), lambda p: F.struct(
         p["features"].alias("features"), F.lit(0.0).alias("label"), p["start"].alias("start")
     ))
     examples = saved(
-        sample.select("doc_id", F.explode_outer(F.concat(made, refused)).alias("e")).where("e is not null")
-        .select("e.features", "e.label", (F.pmod(F.xxhash64("doc_id", "e.start"), F.lit(4)) == 0).alias("held")).repartition(4),
+        docs.select("doc_id", F.explode_outer(F.concat(made, refused)).alias("e")).where("e is not null")
+        .select("e.features", "e.label", (F.pmod(F.xxhash64("doc_id", "e.start"), F.lit(4)) == 0).alias("held"))
+        .groupBy("features", "label", "held").agg(F.count("*").cast("double").alias("weight")).repartition(4),
         folder, "examples",
     )
     counts = {row.label: row["count"] for row in examples.where("not held").groupBy("label").count().collect()}
     if len(counts) < 2:
         return lambda features: F.lit(False)
     names = [f"f{i}" for i in range(len(examples.select("features").first()[0]))]
-    flat = examples.where("not held").select("label", *(F.col("features")[i].alias(n) for i, n in enumerate(names)))
-    model = GBTClassifier(maxIter=8, maxDepth=3, seed=1).fit(VectorAssembler(inputCols=names, outputCol="features").transform(flat))
+    flat = examples.where("not held").select("label", "weight", *(F.col("features")[i].alias(n) for i, n in enumerate(names)))
+    trees = GBTClassifier(maxIter=8, maxDepth=3, seed=1, weightCol="weight")
+    model = trees.fit(VectorAssembler(inputCols=names, outputCol="features").transform(flat))
 
     def probability(features: Column) -> Column:
         margin = sum(w * _tree(t._call_java("rootNode"), features) for w, t in zip(model.treeWeights, model.trees))
@@ -222,7 +221,7 @@ def learn_acceptance(docs: DataFrame, folder: str, documents: int = SAMPLE_DOCUM
 
     # One row per hundredth.
     levels = examples.where("held").groupBy(F.floor(probability(F.col("features")) * 100).alias("level")).agg(
-        F.sum("label").alias("right"), F.count("*").alias("all")
+        F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("all")
     ).orderBy(F.desc("level")).collect()
     threshold, right, total = None, 0, 0
     for row in levels:
@@ -238,12 +237,14 @@ def personal_spans(docs: DataFrame, folder: str) -> DataFrame:
     ``docs`` has ``doc_id`` and ``text``; a null text counts as empty and has no spans. Spans are
     arrays of ``(kind, start, end, value)``, offsets in code points, end exclusive. Repeated rows
     get equal spans. Columns already named ``base`` or ``spans`` are replaced.
+
+    The texts are searched once: the spans found are written to ``folder``, for training and for the result.
     """
-    docs = docs.withColumn("text", F.coalesce("text", F.lit("")))
-    accepted = learn_acceptance(docs.select("doc_id", "text"), folder)
+    found = saved(_with_proposals(with_base_spans(docs.withColumn("text", F.coalesce("text", F.lit(""))))), folder, "proposed")
+    accepted = learn_acceptance(found, folder)
     taken = F.filter("proposed", lambda p: ~p["wrong"] & accepted(p["features"]))
     plain = F.transform(taken, lambda p: F.struct(p["kind"], p["start"], p["end"], p["value"])).cast(_SPAN)
-    return _with_proposals(with_base_spans(docs)).withColumn("spans", F.concat("base", plain)).drop("proposed")
+    return found.withColumn("spans", F.concat("base", plain)).drop("proposed")
 
 
 def redacted(text: str, spans: str) -> Column:

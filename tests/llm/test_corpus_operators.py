@@ -169,6 +169,17 @@ def test_loosely_written_personal_data_is_found(spark, folder):
     assert {r.doc_id: [(s.kind, s.value) for s in r.spans] for r in found.collect()} == want
 
 
+def test_personal_data_is_learned_from_all_documents(spark, folder):
+    # Made-up addresses. Only the last documents in the order of their ids' hashes hold any.
+    order = [r.id for r in spark.range(20_400).orderBy(F.xxhash64("id")).collect()]
+    rows = [(i, "nothing here") for i in order[:-400]]
+    rows += [(i, f"{prose(i, 5)} x{i}@mail.org {prose(i, 4)} +1 (415) 555-0{100 + i % 800} {prose(i, 3)}") for i in order[-400:-100]]
+    rows += [(i, f"{prose(i, 9)} ann.lee (at) mail{i}.org {prose(i, 9)}") for i in order[-100:]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = personal_data.personal_spans(docs, folder).where(F.col("text").contains("(at)")).collect()
+    assert {r.doc_id: [s.value for s in r.spans] for r in found} == {i: [f"ann.lee (at) mail{i}.org"] for i in order[-100:]}
+
+
 def test_chats_survive_the_round_trip(spark):
     vocabulary = chat_format.default_vocabulary()
     # Made-up turns; some try to close a turn or to look like an escape.
