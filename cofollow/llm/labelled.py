@@ -1,4 +1,4 @@
-"""Samples of labelled documents to train classifiers on, and the fold kept out of training."""
+"""Labelled documents to train classifiers on, and the fold kept out of training."""
 
 from __future__ import annotations
 
@@ -21,16 +21,10 @@ def training_labels(labels: DataFrame, column: str) -> DataFrame:
     )
 
 
-def uniform_sample(docs: DataFrame, labels: DataFrame, column: str, rows: int) -> DataFrame:
-    """``(text, label)`` of ``rows`` labelled documents chosen by a hash of their id."""
-    chosen = training_labels(labels, column).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    # At most ``rows`` pairs of two numbers, so the broadcast is small whatever the corpus.
-    return docs.join(F.broadcast(chosen), "doc_id").select("text", "label")
-
-
 def class_sample(docs: DataFrame, labels: DataFrame, column: str, rows: int) -> DataFrame:
     """``(text, label)`` of at most ``rows`` labelled documents of each class."""
     known = training_labels(labels, column)
+    # At most twice ``rows`` pairs of two numbers, so the broadcast is small whatever the corpus.
     chosen = reduce(
         DataFrame.unionByName,
         [known.where(F.col("label") == v).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows) for v in (0, 1)],

@@ -15,8 +15,8 @@ from cofollow.llm.staging import read_table, saved, start_run
 
 def accept_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents ranked below the acceptance threshold."""
-    start_run(spark, "pipeline-quality")
-    model = quality.learn_quality(docs, read_table(spark, sf_dir, "labels"))
+    folder = start_run(spark, "pipeline-quality")
+    model = quality.learn_quality(docs, read_table(spark, sf_dir, "labels"), folder)
     return quality.quality_scores(docs, model).where(F.col("quality_score") >= quality.ACCEPTED).select(docs.columns)
 
 

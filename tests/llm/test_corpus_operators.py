@@ -278,6 +278,25 @@ def test_ranking_holds_on_unseen_texts():
     assert (quality.rank(features[:5], label[:5]).scores(features) >= quality.ACCEPTED).all()
 
 
+def test_quality_is_learned_from_all_labelled_documents(spark, tmp_path):
+    # Made-up texts. The poor ones come last in the order of their ids' hashes.
+    ids = [r.id for r in spark.range(14_000).orderBy(F.xxhash64("id")).collect()]
+    poor = set(ids[-1000:])
+    rows = [(i, " | ".join(["spam"] * (20 + i % 30)) + "!!!" if i in poor else prose(i, 20 + i % 20) + ".", int(i not in poor)) for i in ids]
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    table.select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    table.select("doc_id", "quality").write.parquet(f"{tmp_path}/labels.parquet")
+    got = quality.scored_documents(spark, str(tmp_path)).collect()
+    assert {r.doc_id for r in got if not r.predicted} == poor and len(got) == len(ids)
+
+
+def test_the_quantile_of_all_ranks_is_exact(spark):
+    ranks = np.random.default_rng(1).normal(size=30_000)
+    table = spark.createDataFrame([(float(x),) for x in ranks], "rank double")
+    for below in (1, 7_000, 29_999):
+        assert quality._cut(table, below, len(ranks)) == pytest.approx(np.sort(ranks)[below - 1 : below + 1].mean())
+
+
 def test_toxicity_finds_unseen_spellings():
     # Made-up insults: one invented stem with endings; those ending in "ux" are not trained on.
     def texts(endings, n, start):
