@@ -240,8 +240,9 @@ def fan_recommendations(ranked: DataFrame, follows: DataFrame, fans: DataFrame,
 
     A host's list travels as one row, so the join that gives it to the fans repeats it per edge only, and
     a host followed from everywhere is split over tasks. The joined edge itself marks its host as
-    followed, which needs no second join with the edges. Scores are combined per fan and candidate before
-    their shuffle, and at most ``k`` rows of a fan leave a task for the ranking.
+    followed, which needs no second join with the edges. The rows are then shuffled once, by fan, for the
+    scores and the ranking: before that, hardly any share fan and candidate, and combining them would fill
+    a task's memory with all candidates of its edges.
     """
     # The key is made anew, so that the lists are shuffled once more for the join: Spark splits a hot
     # partition only if both sides come straight from a shuffle.
@@ -255,7 +256,7 @@ def fan_recommendations(ranked: DataFrame, follows: DataFrame, fans: DataFrame,
     passed_on = edges.join(lists, "followee_uid", "left").select(
         F.col("follower_uid").alias("uid"), F.inline(F.concat(followed, F.coalesce("listed", F.array())))
     )
-    scores = passed_on.where(F.col("candidate_uid") != F.col("uid")).groupBy("uid", "candidate_uid").agg(
+    scores = passed_on.where(F.col("candidate_uid") != F.col("uid")).repartition("uid").groupBy("uid", "candidate_uid").agg(
         F.sum("overlap").alias("score"), F.count("overlap").cast("int").alias("sources"), F.count("*").alias("all")
     )
     best = Window.partitionBy("uid").orderBy(F.desc("score"), "candidate_uid")

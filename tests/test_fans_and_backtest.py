@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -108,3 +109,13 @@ def test_export_writes_exactly_the_files_asked_for(spark, tmp_path):
         lists.export_recommendations(two, str(tmp_path / "lists"), n)
         assert len([f for f in os.listdir(tmp_path / "lists") if f.startswith("part-")]) == n
         assert sorted(r.value for r in spark.read.text(str(tmp_path / "lists")).collect()) == ["h1\ta", "h2\tb,c"]
+
+
+def test_candidates_of_fans_are_shuffled_once_by_fan(spark):
+    ranked = spark.createDataFrame([("h", "c", 5), ("h", "d", 4), ("i", "c", 3)], "uid string, candidate_uid string, overlap long")
+    follows = spark.createDataFrame([("f", "h"), ("f", "i"), ("g", "h"), ("g", "c")], "follower_uid string, followee_uid string")
+    fans = spark.createDataFrame([("f",), ("g",)], "uid string")
+    best = rec.fan_recommendations(ranked, follows, fans)
+    plan = best._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(uid#\d+, candidate_uid#\d+", plan)
+    assert {tuple(r) for r in best.collect()} == {("f", "c", 8, 2, 1), ("f", "d", 4, 1, 2), ("g", "d", 4, 1, 1)}
