@@ -57,8 +57,12 @@ def add_follows(follows: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def remove_follows(follows: DataFrame, events: DataFrame) -> DataFrame:
-    """Delete the edge of every unfollow event; a missing edge is a no-op."""
-    gone = events.where(F.col("op") == "unfollow").select(*PAIR)
+    """Delete the edge of every unfollow event; a missing edge is a no-op.
+
+    Grouped by pair, the unfollows are measured before the join, so that Spark holds them in
+    every task's memory only if they are few.
+    """
+    gone = events.where(F.col("op") == "unfollow").select(*PAIR).distinct()
     return follows.select(*PAIR).distinct().join(gone, PAIR, "left_anti")
 
 

@@ -115,3 +115,12 @@ def test_fold_equals_sequential_application(spark, stored, events, cut):
     parts = [ev.where(f"msg_offset < {cut}"), ev.where(f"msg_offset >= {cut}")]
     folded = G.last_edge_op(reduce(DataFrame.unionByName, [G.last_edge_op(p) for p in parts]))
     assert edges(G.apply_edge_ops(follows, folded)) == apply_in_order(stored, events)
+
+
+def test_unfollows_are_grouped_before_the_join(spark):
+    pairs = spark.createDataFrame([("a", "b"), ("c", "d")], "follower_uid string, followee_uid string")
+    events = spark.createDataFrame([("a", "b", "unfollow")] * 3, "follower_uid string, followee_uid string, op string")
+    left = G.remove_follows(pairs, events)
+    plan = left._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate [") == 2  # edges and unfollows
+    assert [tuple(r) for r in left.collect()] == [("c", "d")]
