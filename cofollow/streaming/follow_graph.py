@@ -262,19 +262,18 @@ def apply_batch(batch: DataFrame, batch_id: int, state_dir: str, compact_every:
 def fold_records(records: DataFrame, tag: str, state_dir: str, compact: bool = False, merge: bool = False) -> None:
     """Write what some raw records do to the graph as batch ``tag``; then fold the latest batches, or with ``merge`` all."""
     spark = records.sparkSession
-    decoded = decode_messages(records).persist()
+    decoded = decode_messages(records).drop("skip", "parsed", "type", "event_s").persist()
     try:
         events = events_of(decoded)
-        ops = last_edge_op(events)
         ids = follow_event_ids(events)
-        ops.write.mode("overwrite").parquet(f"{state_dir}/ops/batch={tag}")
+        last_edge_op(events).write.mode("overwrite").parquet(f"{state_dir}/ops/batch={tag}")
         ids.write.mode("overwrite").parquet(f"{state_dir}/ids/batch={tag}")
         rejects_of(decoded).write.mode("overwrite").parquet(f"{state_dir}/rejects/batch={tag}")
         if merge:
-            tables.write_version(_edge_ops(spark, state_dir, below=tag, extra=ops), f"{state_dir}/ops_base", tag)
+            tables.write_version(_edge_ops(spark, state_dir, below=tag, extra=events), f"{state_dir}/ops_base", tag)
             tables.write_version(_event_ids(spark, state_dir, below=tag, extra=ids), f"{state_dir}/ids_base", tag)
         elif compact:
-            tables.write_version(_delta_ops(spark, state_dir, "ops", tag, ops), f"{state_dir}/ops_delta", tag)
+            tables.write_version(_delta_ops(spark, state_dir, "ops", tag, events), f"{state_dir}/ops_delta", tag)
             tables.write_version(_delta_ops(spark, state_dir, "ids", tag, ids), f"{state_dir}/ids_delta", tag)
         write_positions(decoded, tag, state_dir)
     finally:

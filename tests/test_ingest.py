@@ -171,3 +171,13 @@ def test_ids_keep_every_digit_and_types_are_strings(spark):
     assert [(r.type, r.follower_uid, r.followee_uid) for r in events] == [
         ("user_relation_follow", "123456789012345678", "0"), (None, None, None),
     ]
+
+
+def test_a_record_type_is_read_once_and_only_from_a_json_string(spark, capsys):
+    values = [b'{"type":"user_relation_follow","followeruid":"a","followuid":7}', b'{"type":5,"followeruid":"a"}', b'{"followuid":"b"}', b"5"]
+    rows = [(0, i, "t", None, None, bytearray(v)) for i, v in enumerate(values)]
+    decoded = topic.decode_messages(spark.createDataFrame(rows, topic.MESSAGE_SCHEMA)).drop("reject", "payload")
+    got = [(r.parsed, r.type, r.follower_uid, r.followee_uid, r.op) for r in decoded.orderBy("msg_offset").collect()]
+    assert got == [(True, "user_relation_follow", "a", "7", "follow"), (True, None, "a", None, None), (True, None, None, "b", None), (False, None, None, None, None)]
+    decoded.explain()
+    assert capsys.readouterr().out.count("try_variant_get(") == 1
